@@ -123,8 +123,9 @@ def repair_ledger(raw: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataF
     offb = accounts.select(
         "budget_id", F.col("id").alias("account"), flag("offbudget").alias("_offb")
     )
+    # A missing accounts row counts as on-budget, like a null flag.
     mirror = rows.join(offb, ["budget_id", "account"], "left").select(
-        "budget_id", F.col("id").alias("transfer_id"), F.col("_offb").alias("_m_offb")
+        "budget_id", F.col("id").alias("transfer_id"), flag("_offb").alias("_m_offb")
     )
     t = (
         rows.join(parent, ["budget_id", "parent_id"], "left")
@@ -525,3 +526,61 @@ def folded_names(payees: DataFrame, categories: DataFrame, accounts: DataFrame)
         .distinct()
     )
     return names.select("name", fold_text(F.col("name")).alias("folded"))
+
+
+def export_rows(
+    resolved: DataFrame, accounts: DataFrame, payees: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Ledger rows for export: names instead of ids, split markers, status.
+
+    A parent shows amount 0 with its amount as ``split_amount`` and notes
+    starting ``SPLIT INTO n``; its children are numbered ``SPLIT i OF n``
+    in id order.  Amounts are dollars with two decimals.
+    """
+    acct_names = accounts.select("budget_id", F.col("id").alias("account"), F.col("name").alias("account_name"))
+    payee_names = payees.join(
+        accounts.select("budget_id", F.col("id").alias("transfer_acct"), F.col("name").alias("_acct")),
+        ["budget_id", "transfer_acct"], "left",
+    ).select(
+        "budget_id", F.col("id").alias("payee"),
+        F.when(F.col("transfer_acct").isNotNull(), F.col("_acct")).otherwise(F.col("name")).alias("payee_name"),
+    )
+    cat_names = categories.select(
+        "budget_id", F.col("id").alias("category"),
+        F.concat(F.col("group_name"), F.lit(": "), F.col("name")).alias("category_name"),
+    )
+    fam = Window.partitionBy("budget_id", "parent_id")
+    kids = resolved.where(F.col("is_child")).select(
+        "budget_id", "id",
+        F.row_number().over(fam.orderBy("id")).alias("_i"),
+        F.count(F.lit(1)).over(fam).alias("_n"),
+    )
+    n_kids = resolved.where(F.col("is_child")).groupBy("budget_id", F.col("parent_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("_kids")
+    )
+    t = (
+        resolved.join(acct_names, ["budget_id", "account"], "left")
+        .join(payee_names, ["budget_id", "payee"], "left")
+        .join(cat_names, ["budget_id", "category"], "left")
+        .join(kids, ["budget_id", "id"], "left")
+        .join(n_kids, ["budget_id", "id"], "left")
+    )
+    tail = F.when(F.coalesce(F.col("notes"), F.lit("")) != "", F.concat(F.lit(" "), F.col("notes"))).otherwise("")
+    notes = (
+        F.when(F.col("is_parent"), F.concat(F.lit("SPLIT INTO "), F.coalesce("_kids", F.lit(0)).cast("string"), tail))
+        .when(F.col("is_child"), F.concat(F.lit("SPLIT "), F.col("_i").cast("string"), F.lit(" OF "),
+                                          F.col("_n").cast("string"), tail))
+        .otherwise(F.col("notes"))
+    )
+    dollars = (F.col("amount").cast("decimal(20,0)") / F.lit(100)).cast("decimal(20,2)")
+    status = (
+        F.when(F.col("reconciled"), F.lit("Reconciled"))
+        .when(F.col("cleared"), F.lit("Cleared"))
+        .otherwise(F.lit("Not cleared"))
+    )
+    return t.select(
+        "budget_id", "id", "account_name", "date", "payee_name", notes.alias("notes"), "category_name",
+        F.when(F.col("is_parent"), F.lit(0).cast("decimal(20,2)")).otherwise(dollars).alias("amount"),
+        F.when(F.col("is_parent"), dollars).alias("split_amount"),
+        status.alias("status"),
+    )

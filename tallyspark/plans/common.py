@@ -1,9 +1,10 @@
 """Shared building blocks of the jobs: loading and resolving the ledger.
 
 Every job takes ``(spark, base)`` where ``base`` is the folder holding the
-Parquet tables, and returns a lazy DataFrame.  Shared SQL pieces at the end
-describe the same live and resolved ledgers for the reference SQL of each
-job (DuckDB dialect), which the tests run over the same tables.
+Parquet tables, and returns a lazy DataFrame.  The SQL pieces at the end
+describe the same live and resolved ledgers in DuckDB's dialect; each job's
+reference SQL starts from them, and the tests run that SQL over the same
+tables to check the Spark plan.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators.ledger import live_ledger, resolve_ledger
 from tallyspark.session import read_table
 
+# Every job reads "today" from here instead of the wall clock.
 AS_OF = dt.date(2025, 1, 1)
 
 
@@ -70,3 +72,18 @@ resolved_ledger AS (
   LEFT JOIN category_map cm ON cm.budget_id = l.budget_id AND cm.id = l.category
 )
 """
+
+# Reference SQL: on-budget accounts, transfer payees and live expense categories.
+DIMENSIONS_CTE = """,
+onbudget AS (
+  SELECT DISTINCT budget_id, id AS account FROM accounts WHERE NOT coalesce(offbudget, false)
+),
+transfer_payees AS (
+  SELECT budget_id, id AS payee, transfer_acct FROM payees WHERE transfer_acct IS NOT NULL
+),
+expense_categories AS (
+  SELECT budget_id, id AS category FROM categories
+  WHERE NOT coalesce(tombstone, false) AND NOT coalesce(is_income, false)
+    AND NOT coalesce(group_is_income, false)
+)
+"""
