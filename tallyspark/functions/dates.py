@@ -16,7 +16,7 @@ MIN_LEDGER_DATE = dt.date(1995, 1, 1)
 def ymd_to_date(y: Column, m: Column, d: Column) -> Column:
     """Date from integer parts; null for impossible days such as 02/30."""
     text = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def _parts(text: Column, pattern: str, order: tuple[int, int, int]) -> tuple[Column, ...]:
