@@ -77,3 +77,19 @@ def lit_date(value: str | dt.date) -> Column:
 def month_spine(start: Column, end: Column) -> Column:
     """Array of month starts from ``start`` to ``end`` inclusive."""
     return F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH"))
+
+
+def as_instant(df, name: str) -> Column:
+    """A timestamp column as an instant (TimestampType).
+
+    Tables store event times as UTC wall-clock values without a zone; they
+    are read as ``timestamp_ntz`` and turned into the same instant whatever
+    the session time zone is.
+    """
+    from pyspark.sql.types import TimestampNTZType
+
+    col = F.col(name)
+    if isinstance(df.schema[name].dataType, TimestampNTZType):
+        tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+        return F.convert_timezone(F.lit("UTC"), F.lit(tz), col).cast("timestamp")
+    return col
