@@ -342,12 +342,12 @@ def retraining_rows(feedback: DataFrame) -> DataFrame:
         F.lit("feedback").alias("source"), "date", "timestamp", "id",
     )
     order = [F.col("date"), F.col("timestamp").asc_nulls_last(), F.col("id")]
-    return T.split_by_time(feats, order).select(*RETRAIN_COLUMNS)
+    return T.split_by_time(feats, order).select(*RETRAIN_COLUMNS, "id")
 
 
 def build_retraining_dataset(spark: SparkSession, base: str) -> DataFrame:
     """The gated retraining set, written under a new version with a manifest."""
-    rows = retraining_rows(load(spark, base, "feedback"))
+    rows = retraining_rows(load(spark, base, "feedback")).select(*RETRAIN_COLUMNS)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("labels")).first()
     if stats["n"] < RETRAIN_MIN_ROWS or stats["labels"] < RETRAIN_MIN_LABELS:
         raise QualityGateError(
