@@ -229,6 +229,16 @@ def income_quintile(rank: Column) -> Column:
     return F.least(F.lit(4), F.floor(F.coalesce(rank, F.lit(0.0)) * 5)).cast("int")
 
 
+def household_cells(households: DataFrame) -> DataFrame:
+    """``(newid, survey, kids, q, bls_urbn)``: the demographic cell of each
+    household.  A missing child age counts as no children and a missing
+    urban code is a cell value of its own."""
+    return households.select(
+        "newid", "survey", (F.coalesce(F.col("childage"), F.lit(0)) > 0).alias("kids"),
+        income_quintile(F.col("inc_rank")).alias("q"), F.coalesce(F.col("bls_urbn"), F.lit("")).alias("bls_urbn"),
+    )
+
+
 def match_households(households: DataFrame, seed: int = 42) -> DataFrame:
     """Pair each interview household with a diary donor of its demographic cell.
 
@@ -237,10 +247,7 @@ def match_households(households: DataFrame, seed: int = 42) -> DataFrame:
     the same children flag qualifies.  The donor is the cell member at a
     seeded position, found by an equi-join on (cell, position).
     """
-    h = positive_households(households).select(
-        "newid", "survey", (F.col("childage") > 0).alias("kids"),
-        income_quintile(F.col("inc_rank")).alias("q"), "bls_urbn",
-    )
+    h = household_cells(positive_households(households))
     diary = h.where(F.col("survey") == "diary")
     interview = h.where(F.col("survey") == "interview")
     steps = [(0, 0), (1, 1), (2, -1), (3, 2), (4, -2)]
