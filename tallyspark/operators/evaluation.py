@@ -80,29 +80,35 @@ def shares(df: DataFrame, keys: list[str], value: Column, name: str) -> DataFram
     """Share of each value of ``value`` within each group of ``keys``, as
     ``(keys, _key, name)``."""
     counts = df.groupBy(*keys, value.alias("_key")).agg(F.count(F.lit(1)).alias("_c"))
-    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_t"))
     if keys:
-        j = counts.join(totals, keys)
-    else:
-        j = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-    return j.select(*keys, "_key", (F.col("_c") / F.col("_t")).alias(name))
+        totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_t"))
+        return counts.join(totals, keys).select(*keys, "_key", (F.col("_c") / F.col("_t")).alias(name))
+    total = counts.agg(F.sum("_c")).scalar()
+    return counts.select("_key", (F.col("_c") / total).alias(name))
+
+
+def _kl_term(x: Column, other: Column) -> Column:
+    """One key's term of KL(x || m) with m the mean of x and other."""
+    m = (x + other) / 2
+    return F.when(x > 0, x * F.log((x + EPS) / (m + EPS))).otherwise(F.lit(0.0))
 
 
 def jensen_shannon(baseline: DataFrame, live: DataFrame, keys: list[str]) -> DataFrame:
-    """JSD (natural log, capped at 1) between baseline shares ``p`` (one
-    distribution, no keys) and live shares ``q`` per group of ``keys``."""
-    groups = live.select(*keys).distinct() if keys else None
-    base = baseline
-    if keys:
-        base = groups.withColumn("_one", F.lit(1)).join(F.broadcast(baseline.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    j = base.join(live, [*keys, "_key"], "full_outer").select(
-        *keys, F.coalesce("p", F.lit(0.0)).alias("p"), F.coalesce("q", F.lit(0.0)).alias("q")
-    )
-    m = (F.col("p") + F.col("q")) / 2
-    kl_p = F.when(F.col("p") > 0, F.col("p") * F.log((F.col("p") + EPS) / (m + EPS))).otherwise(0.0)
-    kl_q = F.when(F.col("q") > 0, F.col("q") * F.log((F.col("q") + EPS) / (m + EPS))).otherwise(0.0)
-    agg = j.groupBy(*keys).agg((0.5 * F.sum(kl_p) + 0.5 * F.sum(kl_q)).alias("_jsd"))
-    return agg.select(*keys, F.round(F.least(F.col("_jsd"), F.lit(1.0)), 4).alias("jsd"))
+    """JSD (natural log, capped at 1, 4 decimals) between the baseline shares
+    ``p`` (one distribution) and the live shares ``q`` of each group.
+
+    A baseline key missing from a group's live shares contributes
+    ``KL term(p, 0)``; that part is a constant over all baseline keys, so each
+    group only sums corrections over its own live keys.  No group is ever
+    paired with the whole baseline.
+    """
+    p, q = F.coalesce(F.col("p"), F.lit(0.0)), F.col("q")
+    absent = baseline.agg(F.sum(_kl_term(F.col("p"), F.lit(0.0)))).scalar()
+    j = live.join(baseline, "_key", "left")
+    contrib = 0.5 * (_kl_term(p, q) - _kl_term(p, F.lit(0.0))) + 0.5 * _kl_term(q, p)
+    agg = j.groupBy(*keys).agg(F.sum(contrib).alias("_c"))
+    jsd = agg.select(*keys, (F.col("_c") + 0.5 * F.coalesce(absent, F.lit(0.0))).alias("_jsd"))
+    return jsd.select(*keys, F.round(F.least(F.col("_jsd"), F.lit(1.0)), 4).alias("jsd"))
 
 
 def drift(baseline: DataFrame, live: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -140,14 +146,11 @@ def drift(baseline: DataFrame, live: DataFrame, keys: list[str] | None = None) -
     if keys:
         out = quality.join(cat, keys, "left").join(amt, keys, "left").join(new, keys, "left")
     else:
-        one = F.lit(1)
-        out = (
-            quality.withColumn("_one", one)
-            .join(cat.withColumn("_one", one), "_one", "left")
-            .join(amt.withColumn("_one", one), "_one", "left")
-            .join(new.withColumn("_one", one), "_one", "left")
-            .drop("_one")
-        )
+        out = quality.withColumns({
+            "category_jsd": cat.select("category_jsd").scalar(),
+            "amount_jsd": amt.select("amount_jsd").scalar(),
+            "new_payee_ratio": new.select("new_payee_ratio").scalar(),
+        })
     out = out.withColumn("new_payee_ratio", F.coalesce("new_payee_ratio", F.lit(0.0)))
     status = (
         F.when((F.col("category_jsd") > ALERT_JSD) | (F.col("amount_jsd") > ALERT_JSD), F.lit("ALERT"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import normalize_payee_serving, normalize_payee_training
 from tallyspark.operators import training as T
+from tallyspark.operators.ranking import global_rank
 
 EMBED_DIMS = 256
 NEIGHBOURS = 5
@@ -94,12 +95,11 @@ def tfidf_fit(docs: DataFrame, vocab_size: int = 50000) -> DataFrame:
     """
     grams = docs.select(F.monotonically_increasing_id().alias("_d"), F.explode(T.char_ngrams(F.col("text"))).alias("ngram"))
     stats = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("_total"), F.count_distinct("_d").alias("_df"))
-    n_docs = docs.agg(F.count(F.lit(1)).alias("_N")).withColumn("_one", F.lit(1))
+    n_docs = docs.agg(F.count(F.lit(1))).scalar()
     top = stats.orderBy(F.col("_total").desc(), F.col("ngram")).limit(vocab_size)
-    # The vocabulary is bounded by vocab_size rows; numbering it in one window is cheap.
-    ranked = top.withColumn("index", (F.row_number().over(Window.orderBy(F.col("_total").desc(), "ngram")) - 1).cast("int"))
-    return ranked.withColumn("_one", F.lit(1)).join(F.broadcast(n_docs), "_one").select(
-        "ngram", "index", (F.log((1 + F.col("_N")) / (1 + F.col("_df"))) + 1).alias("idf")
+    ranked = global_rank(top, [F.col("_total").desc(), F.col("ngram")], "_r")
+    return ranked.select(
+        "ngram", (F.col("_r") - 1).cast("int").alias("index"), (F.log((1 + n_docs) / (1 + F.col("_df"))) + 1).alias("idf")
     )
 
 

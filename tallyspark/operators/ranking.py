@@ -40,10 +40,8 @@ def exact_median(df: DataFrame, col: str) -> DataFrame:
     or the mean of the two middle values for an even count."""
     vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_v"))
     ranked = global_rank(vals, [F.col("_v")], "_r")
-    n = vals.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    mids = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one").where(
-        (F.col("_r") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_r") == F.floor(F.col("_n") / 2) + 1)
-    )
+    n = vals.agg(F.count(F.lit(1))).scalar()
+    mids = ranked.where((F.col("_r") == F.floor((n + 1) / 2)) | (F.col("_r") == F.floor(n / 2) + 1))
     return mids.agg(F.avg("_v").alias("median"))
 
 

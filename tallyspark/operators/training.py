@@ -76,24 +76,18 @@ def transaction_features(df: DataFrame, payee: str = "payee", dollars: Column |
 
 
 def encode_labels(train: DataFrame) -> DataFrame:
-    """Zero-based label index in code-point order of the category names.
-
-    The label set is small (one row per category), so ranking it in one
-    window is cheap.
-    """
+    """Zero-based label index in code-point order of the category names."""
     labels = train.where(F.col("category").isNotNull()).select("category").distinct()
-    w = Window.orderBy(F.col("category").cast("binary"))
-    return labels.select("category", (F.row_number().over(w) - 1).cast("int").alias("label_index"))
+    ranked = global_rank(labels, [F.col("category").cast("binary")], "_r")
+    return ranked.select("category", (F.col("_r") - 1).cast("int").alias("label_index"))
 
 
 def class_weights(train: DataFrame) -> DataFrame:
     """Balanced weights ``rows / (classes * class_rows)``."""
     counts = train.groupBy("category").agg(F.count(F.lit(1)).alias("class_rows"))
-    totals = counts.agg(F.sum("class_rows").alias("_rows"), F.count(F.lit(1)).alias("_classes"))
-    keyed = counts.withColumn("_one", F.lit(1))
-    return keyed.join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").select(
-        "category", "class_rows", (F.col("_rows") / (F.col("_classes") * F.col("class_rows"))).alias("weight")
-    )
+    rows = counts.agg(F.sum("class_rows")).scalar()
+    classes = counts.agg(F.count(F.lit(1))).scalar()
+    return counts.select("category", "class_rows", (rows / (classes * F.col("class_rows"))).alias("weight"))
 
 
 def seeded_order(col: str, seed: int) -> Column:
@@ -105,10 +99,8 @@ def split_by_user(df: DataFrame, val_frac: float = 0.2, seed: int = 42) -> DataF
     """Add ``split``: exactly ``floor(users * val_frac)`` whole users are 'val'."""
     users = df.select("user_id").distinct().where(F.col("user_id").isNotNull())
     ranked = global_rank(users, [seeded_order("user_id", seed), F.col("user_id")], "_r")
-    n = users.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    val = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one").where(
-        F.col("_r") <= floor_fraction(F.col("_n"), val_frac)
-    ).select("user_id", F.lit(True).alias("_val"))
+    n = users.agg(F.count(F.lit(1))).scalar()
+    val = ranked.where(F.col("_r") <= floor_fraction(n, val_frac)).select("user_id", F.lit(True).alias("_val"))
     return df.join(val, "user_id", "left").withColumn(
         "split", F.when(F.coalesce("_val", F.lit(False)), F.lit("val")).otherwise(F.lit("train"))
     ).drop("_val")
@@ -117,11 +109,10 @@ def split_by_user(df: DataFrame, val_frac: float = 0.2, seed: int = 42) -> DataF
 def split_by_time(df: DataFrame, order: list[Column], train_frac: float = 0.8) -> DataFrame:
     """Add ``split``: the first ``floor(rows * train_frac)`` rows in ``order`` train."""
     ranked = global_rank(df, order, "_r")
-    n = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    out = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
-    return out.withColumn(
-        "split", F.when(F.col("_r") <= floor_fraction(F.col("_n"), train_frac), F.lit("train")).otherwise(F.lit("val"))
-    ).drop("_r", "_n", "_one")
+    n = df.agg(F.count(F.lit(1))).scalar()
+    return ranked.withColumn(
+        "split", F.when(F.col("_r") <= floor_fraction(n, train_frac), F.lit("train")).otherwise(F.lit("val"))
+    ).drop("_r")
 
 
 def split_user_history(df: DataFrame, frac: float = 0.7) -> DataFrame:
@@ -182,10 +173,10 @@ def char_ngram_tfidf(docs: DataFrame, vocab_size: int = 50000, keep: tuple[str,
     tf = grams.groupBy("doc_id", *keep, "ngram").agg(F.count(F.lit(1)).alias("c"))
     stats = tf.groupBy("ngram").agg(F.sum("c").alias("_total"), F.count(F.lit(1)).alias("_df"))
     vocab = stats.orderBy(F.col("_total").desc(), F.col("ngram")).limit(vocab_size)
-    n_docs = docs.agg(F.count(F.lit(1)).alias("_N")).withColumn("_one", F.lit(1))
+    n_docs = docs.agg(F.count(F.lit(1))).scalar()
     # The vocabulary holds at most vocab_size rows, so it is broadcast.
-    w = tf.join(F.broadcast(vocab), "ngram").withColumn("_one", F.lit(1)).join(F.broadcast(n_docs), "_one")
-    raw = (1 + F.log(F.col("c"))) * (F.log((1 + F.col("_N")) / (1 + F.col("_df"))) + 1)
+    w = tf.join(F.broadcast(vocab), "ngram")
+    raw = (1 + F.log(F.col("c"))) * (F.log((1 + n_docs) / (1 + F.col("_df"))) + 1)
     w = w.withColumn("_raw", raw)
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("doc_id")))
     return w.select("doc_id", *keep, "ngram", (F.col("_raw") / norm).alias("weight"))

@@ -164,18 +164,18 @@ FROM labelled_transactions WHERE payee IS NOT NULL AND date IS NOT NULL
 
 def dataset_profile(spark: SparkSession, base: str) -> DataFrame:
     df = load(spark, base, "labelled_transactions")
-    overall = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_if(F.col("survey_source") == "interview").alias("interview_rows"),
-        F.count_if(F.col("survey_source") == "diary").alias("diary_rows"),
-        F.max("amount_usd").alias("max_amount"),
-    ).withColumn("_one", F.lit(1))
-    median = exact_median(df, "amount_usd").withColumnRenamed("median", "median_amount").withColumn("_one", F.lit(1))
+    figures = {
+        "rows": df.agg(F.count(F.lit(1))),
+        "users": df.agg(F.count_distinct("user_id")),
+        "interview_rows": df.agg(F.count_if(F.col("survey_source") == "interview")),
+        "diary_rows": df.agg(F.count_if(F.col("survey_source") == "diary")),
+        "max_amount": df.agg(F.max("amount_usd")),
+        "median_amount": exact_median(df, "amount_usd"),
+    }
     cats = df.groupBy(F.coalesce("category", F.lit("Unknown")).alias("category")).agg(
         F.count(F.lit(1)).alias("cat_rows")
-    ).withColumn("_one", F.lit(1))
-    t = cats.join(F.broadcast(overall), "_one").join(F.broadcast(median), "_one")
+    )
+    t = cats.withColumns({name: agg.scalar() for name, agg in figures.items()})
     share = F.col("cat_rows") / F.col("rows")
     warning = F.when(share > 0.25, F.lit("dominant")).when(F.col("cat_rows") < 10, F.lit("rare"))
     return t.select(
@@ -406,21 +406,20 @@ DRIFT_COLUMNS = [
 ]
 
 
+def _share_map(dist: DataFrame):
+    """A one-value subquery: the distribution as a label-to-share map."""
+    return dist.agg(F.map_from_entries(F.collect_list(F.struct("_key", "share")))).scalar()
+
+
 def drift_report(spark: SparkSession, base: str) -> DataFrame:
     """Drift of live predictions against the training baseline, also
     written as a versioned JSON record with both label distributions."""
     baseline, live = _drift_inputs(spark, base)
-    n_base = baseline.agg(F.count(F.lit(1)).alias("baseline_rows")).withColumn("_one", F.lit(1))
-    report = E.drift(baseline, live).withColumn("_one", F.lit(1)).join(F.broadcast(n_base), "_one").select(*DRIFT_COLUMNS)
+    report = E.drift(baseline, live).withColumn("baseline_rows", baseline.agg(F.count(F.lit(1))).scalar())
+    report = report.select(*DRIFT_COLUMNS)
     base_dist = E.shares(baseline, [], F.coalesce(F.col("category"), F.lit("Unknown")), "share")
     live_dist = E.shares(live, [], F.coalesce(F.col("original_prediction"), F.lit("Unknown")), "share")
-    record = report.withColumn("_one", F.lit(1)).join(
-        base_dist.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("_key", "share"))).alias("baseline_distribution"))
-        .withColumn("_one", F.lit(1)), "_one",
-    ).join(
-        live_dist.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("_key", "share"))).alias("live_distribution"))
-        .withColumn("_one", F.lit(1)), "_one",
-    ).drop("_one")
+    record = report.withColumns({"baseline_distribution": _share_map(base_dist), "live_distribution": _share_map(live_dist)})
     record.coalesce(1).write.mode("overwrite").json(new_output_path(spark, "drift_reports"))
     return report
 
@@ -554,13 +553,9 @@ FROM report WHERE support > 0
 def routing_report(spark: SparkSession, base: str) -> DataFrame:
     fb = load(spark, base, "feedback").withColumn("source", F.coalesce("source", F.lit("unknown")))
     counts = fb.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("_all")).withColumn("_one", F.lit(1))
+    total = counts.agg(F.sum("rows")).scalar()
     f1 = E.f1_summary(E.classification_report(E.reviewed_pairs(fb), ["source"]), ["source"])
-    return (
-        counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-        .join(f1, "source", "left")
-        .select("source", "rows", (F.col("rows") / F.col("_all")).alias("share"), "weighted_f1")
-    )
+    return counts.join(f1, "source", "left").select("source", "rows", (F.col("rows") / total).alias("share"), "weighted_f1")
 
 
 ROUTING_REPORT_SQL = TEXT_MACROS + r"""
@@ -629,9 +624,7 @@ def prediction_metrics(spark: SparkSession, base: str) -> DataFrame:
     stats = recent.agg(
         F.avg(c).alias("mean_confidence"), *[F.count_if(c >= t).alias(f"_t{i}") for i, t in enumerate(THRESHOLDS)]
     )
-    total = fb.agg(F.count(F.lit(1)).alias("requests"))
-    one = F.lit(1)
-    t = stats.withColumn("_one", one).join(total.withColumn("_one", one), "_one")
+    t = stats.withColumn("requests", fb.agg(F.count(F.lit(1))).scalar())
     rows = F.explode(F.array(*[F.struct(F.lit(th).alias("threshold"), F.col(f"_t{i}").alias("at_least"))
                                for i, th in enumerate(THRESHOLDS)]))
     return t.select("requests", "mean_confidence", rows.alias("_r")).select(
