@@ -41,3 +41,155 @@ def rank_rules(rules: DataFrame) -> DataFrame:
     ).where(F.col("stage_order").isNotNull())
     w = Window.partitionBy("budget_id").orderBy("stage_order", "score", "rule_id")
     return t.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+# Row fields that rule conditions and actions may read or set.
+TEXT_FIELDS = ["account", "payee", "category", "imported_payee", "notes", "schedule"]
+COND_TYPE = "struct<field:string,op:string,text:string,texts:array<string>,num:bigint,lo:bigint,hi:bigint,outflow:boolean,inflow:boolean,valid_regex:boolean>"
+
+
+def json_text(v):
+    """The text of a JSON scalar value (a quoted string loses its quotes);
+    text that is not JSON is returned as it is."""
+    return F.coalesce(
+        F.try_element_at(F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>"), F.lit(1)), v
+    )
+
+
+def _typed_conditions(conds):
+    """Decode each condition's JSON value once, outside the per-row fold."""
+    def one(c):
+        v = c["value"]
+        between = F.from_json(v, "struct<num1:bigint,num2:bigint>")
+        opts = F.from_json(c["options"], "struct<outflow:boolean,inflow:boolean>")
+        text = json_text(v)
+        return F.struct(
+            c["field"].alias("field"), c["op"].alias("op"),
+            F.lower(text).alias("text"),
+            F.transform(F.coalesce(F.from_json(v, "array<string>"), F.array().cast("array<string>")), lambda x: F.lower(x)).alias("texts"),
+            v.try_cast("bigint").alias("num"),
+            F.least(between["num1"], between["num2"]).alias("lo"),
+            F.greatest(between["num1"], between["num2"]).alias("hi"),
+            F.coalesce(opts["outflow"], F.lit(False)).alias("outflow"),
+            F.coalesce(opts["inflow"], F.lit(False)).alias("inflow"),
+            F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text).isNotNull().alias("valid_regex"),
+        )
+    return F.transform(F.coalesce(conds, F.array()), one)
+
+
+def _condition_holds(row, c):
+    """Whether one typed condition holds for the current row state."""
+    text_val = F.lower(F.coalesce(*[F.when(c["field"] == f, row[f]) for f in TEXT_FIELDS], F.lit("")))
+    text_val = F.coalesce(text_val, F.lit(""))
+    amount = row["amount"]
+    flow_ok = F.when(c["outflow"], amount < 0).when(c["inflow"], amount > 0).otherwise(F.lit(True))
+    amt = F.when(c["outflow"], -amount).otherwise(amount)
+    tol = F.floor(F.abs(c["num"]) * 0.075 + 0.5)
+    on_amount = F.when(~flow_ok, F.lit(False)).otherwise(
+        F.when(c["op"] == "is", amt == c["num"])
+        .when(c["op"] == "isNot", amt != c["num"])
+        .when(c["op"] == "gt", amt > c["num"])
+        .when(c["op"] == "gte", amt >= c["num"])
+        .when(c["op"] == "lt", amt < c["num"])
+        .when(c["op"] == "lte", amt <= c["num"])
+        .when(c["op"] == "isapprox", F.abs(amt - c["num"]) <= tol)
+        .when(c["op"] == "isbetween", amt.between(c["lo"], c["hi"]))
+    )
+    on_text = (
+        F.when(c["op"] == "is", text_val == F.coalesce(c["text"], F.lit("")))
+        .when(c["op"] == "isNot", text_val != F.coalesce(c["text"], F.lit("")))
+        .when(c["op"] == "oneOf", F.array_contains(c["texts"], text_val))
+        .when(c["op"] == "notOneOf", ~F.array_contains(c["texts"], text_val))
+        .when(c["op"] == "contains", text_val.contains(c["text"]))
+        .when(c["op"] == "doesNotContain", ~text_val.contains(c["text"]))
+        .when(c["op"] == "matches", F.when(c["valid_regex"], F.rlike(text_val, F.coalesce(c["text"], F.lit("")))))
+    )
+    return F.coalesce(F.when(c["field"] == "amount", on_amount).otherwise(on_text), F.lit(False))
+
+
+def _apply_action(row, a):
+    """The row state after one action."""
+    value = json_text(a["value"])
+    fields = {}
+    for f in ("payee", "category", "notes", "account"):
+        fields[f] = F.when((a["op"] == "set") & (a["field"] == f), value).otherwise(row[f])
+    fields["notes"] = (
+        F.when(a["op"] == "append-notes", F.concat(F.coalesce(row["notes"], F.lit("")), value))
+        .when(a["op"] == "prepend-notes", F.concat(value, F.coalesce(row["notes"], F.lit(""))))
+        .otherwise(fields["notes"])
+    )
+    schedule = F.when(a["op"] == "link-schedule", value).otherwise(row["schedule"])
+    deleted = row["deleted"] | (a["op"] == "delete-transaction")
+    return F.struct(
+        row["id"].alias("id"), fields["account"].alias("account"), fields["payee"].alias("payee"),
+        fields["category"].alias("category"), row["imported_payee"].alias("imported_payee"),
+        fields["notes"].alias("notes"), row["amount"].alias("amount"), row["date"].alias("date"),
+        schedule.alias("schedule"), deleted.alias("deleted"),
+        row["applied"].alias("applied"),
+    )
+
+
+def rule_programs(rules: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Per budget, its live rules in run order with decoded conditions:
+    ``(budget_id, program)``.  Each rule records the schedule it links, if
+    any, and the schedule whose rule it is."""
+    ranked = rank_rules(rules)
+    linked = schedules.where(not_true("tombstone")).select(
+        "budget_id", F.col("rule").alias("rule_id"), F.col("id").alias("owner_schedule")
+    )
+    r = rules.select(
+        "budget_id", F.col("id").alias("rule_id"), F.coalesce(F.col("conditions_op"), F.lit("and")).alias("cond_op"),
+        _typed_conditions(F.col("conditions")).alias("conds"),
+        F.coalesce(F.col("actions"), F.array()).alias("actions"),
+        F.filter(F.coalesce(F.col("actions"), F.array()), lambda a: a["op"] == "link-schedule").alias("_links"),
+    ).join(ranked, ["budget_id", "rule_id"]).join(linked, ["budget_id", "rule_id"], "left")
+    step = F.struct(
+        "position", "rule_id", "cond_op", "conds", "actions", "owner_schedule",
+        (F.size("_links") > 0).alias("links_schedule"),
+    )
+    return r.groupBy("budget_id").agg(F.array_sort(F.collect_list(step)).alias("program"))
+
+
+def apply_rules(tx: DataFrame, programs: DataFrame) -> DataFrame:
+    """Run each budget's rules in order over its rows, each rule seeing the
+    results of the earlier ones.
+
+    ``tx`` has ``budget_id, id, account, payee, category, imported_payee,
+    notes, amount, date, schedule``.  Returns every row whose fields changed,
+    with the new values, the changed field names and the rules that fired.
+    A row linked to a schedule runs that schedule's rule and skips the rules
+    of other schedules.
+    """
+    fields = ["id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule"]
+    start = F.struct(
+        *[F.col(f).alias(f) for f in fields], F.lit(False).alias("deleted"),
+        F.array().cast("array<string>").alias("applied"),
+    )
+    t = tx.join(programs, "budget_id")
+    own_schedule = F.col("schedule")
+
+    def run(state, rule):
+        schedule_rule = rule["owner_schedule"].isNotNull()
+        own = own_schedule.isNotNull() & rule["owner_schedule"].eqNullSafe(own_schedule)
+        skipped = own_schedule.isNotNull() & schedule_rule & ~own
+        conds = rule["conds"]
+        matched = F.when(F.size(conds) == 0, F.lit(False)).when(
+            rule["cond_op"] == "or", F.exists(conds, lambda c: _condition_holds(state, c))
+        ).otherwise(F.forall(conds, lambda c: _condition_holds(state, c)))
+        fired = F.aggregate(rule["actions"], state, _apply_action)
+        fired = fired.withField("applied", F.array_append(state["applied"], rule["rule_id"]))
+        return F.when(own | (~skipped & matched), fired).otherwise(state)
+
+    out = t.select("budget_id", start.alias("_s0"), F.aggregate("program", start, run).alias("_s"))
+    changed = F.filter(
+        F.array(*[
+            F.when(~F.col(f"_s.{f}").eqNullSafe(F.col(f"_s0.{f}")), F.lit(f))
+            for f in ("account", "payee", "category", "notes", "schedule")
+        ], F.when(F.col("_s.deleted"), F.lit("deleted"))),
+        lambda x: x.isNotNull(),
+    )
+    return out.select(
+        "budget_id", F.col("_s.id").alias("id"), F.col("_s.account").alias("account"), F.col("_s.payee").alias("payee"),
+        F.col("_s.category").alias("category"), F.col("_s.notes").alias("notes"), F.col("_s.schedule").alias("schedule"),
+        F.col("_s.deleted").alias("deleted"), changed.alias("changed_fields"), F.col("_s.applied").alias("rules_applied"),
+    ).where(F.size("changed_fields") > 0)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import rules as RU
 from tallyspark.operators import schedules as SC
-from tallyspark.plans.common import AS_OF, LIVE_LEDGER_CTE, live, load
+from pyspark.sql import functions as F
+
+from tallyspark.plans.common import AS_OF, LIVE_LEDGER_CTE, live, load, resolved
 
 WINDOW_START = dt.date(2021, 1, 1)
 WINDOW_END = dt.date(2025, 12, 31)
@@ -169,3 +171,13 @@ SELECT budget_id, rule_id, stage_order::INT AS stage_order, (CASE WHEN exact THE
     AS position
 FROM s
 """
+
+
+def apply_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the resolved ledger that the budget's rules change, with the
+    new values and the rules that fired."""
+    tx = resolved(spark, base).where(~F.col("is_parent")).select(
+        "budget_id", "id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule"
+    )
+    programs = RU.rule_programs(load(spark, base, "rules"), load(spark, base, "schedules"))
+    return RU.apply_rules(tx, programs)
