@@ -9,7 +9,7 @@ they can be reported instead of silently ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import trim_ws
@@ -50,3 +50,123 @@ def extract_goals(categories: DataFrame) -> DataFrame:
         "body",
         (~exact | bad_goal).alias("is_error"),
     )
+
+
+NUM = r"(-?[0-9]+(?:\.[0-9]+)?)"
+# Template forms, as patterns over the directive body.
+TEMPLATE_FORMS = {
+    "fixed": rf"^{NUM}$",
+    "up_to": rf"^up to {NUM}$",
+    "fixed_up_to": rf"^{NUM} up to {NUM}( hold)?$",
+    "repeat": rf"^{NUM} repeat every ([0-9]+) months? starting ([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})$",
+    "by_date": rf"^{NUM} by ([0-9]{{4}}-[0-9]{{2}})$",
+    "average": r"^average ([0-9]+) months?$",
+    "percent": rf"^{NUM}% of all income$",
+    "schedule": r"^schedule (.+)$",
+}
+
+
+def template_requests(goals, carried, activity, income, schedule_amounts, month) -> DataFrame:
+    """What each template line asks for in ``month``, in cents.
+
+    ``goals`` are valid ``template`` rows of ``extract_goals``; ``carried``
+    has each category's positive leftover from the month before;
+    ``activity`` the zero-filled category-month activity; ``income`` each
+    budget's income of the month before; ``schedule_amounts`` the amount
+    due per (budget, schedule name) in the month.
+    """
+    body = F.lower(F.col("body"))
+    t = goals.where((F.col("directive") == "template") & ~F.col("is_error"))
+    form = None
+    for name, pattern in TEMPLATE_FORMS.items():
+        test = body.rlike(pattern)
+        form = F.when(test, F.lit(name)) if form is None else form.when(test, F.lit(name))
+    t = t.withColumn("form", form).where(F.col("form").isNotNull())
+
+    def dollars(pattern: str, i: int):
+        return F.regexp_extract(body, pattern, i).try_cast("double") * 100
+
+    t = t.join(carried, ["budget_id", "category"], "left").withColumn("_carried", F.coalesce("carried", F.lit(0)))
+    m = F.lit(month)
+
+    def months_since(d):
+        return F.floor(F.months_between(m, d)).cast("int")
+
+    fixed = dollars(TEMPLATE_FORMS["fixed"], 1)
+    up_to = F.greatest(F.lit(0.0), dollars(TEMPLATE_FORMS["up_to"], 1) - F.col("_carried"))
+    fixed_up_to = F.least(
+        dollars(TEMPLATE_FORMS["fixed_up_to"], 1),
+        F.greatest(F.lit(0.0), dollars(TEMPLATE_FORMS["fixed_up_to"], 2) - F.col("_carried")),
+    )
+    start = F.to_date(F.regexp_extract(body, TEMPLATE_FORMS["repeat"], 3))
+    every = F.regexp_extract(body, TEMPLATE_FORMS["repeat"], 2).try_cast("int")
+    repeat = F.when(
+        (m >= start) & (F.pmod(months_since(start), F.greatest(every, F.lit(1))) == 0),
+        dollars(TEMPLATE_FORMS["repeat"], 1),
+    ).otherwise(F.lit(0.0))
+    target = F.to_date(F.concat(F.regexp_extract(body, TEMPLATE_FORMS["by_date"], 2), F.lit("-01")))
+    left = F.greatest(F.lit(0), F.floor(F.months_between(target, m)).cast("int"))
+    by_date = F.greatest(F.lit(0.0), F.floor((dollars(TEMPLATE_FORMS["by_date"], 1) - F.col("_carried")) / (left + 1) + 0.5))
+    t = t.withColumn("_n_avg", F.regexp_extract(body, TEMPLATE_FORMS["average"], 1).try_cast("int"))
+    past = activity.where(F.col("month") < m).join(
+        t.where(F.col("form") == "average").select("budget_id", "category", "_n_avg"), ["budget_id", "category"]
+    ).where(F.col("month") >= F.add_months(m, -F.col("_n_avg")))
+    avg = past.groupBy("budget_id", "category", "_n_avg").agg((-F.sum("activity") / F.first("_n_avg")).alias("_avg"))
+    t = t.join(avg, ["budget_id", "category", "_n_avg"], "left").join(income, "budget_id", "left")
+    percent = F.greatest(F.lit(0.0), F.regexp_extract(body, TEMPLATE_FORMS["percent"], 1).try_cast("double") / 100 * F.coalesce("income", F.lit(0)))
+    t = t.withColumn("_schedule_name", F.regexp_extract(F.col("body"), r"(?i)^schedule (.+)$", 1)).join(
+        schedule_amounts, ["budget_id", "_schedule_name"], "left"
+    )
+    request = (
+        F.when(F.col("form") == "fixed", fixed)
+        .when(F.col("form") == "up_to", up_to)
+        .when(F.col("form") == "fixed_up_to", fixed_up_to)
+        .when(F.col("form") == "repeat", repeat)
+        .when(F.col("form") == "by_date", by_date)
+        .when(F.col("form") == "average", F.greatest(F.lit(0.0), F.coalesce("_avg", F.lit(0.0))))
+        .when(F.col("form") == "percent", percent)
+        .when(F.col("form") == "schedule", F.coalesce("_due", F.lit(0)))
+    )
+    return t.select(
+        "budget_id", "category", "line_no", F.coalesce("priority", F.lit(0)).alias("priority"), "form",
+        F.floor(request + 0.5).cast("bigint").alias("requested"),
+    )
+
+
+def allocate_by_priority(requests, available, order) -> DataFrame:
+    """Fund requests in ascending priority, then category order.
+
+    Priority 0 is always funded (it may overdraw); other requests get at
+    most what is left of the budget's available funds.  ``available`` has
+    ``(budget_id, available)``; ``order`` has ``(budget_id, category,
+    sort_order)``.
+    """
+    per_cat = requests.groupBy("budget_id", "category", "priority").agg(F.sum("requested").alias("requested"))
+    t = per_cat.join(order, ["budget_id", "category"], "left").join(available, "budget_id", "left")
+    w = Window.partitionBy("budget_id").orderBy("priority", F.col("sort_order").asc_nulls_last(), "category")
+    before = F.coalesce(F.sum("requested").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    t = t.withColumn("_before", before)
+    room = F.greatest(F.lit(0), F.coalesce("available", F.lit(0)) - F.col("_before"))
+    funded = F.when(F.col("priority") == 0, F.col("requested")).otherwise(F.least(F.col("requested"), room))
+    return t.select("budget_id", "category", "priority", "requested", funded.cast("bigint").alias("budgeted"))
+
+
+def month_end_cleanup(balances, sources, order) -> DataFrame:
+    """Month-end moves: drain source categories' positive balances into a
+    pool, then cover overspent categories without carryover in category
+    order while the pool lasts.  Returns ``(budget_id, category, change)``;
+    what the pool keeps goes back to the money left to budget.
+    """
+    b = balances.join(sources.withColumn("_source", F.lit(True)), ["budget_id", "category"], "left")
+    drained = b.where(F.coalesce("_source", F.lit(False)) & (F.col("leftover") > 0)).select(
+        "budget_id", "category", (-F.col("leftover")).alias("change")
+    )
+    pool = drained.groupBy("budget_id").agg((-F.sum("change")).alias("_pool"))
+    need = b.where((F.col("leftover") < 0) & ~F.coalesce("carryover", F.lit(False))).join(order, ["budget_id", "category"], "left")
+    w = Window.partitionBy("budget_id").orderBy(F.col("sort_order").asc_nulls_last(), "category")
+    need = need.withColumn("_before", F.coalesce(F.sum(-F.col("leftover")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    covered = need.join(pool, "budget_id").select(
+        "budget_id", "category",
+        F.least(-F.col("leftover"), F.greatest(F.lit(0), F.col("_pool") - F.col("_before"))).alias("change"),
+    ).where(F.col("change") > 0)
+    return drained.unionByName(covered).select("budget_id", "category", F.col("change").cast("bigint").alias("change"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import budget as B
 from tallyspark.operators import goals as G
 from tallyspark.plans.common import AS_OF, DIMENSIONS_CTE, RESOLVED_LEDGER_CTE, load, resolved
+from tallyspark.plans.schedule_jobs import _occurrences
 from tallyspark.session import write_table
 
 
@@ -274,3 +275,61 @@ SELECT budget_id, category, line_no::INT AS line_no,
 FROM tok
 WHERE starts_with(first_token, '#templ') OR starts_with(first_token, '#goa') OR starts_with(first_token, '#clean')
 """
+
+
+TEMPLATE_MONTH = dt.date(2025, 1, 1)
+G_PREV_MONTH = dt.date(2024, 12, 1)
+CLEANUP_MONTH = dt.date(2024, 12, 1)
+
+
+def run_goal_templates(spark: SparkSession, base: str) -> DataFrame:
+    """Budget for January 2025 from each category's goal templates.
+
+    Requests come from the template lines; they are funded in priority
+    order from the money left to budget, priority 0 always in full.  The
+    long-term goal of ``#goal`` lines is reported next to the budget.
+    """
+    categories = load(spark, base, "categories")
+    activity = _activity(spark, base)
+    env = _envelope(spark, base, activity)
+    prev = F.lit(G_PREV_MONTH)
+    carried = env.where((F.col("month") == prev) & (F.col("leftover") > 0)).select(
+        "budget_id", "category", F.col("leftover").alias("carried")
+    )
+    summary = B.envelope_summary(activity, env, categories)
+    income = summary.where(F.col("month") == prev).select("budget_id", F.greatest(F.col("income"), F.lit(0)).alias("income"))
+    available = summary.where(F.col("month") == F.lit(TEMPLATE_MONTH)).select(
+        "budget_id", F.greatest(F.col("to_budget"), F.lit(0)).alias("available")
+    )
+    month_end = F.last_day(F.lit(TEMPLATE_MONTH))
+    schedules = load(spark, base, "schedules").where(F.col("name").isNotNull())
+    due = (
+        _occurrences(spark, base).where(F.col("date").between(F.lit(TEMPLATE_MONTH), month_end))
+        .join(schedules.select("budget_id", F.col("id").alias("schedule_id"), "name", "amount"), ["budget_id", "schedule_id"])
+        .groupBy("budget_id", F.col("name").alias("_schedule_name"))
+        .agg(F.sum(F.abs("amount")).alias("_due"))
+    )
+    goals = G.extract_goals(categories)
+    requests = G.template_requests(goals, carried, activity, income, due, TEMPLATE_MONTH)
+    order = categories.select("budget_id", F.col("id").alias("category"), "sort_order")
+    funded = G.allocate_by_priority(requests, available, order)
+    long_goals = goals.where((F.col("directive") == "goal") & ~F.col("is_error")).groupBy("budget_id", "category").agg(
+        F.max(F.floor(F.col("body").cast("double") * 100)).cast("bigint").alias("goal")
+    )
+    return funded.join(long_goals, ["budget_id", "category"], "left").select(
+        "budget_id", "category", F.lit(TEMPLATE_MONTH).alias("month"), "priority", "requested", "budgeted", "goal"
+    )
+
+
+
+def month_end_cleanup(spark: SparkSession, base: str) -> DataFrame:
+    """End of December 2024: drain cleanup sources and cover overspending."""
+    categories = load(spark, base, "categories")
+    env = _envelope(spark, base).where(F.col("month") == F.lit(CLEANUP_MONTH))
+    goals = G.extract_goals(categories)
+    sources = goals.where(
+        (F.col("directive") == "cleanup") & ~F.col("is_error") & (F.lower(F.col("body")) == "source")
+    ).select("budget_id", "category").distinct()
+    order = categories.select("budget_id", F.col("id").alias("category"), "sort_order")
+    moves = G.month_end_cleanup(env.select("budget_id", "category", "leftover", "carryover"), sources, order)
+    return moves.withColumn("month", F.lit(CLEANUP_MONTH)).select("budget_id", "category", "month", "change")
