@@ -193,3 +193,73 @@ def apply_rules(tx: DataFrame, programs: DataFrame) -> DataFrame:
         F.col("_s.category").alias("category"), F.col("_s.notes").alias("notes"), F.col("_s.schedule").alias("schedule"),
         F.col("_s.deleted").alias("deleted"), changed.alias("changed_fields"), F.col("_s.applied").alias("rules_applied"),
     ).where(F.size("changed_fields") > 0)
+
+
+def split_programs(rules: DataFrame) -> DataFrame:
+    """Per budget, its live rules that split transactions, in run order,
+    each with its legs ``(leg, method, value)``."""
+    ranked = rank_rules(rules)
+
+    def leg(a):
+        opts = F.from_json(a["options"], "struct<splitIndex:int,method:string>")
+        return F.struct(
+            opts["splitIndex"].alias("leg"), opts["method"].alias("method"),
+            json_text(a["value"]).try_cast("double").alias("value"),
+        )
+
+    r = rules.select(
+        "budget_id", F.col("id").alias("rule_id"), F.coalesce(F.col("conditions_op"), F.lit("and")).alias("cond_op"),
+        _typed_conditions(F.col("conditions")).alias("conds"),
+        F.transform(F.filter(F.coalesce(F.col("actions"), F.array()), lambda a: a["op"] == "set-split-amount"), leg).alias("legs"),
+    ).where(F.size("legs") > 0).join(ranked, ["budget_id", "rule_id"])
+    return r.groupBy("budget_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", "rule_id", "cond_op", "conds", "legs"))).alias("program")
+    )
+
+
+def split_by_rule(tx: DataFrame, programs: DataFrame) -> DataFrame:
+    """Split legs of every top-level row matched by a splitting rule.
+
+    The last matching rule in run order decides.  Fixed amounts come first,
+    percentages are taken of what is then left, and remainder legs share the
+    rest equally with the last absorbing the rounding.  Output
+    ``(budget_id, parent_id, rule_id, leg, method, amount)``; the legs add up
+    to the parent amount whenever the rule has a remainder leg.
+    """
+    fields = ["id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule"]
+    row = F.struct(*[F.col(f).alias(f) for f in fields])
+    t = tx.join(programs, "budget_id").withColumn("_row", row)
+
+    def pick(best, rule):
+        conds = rule["conds"]
+        matched = F.when(F.size(conds) == 0, F.lit(False)).when(
+            rule["cond_op"] == "or", F.exists(conds, lambda c: _condition_holds(F.col("_row"), c))
+        ).otherwise(F.forall(conds, lambda c: _condition_holds(F.col("_row"), c)))
+        return F.when(matched, rule).otherwise(best)
+
+    empty = F.lit(None).cast(t.schema["program"].dataType.elementType)
+    chosen = t.select("budget_id", "id", "amount", F.aggregate("program", empty, pick).alias("_rule")).where(
+        F.col("_rule").isNotNull()
+    )
+    legs = chosen.select(
+        "budget_id", F.col("id").alias("parent_id"), "amount", F.col("_rule.rule_id").alias("rule_id"),
+        F.posexplode("_rule.legs").alias("_pos", "_leg"),
+    ).select("budget_id", "parent_id", "amount", "rule_id", "_pos", "_leg.*")
+    fam = Window.partitionBy("budget_id", "parent_id")
+    sign = F.when(F.col("amount") < 0, F.lit(-1)).otherwise(F.lit(1))
+    fixed = F.when(F.col("method") == "fixed-amount", F.col("value") * sign).otherwise(F.lit(0.0))
+    legs = legs.withColumn("_fixed", fixed).withColumn("_left", F.col("amount") - F.sum("_fixed").over(fam))
+    pct = F.when(F.col("method") == "fixed-percent", F.floor(F.col("_left") * F.col("value") / 100 + 0.5)).otherwise(F.lit(0.0))
+    legs = legs.withColumn("_pct", pct).withColumn(
+        "_rest", F.col("_left") - F.sum("_pct").over(fam)
+    ).withColumn("_n_rem", F.count(F.when(F.col("method") == "remainder", 1)).over(fam))
+    rem_order = Window.partitionBy("budget_id", "parent_id", (F.col("method") == "remainder")).orderBy("leg", "_pos")
+    legs = legs.withColumn("_ri", F.row_number().over(rem_order))
+    share = F.floor(F.col("_rest") / F.col("_n_rem"))
+    remainder = F.when(F.col("_ri") == F.col("_n_rem"), F.col("_rest") - share * (F.col("_n_rem") - 1)).otherwise(share)
+    amount = (
+        F.when(F.col("method") == "fixed-amount", F.col("_fixed"))
+        .when(F.col("method") == "fixed-percent", F.col("_pct"))
+        .when(F.col("method") == "remainder", remainder)
+    )
+    return legs.select("budget_id", "parent_id", "rule_id", "leg", "method", amount.cast("bigint").alias("amount"))

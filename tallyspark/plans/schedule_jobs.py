@@ -181,3 +181,11 @@ def apply_rules(spark: SparkSession, base: str) -> DataFrame:
     )
     programs = RU.rule_programs(load(spark, base, "rules"), load(spark, base, "schedules"))
     return RU.apply_rules(tx, programs)
+
+
+def split_by_rule(spark: SparkSession, base: str) -> DataFrame:
+    """Split legs of top-level rows that a splitting rule matches."""
+    tx = resolved(spark, base).where(~F.col("is_parent") & ~F.col("is_child")).select(
+        "budget_id", "id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule"
+    )
+    return RU.split_by_rule(tx, RU.split_programs(load(spark, base, "rules")))

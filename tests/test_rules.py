@@ -100,3 +100,28 @@ def test_rules_fold_matches_interpreter(spark):
     assert got["t1"][1] == "big-shop"
     ranks = {r["rule_id"]: r["position"] for r in rank_rules(rules).collect()}
     assert "r7" not in ranks and ranks["r1"] == 1
+
+
+def test_split_legs(spark):
+    from tallyspark.operators.rules import split_by_rule, split_programs
+
+    def leg(i, method, value):
+        return ("category", "set-split-amount", json.dumps(value), json.dumps({"splitIndex": i, "method": method}))
+
+    rules = spark.createDataFrame(
+        [
+            # Made-up splitting rule: 10 dollars fixed, 50% of the rest, two remainder legs.
+            ("s1", "b", None, "and", [c("payee", "is", "p")], [leg(1, "fixed-amount", 1000), leg(2, "fixed-percent", 50),
+                                                                leg(3, "remainder", 0), leg(4, "remainder", 0)], False),
+        ],
+        RULES,
+    )
+    day = dt.date(2024, 1, 1)
+    tx = spark.createDataFrame(
+        [("b", "t1", "acc", "p", None, None, None, -10001, day, None), ("b", "t2", "acc", "q", None, None, None, -500, day, None)],
+        TX,
+    )
+    legs = {(r["parent_id"], r["leg"]): r["amount"] for r in split_by_rule(tx, split_programs(rules)).collect()}
+    # -10001: fixed -1000, left -9001, half is round(-4500.5) = -4500, rest -4501 split -2251 and -2250.
+    assert legs == {("t1", 1): -1000, ("t1", 2): -4500, ("t1", 3): -2251, ("t1", 4): -2250}
+    assert sum(legs.values()) == -10001
