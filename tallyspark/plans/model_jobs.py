@@ -264,3 +264,14 @@ def sweep_classifier(spark: SparkSession, base: str) -> DataFrame:
     best = max(results, key=lambda r: (r[1], -r[0]))
     rows = [(c, w, m, c == best[0]) for c, w, m in results]
     return spark.createDataFrame(rows, "c double, weighted_f1 double, macro_f1 double, best boolean")
+
+
+def stream_personalize(spark: SparkSession, base: str) -> DataFrame:
+    """Per-user predictions of arriving feedback rows, each prediction added
+    to the user's history for the rows after it."""
+    from tallyspark.streaming.personalize import personalize
+
+    history = _history_split(spark, base).where(F.col("part") == "history").select(
+        "user_id", "payee_key", F.col("category").alias("label")
+    )
+    return personalize(spark, table_path(base, "feedback"), history)
