@@ -161,15 +161,16 @@ def discover_recurring(rows: DataFrame, min_occurrences: int = 3, tolerance: flo
     runs = t.where(F.col("pattern").isNotNull()).groupBy("budget_id", "payee", "_run", "pattern").agg(
         (F.count(F.lit(1)) + 1).alias("occurrences"),
         F.sum(1.0 / (F.col("_off") + 1)).alias("score"),
+        F.min("_prev_date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.avg("amount").alias("mean_amount"),
     ).where(F.col("occurrences") >= min_occurrences)
     best = runs.groupBy("budget_id", "payee").agg(
-        F.max(F.struct("score", "occurrences", "last_date", "pattern", "mean_amount")).alias("_b")
+        F.max(F.struct("score", "occurrences", "last_date", "pattern", "mean_amount", "first_date")).alias("_b")
     )
     return best.select(
         "budget_id", "payee", F.col("_b.pattern").alias("pattern"), F.col("_b.occurrences").alias("occurrences"),
-        F.col("_b.score").alias("score"), F.col("_b.last_date").alias("last_date"),
+        F.col("_b.score").alias("score"), F.col("_b.first_date").alias("first_date"), F.col("_b.last_date").alias("last_date"),
         F.round(F.col("_b.mean_amount")).cast("bigint").alias("amount"),
     )
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import insights as N
+from tallyspark.operators import maintenance as M
 from tallyspark.operators.ledger import transfer_payees
-from tallyspark.plans.common import AS_OF, load, resolved
+from tallyspark.plans.common import AS_OF, live, load, resolved
 from tallyspark.plans.report_jobs import YEAR_END, YEAR_START, _spend_rows
 from tallyspark.plans.schedule_jobs import _occurrences, _status
 
@@ -43,14 +44,7 @@ def advance_schedules(spark: SparkSession, base: str) -> DataFrame:
 
 def discover_recurring(spark: SparkSession, base: str) -> DataFrame:
     """Payees whose unscheduled, non-transfer rows recur on a pattern."""
-    payees = load(spark, base, "payees")
-    rows = (
-        resolved(spark, base)
-        .where(~F.col("is_parent") & F.col("payee").isNotNull() & F.col("schedule").isNull())
-        .join(transfer_payees(payees).select("budget_id", "payee"), ["budget_id", "payee"], "left_anti")
-        .select("budget_id", "payee", "id", "date", "amount")
-    )
-    return N.discover_recurring(rows)
+    return N.discover_recurring(_recurring_rows(spark, base))
 
 
 # The replica that stopped syncing saw the log up to this moment.
@@ -79,3 +73,36 @@ DASHBOARD_METRICS = [
 
 def named_dashboard_metrics(spark: SparkSession, base: str) -> DataFrame:
     return N.named_metrics(resolved(spark, base), load(spark, base, "budget_months"), DASHBOARD_METRICS)
+
+
+def _recurring_rows(spark: SparkSession, base: str) -> DataFrame:
+    payees = load(spark, base, "payees")
+    return (
+        resolved(spark, base)
+        .where(~F.col("is_parent") & F.col("payee").isNotNull() & F.col("schedule").isNull())
+        .join(transfer_payees(payees).select("budget_id", "payee"), ["budget_id", "payee"], "left_anti")
+        .select("budget_id", "payee", "id", "date", "amount")
+    )
+
+
+def backdate_recurring(spark: SparkSession, base: str) -> DataFrame:
+    """Earliest start of each discovered recurring pattern backed by rows."""
+    rows = _recurring_rows(spark, base)
+    return M.backdate_recurring(N.discover_recurring(rows), rows)
+
+
+def merge_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Merges of manual rows with their imported duplicates (same account and
+    amount within three days), found in the ledger itself."""
+    ledger = load(spark, base, "ledger_transactions")
+    return M.merge_duplicates(ledger, M.duplicate_pairs(live(spark, base)))
+
+
+def close_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Changes that finish closing the accounts flagged closed: delete the
+    empty ones and move remaining balances to an open account."""
+    accounts = load(spark, base, "accounts")
+    requests = accounts.where(F.coalesce("closed", F.lit(False)) & ~F.coalesce("tombstone", F.lit(False))).select(
+        "budget_id", F.col("id").alias("account"), F.lit(False).alias("force")
+    )
+    return M.close_accounts(accounts, live(spark, base), requests, AS_OF)

@@ -275,3 +275,40 @@ def stream_personalize(spark: SparkSession, base: str) -> DataFrame:
         "user_id", "payee_key", F.col("category").alias("label")
     )
     return personalize(spark, table_path(base, "feedback"), history)
+
+
+def user_custom_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Per user, the sorted distinct labels they gave in feedback that are
+    not among the shared categories."""
+    fb = load(spark, base, "feedback").select("user_id", trim_ws(F.col("final_label")).alias("label"))
+    custom = fb.where(F.col("label").isNotNull() & (F.col("label") != "") & ~F.col("label").isin(*T.CATEGORIES))
+    return custom.groupBy("user_id").agg(F.array_sort(F.collect_set("label")).alias("categories"))
+
+
+ML_GROUP = "ML Predictions"
+
+
+def accept_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Accept every confident suggestion: map its label to the budget's
+    category of that name (ignoring case), create the missing ones in one
+    group, and emit the reviewed feedback row of each acceptance."""
+    from tallyspark.operators.imports import derived_id
+
+    suggestions = suggest_categories(spark, base)
+    cats = load(spark, base, "categories").where(~F.coalesce("tombstone", F.lit(False))).select(
+        "budget_id", F.lower(trim_ws(F.col("name"))).alias("_key"), F.col("id").alias("_cat")
+    ).groupBy("budget_id", "_key").agg(F.min("_cat").alias("_cat"))
+    rows = resolved(spark, base).select("budget_id", "id", "account", "payee", "amount", "date")
+    t = suggestions.withColumn("_key", F.lower(F.col("suggested"))).join(cats, ["budget_id", "_key"], "left").join(
+        rows, ["budget_id", "id"]
+    )
+    created = F.col("_cat").isNull()
+    return t.select(
+        "budget_id", "id",
+        F.coalesce("_cat", derived_id("cat-ml-", F.col("budget_id"), F.col("_key"))).alias("category_id"),
+        created.alias("created_category"),
+        F.when(created, F.lit(ML_GROUP)).alias("created_group"),
+        F.col("account").alias("user_id"), "payee", "amount", "date",
+        F.col("suggested").alias("original_prediction"), F.col("confidence").alias("original_confidence"),
+        F.lit("layer1").alias("source"), F.col("suggested").alias("final_label"), F.lit(True).alias("reviewed_by_user"),
+    )
