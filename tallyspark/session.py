@@ -15,12 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHECKPOINT_CONF = "spark.checkpoint.dir"
+from tallyspark.sources.tables import read_table, table_path
 
+__all__ = ["read_table", "table_path", "shared_root", "new_output_path", "write_table", "cut_lineage", "path_exists"]
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -78,7 +77,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def table_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
