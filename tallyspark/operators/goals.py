@@ -170,3 +170,40 @@ def month_end_cleanup(balances, sources, order) -> DataFrame:
         F.least(-F.col("leftover"), F.greatest(F.lit(0), F.col("_pool") - F.col("_before"))).alias("change"),
     ).where(F.col("change") > 0)
     return drained.unionByName(covered).select("budget_id", "category", F.col("change").cast("bigint").alias("change"))
+
+
+def allocate_remainder(goals: DataFrame, available: DataFrame) -> DataFrame:
+    """Share each budget's remaining funds among goals by weight, capping
+    each at its limit and passing what capped goals leave to the others.
+
+    ``goals`` has ``(budget_id, category, weight, limit)`` (null limit: no
+    cap); ``available`` has ``(budget_id, available)`` in cents.  Repeating
+    the share as goals hit their limits ends at one fill level: every goal
+    gets ``min(weight * level, limit)``.  Sorting goals by ``limit / weight``
+    and taking prefix sums finds that level exactly, without iterating.
+    Amounts are whole cents; the last uncapped goal takes the leftover cents.
+    """
+    g = goals.where(F.col("weight") > 0).join(available, "budget_id")
+    ratio = F.when(F.col("limit").isNull(), F.lit(float("inf"))).otherwise(F.col("limit") / F.col("weight"))
+    g = g.withColumn("_ratio", ratio)
+    w = Window.partitionBy("budget_id").orderBy("_ratio", "category")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    g = g.withColumns({
+        "_capped_sum": F.coalesce(F.sum(F.coalesce("limit", F.lit(0))).over(before), F.lit(0)),
+        "_rest_weight": F.sum("weight").over(after),
+    })
+    g = g.withColumn("_level", (F.col("available") - F.col("_capped_sum")) / F.col("_rest_weight"))
+    # The fill level is the candidate at the first goal its own level does not cap.
+    level = g.where(F.col("_level") <= F.col("_ratio")).groupBy("budget_id").agg(
+        F.min_by("_level", F.struct("_ratio", "category")).alias("level")
+    )
+    g = g.join(level, "budget_id", "left").withColumn(
+        "_raw", F.when(F.col("level").isNull(), F.col("limit")).otherwise(F.least(F.col("weight") * F.col("level"), F.coalesce("limit", F.lit(float("inf")))))
+    )
+    g = g.withColumn("_cents", F.greatest(F.floor("_raw"), F.lit(0)).cast("bigint"))
+    last_open = Window.partitionBy("budget_id").orderBy(F.col("_ratio").desc(), F.col("category").desc())
+    spread = F.sum("_cents").over(Window.partitionBy("budget_id"))
+    g = g.withColumn("_is_last", (F.row_number().over(last_open) == 1) & F.col("level").isNotNull())
+    amount = F.when(F.col("_is_last"), F.col("_cents") + F.greatest(F.col("available") - spread, F.lit(0))).otherwise(F.col("_cents"))
+    return g.select("budget_id", "category", "weight", "limit", amount.cast("bigint").alias("allocated"))

@@ -333,3 +333,27 @@ def month_end_cleanup(spark: SparkSession, base: str) -> DataFrame:
     order = categories.select("budget_id", F.col("id").alias("category"), "sort_order")
     moves = G.month_end_cleanup(env.select("budget_id", "category", "leftover", "carryover"), sources, order)
     return moves.withColumn("month", F.lit(CLEANUP_MONTH)).select("budget_id", "category", "month", "change")
+
+
+def allocate_remainder(spark: SparkSession, base: str) -> DataFrame:
+    """Share what is left after January's templates among long-term goals.
+
+    Every category with a ``#goal`` line takes part with weight 1, up to
+    what it still needs to reach its goal from December's balance.
+    """
+    categories = load(spark, base, "categories")
+    activity = _activity(spark, base)
+    env = _envelope(spark, base, activity)
+    goals = G.extract_goals(categories).where((F.col("directive") == "goal") & ~F.col("is_error"))
+    targets = goals.groupBy("budget_id", "category").agg(F.max(F.floor(F.col("body").cast("double") * 100)).alias("_goal"))
+    held = env.where(F.col("month") == F.lit(G_PREV_MONTH)).select("budget_id", "category", F.greatest("leftover", F.lit(0)).alias("_held"))
+    wanted = targets.join(held, ["budget_id", "category"], "left").select(
+        "budget_id", "category", F.lit(1.0).alias("weight"),
+        F.greatest(F.col("_goal") - F.coalesce("_held", F.lit(0)), F.lit(0)).cast("double").alias("limit"),
+    )
+    funded = run_goal_templates(spark, base).groupBy("budget_id").agg(F.sum("budgeted").alias("_funded"))
+    summary = B.envelope_summary(activity, env, categories).where(F.col("month") == F.lit(TEMPLATE_MONTH))
+    available = summary.join(funded, "budget_id", "left").select(
+        "budget_id", F.greatest(F.col("to_budget") - F.coalesce("_funded", F.lit(0)), F.lit(0)).cast("double").alias("available")
+    )
+    return G.allocate_remainder(wanted, available).withColumn("month", F.lit(TEMPLATE_MONTH))

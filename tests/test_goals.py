@@ -38,3 +38,32 @@ def test_cleanup_never_moves_more_than_it_drains(spark):
     order = spark.createDataFrame([("b", "a", 1.0), ("b", "c", 2.0), ("b", "d", 3.0), ("b", "src", 4.0)], "budget_id string, category string, sort_order double")
     moves = {r["category"]: r["change"] for r in month_end_cleanup(balances, sources, order).collect()}
     assert moves == {"src": -300, "a": 200, "c": 100}
+
+
+def test_remainder_water_filling_matches_a_loop(spark):
+    from tallyspark.operators.goals import allocate_remainder
+
+    goals = [("b", "a", 1.0, 100.0), ("b", "c", 1.0, None), ("b", "d", 2.0, 1000.0), ("b", "e", 1.0, 50.0)]
+    got = {r["category"]: r["allocated"] for r in allocate_remainder(
+        spark.createDataFrame(goals, "budget_id string, category string, weight double, limit double"),
+        spark.createDataFrame([("b", 1000.0)], "budget_id string, available double"),
+    ).collect()}
+    # Plain loop: share by weight, cap, repeat with what capped goals leave.
+    left, open_ = 1000.0, {g[1]: g for g in goals}
+    alloc = {g[1]: 0.0 for g in goals}
+    while left > 1e-9 and open_:
+        total_w = sum(g[2] for g in open_.values())
+        share = {k: left * g[2] / total_w for k, g in open_.items()}
+        capped = {k for k, g in open_.items() if g[3] is not None and alloc[k] + share[k] >= g[3]}
+        if not capped:
+            for k in open_:
+                alloc[k] += share[k]
+            left = 0
+            break
+        for k in capped:
+            left -= open_[k][3] - alloc[k]
+            alloc[k] = open_[k][3]
+            del open_[k]
+    assert sum(got.values()) == 1000
+    for k, v in alloc.items():
+        assert abs(got[k] - v) <= 1
