@@ -21,8 +21,13 @@ TX_FIELDS = (
 )
 FEED_SCHEMA = (
     f"budget_id string, account string, transactions struct<booked:array<struct<{TX_FIELDS}>>, "
-    f"pending:array<struct<{TX_FIELDS}>>>"
+    f"pending:array<struct<{TX_FIELDS}>>>, "
+    "balances array<struct<balanceType:string,balanceAmount:struct<amount:string,currency:string>>>"
 )
+# Reported balance types, most trusted first.
+BALANCE_TYPES = [
+    "closingBooked", "expected", "forwardAvailable", "interimAvailable", "interimBooked", "nonInvoiced", "openingBooked",
+]
 IBAN = r"\b([A-Z]{2}[0-9]{2})[A-Z0-9]{6,26}([A-Z0-9]{4})\b"
 
 
@@ -56,3 +61,30 @@ def normalize_feed(feeds: DataFrame, include_pending: bool = False) -> DataFrame
         amount.alias("amount_text"), F.initcap(F.lower(mask_iban(payee))).alias("payee_name"),
         F.nullif(remittance, F.lit("")).alias("notes"), "pending",
     )
+
+
+def _cents(text: Column) -> Column:
+    return F.floor(text.try_cast("decimal(38,9)") * 100 + F.lit(0.5)).cast("bigint")
+
+
+def opening_balances(feeds: DataFrame) -> DataFrame:
+    """One opening-balance row per account: the most trusted reported
+    balance minus every downloaded booked amount, dated at the oldest
+    transaction.  ``(budget_id, account, date, amount)`` in cents."""
+    rank = F.coalesce(*[F.when(F.col("b.balanceType") == t, F.lit(i)) for i, t in enumerate(BALANCE_TYPES)])
+    reported = (
+        feeds.select("budget_id", "account", F.explode("balances").alias("b"))
+        .withColumn("_rank", rank)
+        .where(F.col("_rank").isNotNull())
+        .groupBy("budget_id", "account")
+        .agg(F.min_by(_cents(F.col("b.balanceAmount.amount")), "_rank").alias("_reported"))
+    )
+    booked = feeds.select("budget_id", "account", F.explode("transactions.booked").alias("t"))
+    moved = booked.groupBy("budget_id", "account").agg(
+        F.sum(_cents(F.col("t.transactionAmount.amount"))).alias("_moved"),
+        F.min(F.coalesce(F.to_date("t.bookingDate"), F.to_date("t.valueDate"))).alias("date"),
+    )
+    return reported.join(moved, ["budget_id", "account"], "left").select(
+        "budget_id", "account", "date",
+        (F.col("_reported") - F.coalesce("_moved", F.lit(0))).alias("amount"),
+    )
