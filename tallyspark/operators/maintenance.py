@@ -177,3 +177,39 @@ def backdate_recurring(found: DataFrame, rows: DataFrame, tolerance: float = 0.0
         F.date_sub("first_date", (F.col("periods_back") * step_days).cast("int"))
     )
     return out.select("budget_id", "payee", "pattern", "first_date", "periods_back", new_start.alias("start_date"))
+
+
+def reconcile_statements(live: DataFrame, statements: DataFrame) -> DataFrame:
+    """Compare statement closing balances with the ledger's cleared sums.
+
+    ``statements`` has ``(budget_id, account, statement_date, closing_balance)``.
+    The cleared sum covers the account's cleared rows dated up to the
+    statement date.  A zero difference locks those rows (they become
+    reconciled); otherwise an adjustment row for the difference is proposed.
+    Output per statement: ``(budget_id, account, statement_date,
+    closing_balance, cleared_balance, difference, action, rows_locked,
+    adjustment_id)``.
+    """
+    rows = live.where(~F.col("is_parent") & F.col("cleared"))
+    s = statements.select("budget_id", "account", "statement_date", "closing_balance")
+    # Cleared sums per account and day, then a running total per account:
+    # the join below meets one row per statement and day, not every ledger row.
+    daily = rows.groupBy("budget_id", "account", "date").agg(F.sum("amount").alias("_d"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("budget_id", "account").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select(
+        "budget_id", "account", "date", F.sum("_d").over(w).alias("_cum"), F.sum("_n").over(w).alias("_cum_n")
+    )
+    at = s.join(running, ["budget_id", "account"], "left").where(
+        F.col("date").isNull() | (F.col("date") <= F.col("statement_date"))
+    )
+    latest = at.groupBy("budget_id", "account", "statement_date", "closing_balance").agg(
+        F.max_by("_cum", "date").alias("_cleared"), F.max_by("_cum_n", "date").alias("_rows")
+    )
+    cleared = F.coalesce("_cleared", F.lit(0)).cast("bigint")
+    diff = (F.col("closing_balance") - cleared).cast("bigint")
+    return latest.select(
+        "budget_id", "account", "statement_date", "closing_balance", cleared.alias("cleared_balance"), diff.alias("difference"),
+        F.when(diff == 0, F.lit("lock")).otherwise(F.lit("adjust")).alias("action"),
+        F.when(diff == 0, F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_locked"),
+        F.when(diff != 0, derived_id("recon-", F.col("account"), F.col("statement_date").cast("string"))).alias("adjustment_id"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import insights as N
@@ -106,3 +106,27 @@ def close_accounts(spark: SparkSession, base: str) -> DataFrame:
         "budget_id", F.col("id").alias("account"), F.lit(False).alias("force")
     )
     return M.close_accounts(accounts, live(spark, base), requests, AS_OF)
+
+
+def reconcile_account_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Statement reconciliation of every account that imports statements.
+
+    Each imported statement file gives the account a statement dated at its
+    last line; its closing balance is the account's ledger balance on that
+    day (cleared or not, as a bank would report it), so the difference is
+    whatever the ledger has not yet cleared.
+    """
+    from tallyspark.operators.statements import clean_statement_lines
+
+    lines = clean_statement_lines(load(spark, base, "statement_lines")).where(F.col("reject_reason").isNull())
+    statements = lines.groupBy("budget_id", "account", "file").agg(F.max("date").alias("statement_date"))
+    ledger = live(spark, base).where(~F.col("is_parent"))
+    daily = ledger.groupBy("budget_id", "account", "date").agg(F.sum("amount").alias("_d"))
+    w = Window.partitionBy("budget_id", "account").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select("budget_id", "account", "date", F.sum("_d").over(w).alias("_cum"))
+    balances = statements.join(running, ["budget_id", "account"], "left").where(
+        F.col("date").isNull() | (F.col("date") <= F.col("statement_date"))
+    ).groupBy("budget_id", "account", "statement_date").agg(
+        F.coalesce(F.max_by("_cum", "date"), F.lit(0)).cast("bigint").alias("closing_balance")
+    )
+    return M.reconcile_statements(ledger, balances)

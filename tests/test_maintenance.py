@@ -60,3 +60,24 @@ def test_backdate_stops_at_the_first_gap(spark):
     out = backdate_recurring(found, rows_df).first()
     # From 2024-02-19 back: 02-12 exists, 02-05 is missing, so the start moves one week.
     assert (out["periods_back"], out["start_date"]) == (1, D(2024, 2, 12))
+
+
+def test_statement_reconciliation_locks_or_adjusts(spark):
+    from tallyspark.operators.maintenance import reconcile_statements
+
+    live = spark.createDataFrame(
+        [("b", "r1", False, "acc", 100, D(2024, 1, 1), True), ("b", "r2", False, "acc", -30, D(2024, 1, 5), True),
+         ("b", "r3", False, "acc", -20, D(2024, 1, 6), False), ("b", "r4", False, "acc", 999, D(2024, 2, 1), True)],
+        "budget_id string, id string, is_parent boolean, account string, amount long, date date, cleared boolean",
+    )
+    statements = spark.createDataFrame(
+        [("b", "acc", D(2024, 1, 31), 70), ("b", "acc", D(2024, 1, 10), 50), ("b", "other", D(2024, 1, 10), 0)],
+        "budget_id string, account string, statement_date date, closing_balance long",
+    )
+    got = {(r["account"], r["statement_date"]): (r["cleared_balance"], r["difference"], r["action"], r["rows_locked"])
+           for r in reconcile_statements(live, statements).collect()}
+    assert got == {
+        ("acc", D(2024, 1, 31)): (70, 0, "lock", 2),
+        ("acc", D(2024, 1, 10)): (70, -20, "adjust", 0),
+        ("other", D(2024, 1, 10)): (0, 0, "lock", 0),
+    }
