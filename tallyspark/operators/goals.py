@@ -207,3 +207,40 @@ def allocate_remainder(goals: DataFrame, available: DataFrame) -> DataFrame:
     g = g.withColumn("_is_last", (F.row_number().over(last_open) == 1) & F.col("level").isNotNull())
     amount = F.when(F.col("_is_last"), F.col("_cents") + F.greatest(F.col("available") - spread, F.lit(0))).otherwise(F.col("_cents"))
     return g.select("budget_id", "category", "weight", "limit", amount.cast("bigint").alias("allocated"))
+
+
+def move_funds(moves: DataFrame, balances: DataFrame, to_budget: DataFrame) -> DataFrame:
+    """Apply fund moves in order.
+
+    ``moves`` has ``(budget_id, seq, kind, from_category, to_category,
+    amount)`` with kind ``cover`` (up to the target's overspending, capped by
+    what the source holds), ``assign`` (from the money left to budget,
+    never below zero) or ``transfer`` (uncapped).  ``balances`` has each
+    category's ``leftover``; ``to_budget`` each budget's ``available``.
+    Caps shared by several moves are applied in ``seq`` order with running
+    sums: a move gets ``min(cumulative request, cap)`` minus what earlier
+    moves already took.  Output: the applied amount of every move.
+    """
+    bal = balances.select("budget_id", "category", "leftover")
+    m = moves.join(
+        bal.select("budget_id", F.col("category").alias("to_category"), F.col("leftover").alias("_to_left")),
+        ["budget_id", "to_category"], "left",
+    ).join(
+        bal.select("budget_id", F.col("category").alias("from_category"), F.col("leftover").alias("_from_left")),
+        ["budget_id", "from_category"], "left",
+    ).join(to_budget, "budget_id", "left")
+    need = F.when(F.col("kind") == "cover", F.least(F.col("amount"), F.greatest(-F.col("_to_left"), F.lit(0)))).otherwise(F.col("amount"))
+    m = m.withColumn("_need", F.greatest(F.coalesce(need, F.lit(0)), F.lit(0)))
+    pool = F.when(F.col("kind") == "cover", F.col("from_category")).when(F.col("kind") == "assign", F.lit("<to budget>"))
+    cap = F.when(F.col("kind") == "cover", F.greatest(F.coalesce("_from_left", F.lit(0)), F.lit(0))).when(
+        F.col("kind") == "assign", F.greatest(F.coalesce("available", F.lit(0)), F.lit(0))
+    )
+    m = m.withColumns({"_pool": pool, "_cap": cap})
+    w = Window.partitionBy("budget_id", "_pool").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    cum = F.sum("_need").over(w)
+    applied = F.when(
+        F.col("_pool").isNull(), F.col("_need")
+    ).otherwise(F.least(cum, F.col("_cap")) - F.least(cum - F.col("_need"), F.col("_cap")))
+    return m.select(
+        "budget_id", "seq", "kind", "from_category", "to_category", "amount", applied.cast("bigint").alias("applied")
+    )

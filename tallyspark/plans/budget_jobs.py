@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import budget as B
@@ -357,3 +357,27 @@ def allocate_remainder(spark: SparkSession, base: str) -> DataFrame:
         "budget_id", F.greatest(F.col("to_budget") - F.coalesce("_funded", F.lit(0)), F.lit(0)).cast("double").alias("available")
     )
     return G.allocate_remainder(wanted, available).withColumn("month", F.lit(TEMPLATE_MONTH))
+
+
+def budget_move_funds(spark: SparkSession, base: str) -> DataFrame:
+    """December 2024 cover moves: every overspent expense category without
+    carryover asks its budget's best-funded category to cover it, in
+    category order; the moves are applied with their caps."""
+    categories = load(spark, base, "categories")
+    activity = _activity(spark, base)
+    env = _envelope(spark, base, activity).where(F.col("month") == F.lit(CLEANUP_MONTH))
+    order = categories.select("budget_id", F.col("id").alias("category"), "sort_order")
+    richest = env.where(F.col("leftover") > 0).groupBy("budget_id").agg(
+        F.max_by("category", F.struct("leftover", "category")).alias("from_category")
+    )
+    short = env.where((F.col("leftover") < 0) & ~F.col("carryover")).join(order, ["budget_id", "category"], "left")
+    w = Window.partitionBy("budget_id").orderBy(F.col("sort_order").asc_nulls_last(), "category")
+    moves = short.join(richest, "budget_id").select(
+        "budget_id", F.row_number().over(w).alias("seq"), F.lit("cover").alias("kind"), "from_category",
+        F.col("category").alias("to_category"), (-F.col("leftover")).alias("amount"),
+    )
+    summary = B.envelope_summary(activity, env, categories).where(F.col("month") == F.lit(CLEANUP_MONTH))
+    available = summary.select("budget_id", F.col("to_budget").alias("available"))
+    return G.move_funds(moves, env.select("budget_id", "category", "leftover"), available).withColumn(
+        "month", F.lit(CLEANUP_MONTH)
+    )

@@ -67,3 +67,19 @@ def test_remainder_water_filling_matches_a_loop(spark):
     assert sum(got.values()) == 1000
     for k, v in alloc.items():
         assert abs(got[k] - v) <= 1
+
+
+def test_moves_share_caps_in_order(spark):
+    from tallyspark.operators.goals import move_funds
+
+    moves = spark.createDataFrame(
+        [("b", 1, "cover", "src", "x", 500), ("b", 2, "cover", "src", "y", 500), ("b", 3, "assign", None, "z", 80),
+         ("b", 4, "assign", None, "w", 80), ("b", 5, "transfer", "src", "z", 1000)],
+        "budget_id string, seq int, kind string, from_category string, to_category string, amount long",
+    )
+    balances = spark.createDataFrame(
+        [("b", "src", 300), ("b", "x", -200), ("b", "y", -250), ("b", "z", 0), ("b", "w", 0)],
+        "budget_id string, category string, leftover long",
+    )
+    got = {r["seq"]: r["applied"] for r in move_funds(moves, balances, spark.createDataFrame([("b", 100)], "budget_id string, available long")).collect()}
+    assert got == {1: 200, 2: 100, 3: 80, 4: 20, 5: 1000}
