@@ -5,7 +5,7 @@ individual purchases, each purchase gets a merchant name and a date, and
 the rows take the shape of the labelled training table.  All randomness is
 a hash of stable keys and a seed, so a run is reproducible and every
 household is processed independently: splitting a total is an ``aggregate``
-over a ``sequence`` of draws inside one row, not a loop on the driver.
+over a ``sequence`` of draws inside one row, not a loop on the Spark driver.
 """
 
 from __future__ import annotations
