@@ -24,7 +24,7 @@ from tallyspark.plans.common import (
     load,
     resolved,
 )
-from tallyspark.session import new_output_path, write_table
+from tallyspark.session import cut_lineage, new_output_path, write_table
 
 RESOLVED_COLUMNS = [
     "budget_id", "id", "is_parent", "is_child", "parent_id", "account", "category", "amount",
@@ -470,6 +470,8 @@ def export_transactions_csv(spark: SparkSession, base: str) -> DataFrame:
         resolved(spark, base), load(spark, base, "accounts"), load(spark, base, "payees"),
         load(spark, base, "categories"),
     )
+    # Computed once: the checkpoint feeds both the CSV files and the result.
+    out = cut_lineage(out)
     target = new_output_path(spark, "transactions_csv")
     out.write.mode("overwrite").partitionBy("budget_id").option("header", True).csv(target)
     return out
