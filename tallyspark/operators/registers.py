@@ -99,11 +99,13 @@ def audit_splits(live: DataFrame) -> DataFrame:
     )
 
 
-def repair_ledger(raw: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repair_ledger(raw: DataFrame, accounts: DataFrame, materialize=None) -> tuple[DataFrame, DataFrame]:
     """Find and fix six kinds of split and transfer damage.
 
-    Returns ``(repaired, report)``: the repaired snapshot of the non-deleted
-    rows plus the rows it deletes, and per-budget counts of each fix.
+    ``materialize`` (for example a checkpoint) is applied to the flagged rows
+    that both results share.  Returns ``(repaired, report)``: the repaired
+    snapshot of the non-deleted rows plus the rows it deletes, and
+    per-budget counts of each fix.
     """
     rows = raw.where(not_true("tombstone")).withColumns(
         {c: flag(c) for c in ("is_parent", "is_child", "cleared")}
@@ -151,6 +153,10 @@ def repair_ledger(raw: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataF
             "_categorized_parent": F.col("is_parent") & F.col("category").isNotNull(),
         }
     )
+    # Both outputs come from the flagged rows; a caller that needs both can
+    # have them computed once.
+    if materialize is not None:
+        t = materialize(t)
     report = t.groupBy("budget_id").agg(
         *[
             F.count_if(F.col(f"_{name}")).alias(alias)

@@ -109,7 +109,7 @@ WHERE p.is_parent AND p.amount <> coalesce(k.s, 0)
 def repair_ledger_report(spark: SparkSession, base: str) -> DataFrame:
     """Counts of the six repairs; the repaired ledger is written as a new snapshot."""
     repaired, report = R.repair_ledger(
-        load(spark, base, "ledger_transactions"), load(spark, base, "accounts")
+        load(spark, base, "ledger_transactions"), load(spark, base, "accounts"), materialize=cut_lineage
     )
     repaired.write.mode("overwrite").parquet(new_output_path(spark, "repaired_ledger"))
     return report
