@@ -117,11 +117,25 @@ def split_by_time(df: DataFrame, order: list[Column], train_frac: float = 0.8) -
 
 def split_user_history(df: DataFrame, frac: float = 0.7) -> DataFrame:
     """Add ``part``: each user's first ``max(1, floor(n * frac))`` rows by
-    date then id are 'history', the rest 'test'."""
-    w = Window.partitionBy("user_id").orderBy("date", "transaction_id")
-    t = df.withColumns({"_r": F.row_number().over(w), "_n": F.count(F.lit(1)).over(Window.partitionBy("user_id"))})
+    date then id are 'history', the rest 'test'.
+
+    A row's position is the count of the user's rows on earlier days (from a
+    small per-user, per-day table) plus its number within its day, so no
+    window holds more than one day of one user.
+    """
+    per_day = df.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("_d"))
+    before = Window.partitionBy("user_id").orderBy(F.col("date").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        "user_id", "date", F.coalesce(F.sum("_d").over(before), F.lit(0)).alias("_off"),
+        F.sum("_d").over(Window.partitionBy("user_id")).alias("_n"),
+    )
+    within = Window.partitionBy("user_id", "date").orderBy("transaction_id")
+    t = df.withColumn("_in", F.row_number().over(within)).join(offsets, ["user_id", "date"], "left")
+    t = t.withColumn("_r", F.col("_off") + F.col("_in"))
     keep = F.greatest(F.lit(1), floor_fraction(F.col("_n"), frac))
-    return t.withColumn("part", F.when(F.col("_r") <= keep, F.lit("history")).otherwise(F.lit("test"))).drop("_r", "_n")
+    return t.withColumn("part", F.when(F.col("_r") <= keep, F.lit("history")).otherwise(F.lit("test"))).drop(
+        "_r", "_n", "_in", "_off"
+    )
 
 
 def expanding_folds(df: DataFrame, first_fold: int = 6, window_months: int = 1, max_folds: int = 600) -> DataFrame:
