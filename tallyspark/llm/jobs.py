@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import id_files, packing
+from tallyspark.llm import id_files, mixing, near_duplicates, packing, sharding
 from tallyspark.llm.tokens import tokenizer_path
 from tallyspark.session import read_table
 
@@ -32,3 +32,25 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Mix all documents at source weights 5, 2 and 1: how many words of each the mix takes."""
+    stream, schedule = mixing.mix_sources(read_table(spark, base, "documents"), weights=(5, 2, 1))
+    taken = schedule.groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
+    return stream.withColumn("start", F.when(F.col("size") > 0, F.col("start"))).join(
+        taken, ["source_no", "start"], "left"
+    ).select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def byte_balanced_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Put all documents into 24 shards of equal bytes, copies of a text together."""
+    rows = sharding.shard_by_bytes(read_table(spark, base, "documents"), 24)
+    return rows.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, base, "documents"))
