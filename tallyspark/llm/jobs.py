@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import id_files, mixing, near_duplicates, packing, sharding
+from tallyspark.llm import id_files, line_quality, mixing, near_duplicates, packing, secrets, sharding
 from tallyspark.llm.tokens import tokenizer_path
 from tallyspark.session import read_table
 
@@ -54,3 +54,16 @@ def byte_balanced_shards(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(read_table(spark, base, "documents"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Text counts and the line-first cleaning verdict of every document."""
+    judged = line_quality.judge_documents(read_table(spark, base, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secrets.secret_report(read_table(spark, base, "documents"))

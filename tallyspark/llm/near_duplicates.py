@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.columns import text_key
 from tallyspark.llm.components import components
 from tallyspark.llm.words import mix, occurrence_labelled, shingle_hashes, word_hashes
 from tallyspark.session import write_table
@@ -80,10 +81,6 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return matches / (n + m - matches)
 
 
-def _text_key(text: Column) -> Column:
-    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
-
-
 def _same_size(least: float) -> Column:
     """Texts whose numbers of runs differ more can't be this similar."""
     return F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * least
@@ -195,7 +192,7 @@ def _runs_of(docs: DataFrame, keys: DataFrame, run_words: int) -> DataFrame:
             runs = [occurrence_labelled(shingle_hashes(word_hashes(t), run_words)).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.binary())], names=["text_key", "runs"])
 
-    wanted = docs.select(_text_key(F.col("text")).alias("text_key"), "text").join(keys, "text_key", "left_semi")
+    wanted = docs.select(text_key(F.col("text")).alias("text_key"), "text").join(keys, "text_key", "left_semi")
     return wanted.groupBy("text_key").agg(F.first("text").alias("text")).mapInArrow(hashed, "text_key binary, runs binary")
 
 
