@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import id_files, line_quality, mixing, near_duplicates, packing, secrets, sharding
+from tallyspark.llm import (
+    id_files, line_quality, mixing, near_duplicates, nearest, packing, secrets, sharding, toxicity, web_archive,
+)
 from tallyspark.llm.tokens import tokenizer_path
 from tallyspark.session import read_table
 
@@ -67,3 +69,24 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets found in every document."""
     return secrets.secret_report(read_table(spark, base, "documents"))
+
+
+def web_capture_index(spark: SparkSession, base: str) -> DataFrame:
+    """Archive all pages as WARC files and return the merged index of their captures."""
+    folder = web_archive.write_archives(read_table(spark, base, "pages"))
+    return web_archive.merged_index(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out quarter of ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(read_table(spark, base, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest.nearest_neighbours(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)

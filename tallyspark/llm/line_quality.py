@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm.columns import WORD, let, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
-# Phrases of page furniture and notices; a line that has one and few words is boilerplate.
+SEPARATOR = "[|»›•·→]"
+# Phrases of page furniture and notices; a short line that has one is boilerplate.
 BOILERPLATE = (
     "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie", "javascript",
     "click here", "read more", "sign up", "log in", "subscribe", "newsletter", "share this", "copyright",
@@ -25,19 +26,26 @@ BOILERPLATE = (
 def repeated_words(words: Column) -> Column:
     """Number of words that stand in a run of three words found twice or more."""
 
+    def width(starts: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda p: F.array(p, p + 1, p + 2)))))
+
     def covered(runs: Column) -> Column:
-        def positions(r: Column) -> Column:
-            def same(i: Column, j: Column) -> Column:
-                return F.get(r, i)["h"] == F.get(r, j)["h"]
+        def same(r: Column, i: Column, j: Column) -> Column:
+            return F.coalesce(F.get(r, i)["h"] == F.get(r, j)["h"], F.lit(False))
+
+        def by_sorting(r: Column) -> Column:
+            hits = F.filter(F.sequence(F.lit(0), F.size(r) - 1), lambda i: same(r, i, i - 1) | same(r, i, i + 1))
+            return width(F.transform(hits, lambda i: F.get(r, i)["i"]))
 
-            hits = F.filter(
-                F.sequence(F.lit(0), F.size(r) - 1),
-                lambda i: F.coalesce(same(i, i - 1), F.lit(False)) | F.coalesce(same(i, i + 1), F.lit(False)),
-            )
-            starts = F.transform(hits, lambda i: F.get(r, i)["i"])
-            return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda p: F.array(p, p + 1, p + 2)))))
+        def by_value(found: Column) -> Column:
+            # A few repeated runs are looked up one by one; many are found next to each other after a sort.
+            return F.when(
+                F.size(found) <= 24,
+                width(F.filter(F.transform(runs, lambda h, i: F.when(F.array_contains(found, h), i)), F.isnotnull)),
+            ).otherwise(let(F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), by_sorting))
 
-        return let(F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), positions)
+        repeated = let(F.sort_array(runs), lambda r: F.array_distinct(F.filter(r, lambda h, i: h == F.get(r, i - 1))))
+        return let(repeated, by_value)
 
     def runs_of(w: Column) -> Column:
         return F.transform(
@@ -60,12 +68,13 @@ def line_passes(line: Column) -> Column:
     (punctuation), if separators stand between most of its words (navigation),
     or if it is short and names a notice or a page control (boilerplate).
     """
-    n_words = F.regexp_count(line, F.lit(WORD))
-    separators = F.regexp_count(line, F.lit(r"[|»›•·→]"))
     sentence = line.rlike(r"""[.!?…。！？:;]["'”’»)\]]*(?:\s|$)""")
-    symbols = F.regexp_count(line, F.lit(SYMBOLS)) * 10 < F.length(line)
-    notice = line.rlike("(?iu)" + "|".join(BOILERPLATE)) & (n_words <= 12)
-    return sentence & symbols & ~((separators >= 3) & (separators * 4 >= n_words)) & ~notice
+    symbols = line.rlike(SYMBOLS) & (F.regexp_count(line, F.lit(SYMBOLS)) * 10 >= F.length(line))
+    separated = line.rlike(f"(?:{SEPARATOR}[^|»›•·→]*){{3}}") & (
+        F.regexp_count(line, F.lit(SEPARATOR)) * 4 >= F.regexp_count(line, F.lit(WORD))
+    )
+    notice = (F.length(line) <= 100) & line.rlike("(?iu)" + "|".join(BOILERPLATE))
+    return sentence & ~symbols & ~separated & ~notice
 
 
 def judge_documents(
@@ -80,20 +89,21 @@ def judge_documents(
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.split(text, "\n", -1)
-    counted = docs.withColumns({
-        "n_words": F.regexp_count(text, F.lit(WORD)).cast("long"),
-        "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
+    words = F.col("_words")
+    counted = docs.withColumn("_words", words_of(text)).withColumns({
+        "n_words": F.size(words).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": let(
             F.filter(lines, lambda x: x.rlike(WORD)), lambda x: F.size(x) - F.size(F.array_distinct(x))
         ).cast("long"),
-        "n_repeat_words": repeated_words(words_of(text)).cast("long"),
+        "n_repeat_words": repeated_words(words).cast("long"),
         "clean_text": F.when(
             F.col("text").isNotNull(), F.array_join(F.array_distinct(F.filter(lines, line_passes)), "\n")
         ),
-    })
+    }).drop("_words")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    left = F.length(F.regexp_replace(F.coalesce("clean_text", F.lit("")), r"[\x20\x09-\x0D]+", ""))
+    left = F.length(F.coalesce("clean_text", F.lit("")))
     return counted.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (left >= (1 - max_lost) * F.col("word_chars"))
+        "kept", ~F.col("base_failed") & (left >= (1 - max_lost) * F.length(text))
     )

@@ -38,7 +38,8 @@ KINDS = [*STRONG, *WEAK]
 def _spans(text: Column, kind: str) -> Column:
     """Start and end (code points, end exclusive) of all matches of one kind, left to right."""
     pattern, group, least = STRONG[kind] if kind in STRONG else (WEAK[kind][0], 3, 1)
-    whole = f"(?s)(.*?)({pattern})"
+    # The last match takes the rest of the text, so the text is passed only once.
+    whole = f"(?s)(.*?)(?:({pattern})|\\z)"
     part = lambda g: F.regexp_extract_all(text, F.lit(whole), F.lit(g))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("found"))
 
