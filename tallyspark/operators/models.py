@@ -55,7 +55,7 @@ def with_model_text(df: DataFrame, payee: str = "payee") -> DataFrame:
     return df.withColumns({"model_text": key, "tokens": tokens})
 
 
-def fit_word_model(train: DataFrame, label: str = "category", max_iter: int = 40, reg: float = 1e-4) -> PipelineModel:
+def fit_word_model(train: DataFrame, label: str = "category", max_iter: int = 1000, reg: float = 1e-4) -> PipelineModel:
     """Word and word-pair logistic regression over the training payee key.
 
     The returned model needs only the payee: labels are indexed before the
@@ -117,7 +117,7 @@ def tfidf_vectors(docs: DataFrame, vocab: DataFrame, key: str) -> DataFrame:
     return per_doc.select(key, to_vec("_e").alias("features"))
 
 
-def fit_char_model(train: DataFrame, c: float = 1.0, max_iter: int = 50) -> tuple[PipelineModel, DataFrame]:
+def fit_char_model(train: DataFrame, c: float = 1.0, max_iter: int = 1000) -> tuple[PipelineModel, DataFrame]:
     """Class-balanced logistic regression on character n-gram TF-IDF.
 
     ``train`` has ``row_key``, ``text`` and ``category``.  The inverse

@@ -4,7 +4,8 @@
 task.  ``global_rank`` instead range-partitions the rows by the sort key,
 counts each partition, turns the (few) counts into offsets, and numbers the
 rows inside each partition; the result is the same 1-based row number a
-global window would give, computed by many tasks.
+global window would give, computed by many tasks.  The partitioned rows are
+written once: partitioning them anew for the counts could cut them elsewhere.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import write_table
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -20,7 +23,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     numbering to be deterministic; ties are numbered in an arbitrary order.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    keyed = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    keyed = write_table(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "ranked_rows")
     counts = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",

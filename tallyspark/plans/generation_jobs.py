@@ -13,9 +13,12 @@ from tallyspark.plans.training_jobs import DIARY_COLUMNS, DIARY_WEEKS, INTERVIEW
 def disaggregate_spend(spark: SparkSession, base: str) -> DataFrame:
     """Every household's category totals split into individual purchases."""
     totals = T.survey_category_spend(load(spark, base, "survey_households"), INTERVIEW_COLUMNS, DIARY_COLUMNS, DIARY_WEEKS)
-    return G.disaggregate(totals)
+    return G.disaggregate(totals, G.purchase_sizes(load(spark, base, "labelled_transactions")))
 
 
 def generate_labelled_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """Labelled purchases of sampled households, with merchants and dates."""
-    return G.generate_labelled(load(spark, base, "survey_households"), INTERVIEW_COLUMNS, DIARY_COLUMNS, DIARY_WEEKS)
+    """Labelled purchases of all households, with merchants and dates."""
+    sizes = G.purchase_sizes(load(spark, base, "labelled_transactions"))
+    return G.generate_labelled(
+        load(spark, base, "survey_households"), sizes, INTERVIEW_COLUMNS, DIARY_COLUMNS, DIARY_WEEKS
+    )

@@ -76,3 +76,9 @@ def test_exact_median(spark):
 def test_floor_fraction_is_exact(spark):
     df = spark.createDataFrame([(70,), (10,), (3,)], "n long")
     assert [r[0] for r in df.select(floor_fraction(F.col("n"), 0.7)).collect()] == [49, 7, 2]
+
+
+def test_global_rank_with_columns_outside_the_order(spark):
+    rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), F.col("id").cast("int") % 90).alias("extra"))
+    ranks = global_rank(rows, [F.col("key")], "r")
+    assert ranks.agg(F.count_distinct("r"), F.min("r"), F.max("r")).first() == (60_000, 1, 60_000)
