@@ -116,7 +116,9 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret replaced by ``mark``; other columns and texts stay as they are."""
-    found = scan_texts(docs).where(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
+    found = scan_texts(docs).where(F.size("spans") > 0).select(
+        F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans")
+    ).dropDuplicates(["_text_key"])
     start = F.struct(F.col("text").alias("text"), F.length("text").cast("long").alias("upto"))
 
     def cut(state: Column, s: Column) -> Column:
@@ -128,7 +130,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
             s["start"].alias("upto"),
         )
 
-    clean = F.aggregate(F.sort_array("spans", asc=False), start, cut, lambda state: state["text"])
-    return docs.withColumn("text_key", text_key(F.col("text"))).join(found, "text_key", "left").withColumn(
-        "text", F.when(F.col("spans").isNotNull(), clean).otherwise(F.col("text"))
+    clean = F.aggregate(F.sort_array("_spans", asc=False), start, cut, lambda state: state["text"])
+    return docs.withColumn("_text_key", text_key(F.col("text"))).join(found, "_text_key", "left").withColumn(
+        "text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text"))
     ).select(*docs.columns)

@@ -94,7 +94,7 @@ def train_toxicity(labelled: DataFrame, n: int = 5, features: int = 20_000) -> t
     return weight, float(bias)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, n: int = 5) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 15_000, n: int = 5) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``): ``doc_id`` and ``score`` from 0 to 1.
 
     ``labels`` (``doc_id``, ``toxic``) trains the model; at most ``max_labelled``
