@@ -432,7 +432,7 @@ def filter_amount(live: DataFrame, op: str, value: int, flow: str | None = None)
     return rows.where(cond)
 
 
-def flatten_redirects(dim: DataFrame, kind: str, max_steps: int = 64) -> DataFrame:
+def flatten_redirects(dim: DataFrame, kind: str) -> DataFrame:
     """Follow merge redirects to their final target.
 
     Pointer chasing over the dimension table: each step is one join of the
@@ -457,9 +457,7 @@ def flatten_redirects(dim: DataFrame, kind: str, max_steps: int = 64) -> DataFra
     )
     closed = state.where(F.col("_state") != "open")
     open_ = state.where(F.col("_state") == "open")
-    steps = 0
-    while steps < max_steps and not open_.isEmpty():
-        steps += 1
+    while not open_.isEmpty():
         j = open_.join(nxt, ["budget_id", "_cur"], "left")
         seen = F.array_append("_seen", F.col("_cur"))
         new_state = (
@@ -479,8 +477,6 @@ def flatten_redirects(dim: DataFrame, kind: str, max_steps: int = 64) -> DataFra
         j = cut_lineage(j)
         closed = closed.unionByName(j.where(F.col("_state") != "open"))
         open_ = j.where(F.col("_state") == "open")
-    # Chains still open after max_steps are treated as unresolvable.
-    closed = closed.unionByName(open_.withColumn("_state", F.lit("null")))
     return closed.select(
         F.lit(kind).alias("kind"), "budget_id", "id",
         F.col("_final").alias("final_target"),

@@ -138,7 +138,7 @@ def split_user_history(df: DataFrame, frac: float = 0.7) -> DataFrame:
     )
 
 
-def expanding_folds(df: DataFrame, first_fold: int = 6, window_months: int = 1, max_folds: int = 600) -> DataFrame:
+def expanding_folds(df: DataFrame, first_fold: int = 6, window_months: int = 1) -> DataFrame:
     """``(fold, <df columns>, part)`` for monthly expanding-window folds.
 
     Cutoff k is the earliest date plus k months; fold k trains on rows
@@ -146,8 +146,9 @@ def expanding_folds(df: DataFrame, first_fold: int = 6, window_months: int = 1,
     one row per month, so it is broadcast to the rows.
     """
     bounds = df.agg(F.min("date").alias("_m0"), F.max("date").alias("_mx"))
+    last_fold = F.greatest(F.lit(first_fold), F.ceil(F.months_between("_mx", "_m0")).cast("int"))
     folds = bounds.select(
-        "_m0", "_mx", F.explode(F.sequence(F.lit(first_fold), F.lit(max_folds))).alias("fold")
+        "_m0", "_mx", F.explode(F.sequence(F.lit(first_fold), last_fold)).alias("fold")
     ).withColumns(
         {"_cut": F.add_months("_m0", F.col("fold")), "_end": F.add_months("_m0", F.col("fold") + window_months)}
     ).where(F.col("_end") <= F.col("_mx")).select("fold", "_cut", "_end")

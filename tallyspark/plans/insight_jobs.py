@@ -63,8 +63,8 @@ def replica_divergence(spark: SparkSession, base: str) -> DataFrame:
 
 # Saved dashboard metrics: name, kind and the rows or budget cells they cover.
 DASHBOARD_METRICS = [
-    {"name": "spent_2024", "kind": "sum", "where": "amount < 0 AND year(date) = 2024"},
-    {"name": "income_2024", "kind": "sum", "where": "amount > 0 AND year(date) = 2024"},
+    {"name": "spent_2024", "kind": "sum", "where": "NOT is_parent AND amount < 0 AND year(date) = 2024"},
+    {"name": "income_2024", "kind": "sum", "where": "NOT is_parent AND amount > 0 AND year(date) = 2024"},
     {"name": "uncategorized_rows", "kind": "count", "where": "category IS NULL AND NOT is_parent"},
     {"name": "uncleared_rows", "kind": "count", "where": "NOT cleared"},
     {"name": "budgeted_2024", "kind": "budgeted", "where": "year(month) = 2024"},

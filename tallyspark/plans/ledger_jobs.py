@@ -473,7 +473,9 @@ def export_transactions_csv(spark: SparkSession, base: str) -> DataFrame:
     # Computed once: the checkpoint feeds both the CSV files and the result.
     out = cut_lineage(out)
     target = new_output_path(spark, "transactions_csv")
-    out.write.mode("overwrite").partitionBy("budget_id").option("header", True).csv(target)
+    out.write.mode("overwrite").partitionBy("budget_id").csv(
+        target, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
     return out
 
 

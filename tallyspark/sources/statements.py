@@ -70,7 +70,7 @@ def _qif(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def field(code: str) -> Column:
         vals = F.filter(fields, lambda f: F.substring(F.ltrim(f), 1, 1) == code)
-        return F.trim(F.substring(F.ltrim(F.try_element_at(vals, F.lit(1))), 2, 100000))
+        return F.trim(F.substr(F.ltrim(F.try_element_at(vals, F.lit(1))), F.lit(2)))
 
     bad_codes = recs.where(~codes_ok).select("file").distinct().withColumn("_bad", F.lit(True))
     good = recs.join(bad_codes, "file", "left_anti")

@@ -9,6 +9,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from tallyspark.operators.ranking import exact_median, floor_fraction, global_rank
+from tallyspark.operators.registers import flatten_redirects
 from tallyspark.operators.reports import age_of_money
 
 D = dt.date
@@ -82,3 +83,9 @@ def test_global_rank_with_columns_outside_the_order(spark):
     rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), F.col("id").cast("int") % 90).alias("extra"))
     ranks = global_rank(rows, [F.col("key")], "r")
     assert ranks.agg(F.count_distinct("r"), F.min("r"), F.max("r")).first() == (60_000, 1, 60_000)
+
+
+def test_long_redirect_chains_reach_their_end(spark):
+    rows = [("b", f"p{i}", f"p{min(i + 1, 70)}") for i in range(71)]
+    out = flatten_redirects(spark.createDataFrame(rows, "budget_id string, id string, target_id string"), "payee").collect()
+    assert len(out) == 71 and {r["final_target"] for r in out} == {"p70"}
