@@ -6,12 +6,12 @@ which they stand in the text; that short ordered list is one sketch.  Equal
 sketches are likely only for texts that an edit of a few words turns into one
 another, which texts that merely quote the same passage are not.
 
-Candidates come from equal sketches in steps.  First every text meets one leader
+Candidates come from equal sketches in two steps.  First every text meets one leader
 per sketch value, which links most families of copies with one pair per text.
-Where a sketch value still holds several large families, its texts meet in small
-random groups, which joins what belongs together.  At last all texts that share a
-sketch but no family meet each other, so no link is lost to the choice of pairs
-before.  Every pair is aligned.
+Where a sketch value still holds several families, its texts are compared in blocks
+of bounded size, first inside each block, then across blocks.  A block counts the
+runs that its texts share all at once and aligns only pairs that share enough, so
+no link is lost and only links leave the task.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ from tallyspark.llm.words import mix, occurrence_labelled, shingle_hashes, word_
 from tallyspark.session import write_table
 
 _BLOCK = 1 << 15
-_TEXT = ("text_key", "n", "codes", "family")
+# Most texts, and runs of all texts together, that one block is meant to hold.
+_BLOCK_TEXTS = 1024
+_BLOCK_RUNS = 1 << 18
+_COLUMNS = 4096
 
 
 def order_sketches(runs: np.ndarray, seeds: np.ndarray, kept: int) -> np.ndarray:
@@ -138,26 +141,12 @@ def near_duplicate_classes(
     links = write_table(_aligned(led, runs, similarity), "leader_links")
     families = write_table(components(links), "families")
 
-    crossings, turn = None, 0
-    while True:
-        split = write_table(_split_buckets(shared, families), "split_sketches")
-        texts_left, open_pairs = split.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("texts"), F.first("crossings").alias("crossings")
-        ).agg(F.coalesce(F.sum("texts"), F.lit(0)), F.coalesce(F.sum("crossings"), F.lit(0))).first()
-        few = open_pairs <= 8 * texts_left or (crossings is not None and open_pairs > 0.8 * crossings)
-        # Small random parts of each bucket grow the families cheaply while that leaves far fewer pairs to align.
-        part = F.lit(0) if few else F.pmod(F.xxhash64("text_key", "bucket", F.lit(turn)), F.ceil(F.col("texts") / 4))
-        side = {s: split.select("bucket", part.alias("part"), *[F.col(c).alias(f"{c}_{s}") for c in _TEXT]) for s in "ab"}
-        crossed = side["a"].join(side["b"], ["bucket", "part"]).where(
-            (F.col("family_a") < F.col("family_b")) & _same_size(similarity) & alike
-        ).select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b")).distinct()
-        found = write_table(_aligned(crossed, runs, similarity), "crossed_links")
+    for across in (False, True):
+        split = _split_buckets(shared, families).where("blocks > 1" if across else "texts > 2")
+        found = write_table(_linked_in_blocks(split, runs, similarity, across), "block_links")
         if found.limit(1).count():
             grown = families.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(found)
             families = write_table(components(grown), "families")
-        if few:
-            break
-        crossings, turn = open_pairs, turn + 1
 
     labelled = write_table(
         rows.select("doc_id", "text_key").join(families, F.col("text_key") == F.col("node"), "left").select(
@@ -170,18 +159,84 @@ def near_duplicate_classes(
 
 
 def _split_buckets(shared: DataFrame, families: DataFrame) -> DataFrame:
-    """The texts of all sketch values that still hold several families, with the pairs across families there."""
+    """The texts of all sketch values that still hold several families, each dealt to a block of bounded size."""
     member = shared.join(families, F.col("text_key") == F.col("node"), "left").select(
-        "bucket", "text_key", "n", "codes", F.coalesce("label", "text_key").alias("family")
+        "bucket", "text_key", "n", F.coalesce("label", "text_key").alias("family")
     )
-    whole = F.sum("size")
-    split = (
-        member.groupBy("bucket", "family").agg(F.count(F.lit(1)).alias("size"))
-        .groupBy("bucket").agg(
-            whole.alias("texts"), ((whole * whole - F.sum(F.col("size") * F.col("size"))) / 2).alias("crossings")
-        ).where("crossings > 0")
+    split = member.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("texts"),
+        F.greatest(F.ceil(F.count(F.lit(1)) / _BLOCK_TEXTS), F.ceil(F.sum("n") / _BLOCK_RUNS)).alias("blocks"),
+        F.min("family").alias("least"), F.max("family").alias("most"),
+    ).where("least <> most").drop("least", "most")
+    return member.join(split, "bucket").withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")))
+
+
+def linked_texts(
+    families: list[bytes], runs: list[np.ndarray], left: np.ndarray, right: np.ndarray, least: float
+) -> list[tuple[int, int]]:
+    """Links that join the families of ``left`` texts to those of ``right`` ones, by their places in ``runs``.
+
+    How many runs two texts share bounds how many an alignment can match, so
+    only pairs that share enough are aligned, the most alike first, and only
+    while their families are still apart.
+    """
+    sizes = np.array([len(r) for r in runs])
+    _, column, uses = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(runs)), sizes)
+    common = uses > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(common.sum()), _COLUMNS):
+        lo, hi = np.searchsorted(column, [first, first + _COLUMNS])
+        holds = np.zeros((len(runs), _COLUMNS), np.float32)
+        holds[owner[lo:hi], column[lo:hi] - first] = 1
+        shared += holds[left] @ holds[right].T
+    alike = shared / (sizes[left][:, None] + sizes[right][None, :] - shared.astype(np.float64))
+    names = {f: i for i, f in enumerate(dict.fromkeys(families))}
+    parent = list(range(len(names)))
+    family = np.array([names[f] for f in families])
+    rows, cols = np.nonzero((alike >= least) & (family[left][:, None] != family[right][None, :]))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    links = []
+    for k in np.argsort(-alike[rows, cols], kind="stable"):
+        a, b = int(left[rows[k]]), int(right[cols[k]])
+        x, y = root(family[a]), root(family[b])
+        if x != y and aligned_similarity(runs[a], runs[b], least) >= least:
+            parent[x] = y
+            links.append((a, b))
+    return links
+
+
+def _linked_in_blocks(split: DataFrame, runs: DataFrame, least: float, across: bool) -> DataFrame:
+    """Links between families inside each block, or ``across`` every two blocks, of the same sketch value."""
+
+    def link(cell: pa.Table) -> pa.Table:
+        keys, block = cell["text_key"].to_pylist(), cell["block"].to_numpy()
+        held = [np.frombuffer(r, np.uint64) for r in cell["runs"].to_pylist()]
+        own = block == block[0]
+        left, right = np.flatnonzero(own), np.flatnonzero(~own if across else own)
+        links = linked_texts(cell["family"].to_pylist(), held, left, right, least) if len(right) else []
+        return pa.table(
+            {"a": pa.array([keys[a] for a, _ in links], pa.binary()), "b": pa.array([keys[b] for _, b in links], pa.binary())}
+        )
+
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if across else F.col("block")
+    cells = split.withColumn("other", other).withColumn("one", F.least("block", "other")).withColumn(
+        "two", F.greatest("block", "other")
+    )
+    if across:
+        cells = cells.where("one <> two")
+    return (
+        cells.join(runs, "text_key").select("bucket", "one", "two", "block", "text_key", "family", "runs")
+        .groupBy("bucket", "one", "two").applyInArrow(link, "a binary, b binary")
     )
-    return member.join(split, "bucket")
 
 
 def _runs_of(docs: DataFrame, keys: DataFrame, run_words: int) -> DataFrame:
