@@ -23,20 +23,16 @@ def _strip_mark_table() -> tuple[str, str]:
     combining marks, paired with that base letter.
 
     The table is derived from the Unicode database rather than spelled out:
-    every code point of the Latin, Greek and Cyrillic blocks whose NFD form
-    reduces to a single character once combining marks are dropped.
+    every code point of the basic plane whose NFD form reduces to a single
+    character once combining marks are dropped.
     """
     src, dst = [], []
-    blocks = [(0x00C0, 0x024F), (0x0370, 0x03FF), (0x0400, 0x04FF), (0x1E00, 0x1FFF)]
-    for lo, hi in blocks:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(
-                c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c)
-            )
-            if base != ch and len(base) == 1:
-                src.append(ch)
-                dst.append(base)
+    for cp in range(0x00C0, 0x10000):
+        ch = chr(cp)
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.category(c).startswith("M"))
+        if base != ch and len(base) == 1:
+            src.append(ch)
+            dst.append(base)
     return "".join(src), "".join(dst)
 
 

@@ -268,3 +268,57 @@ def typical_expense(
     return stats.join(robust, ["budget_id", "category"], "left").select(
         "budget_id", "category", "mean", "median", "robust_median"
     )
+
+
+def tracking_summary(tracking: DataFrame, categories: DataFrame) -> DataFrame:
+    """Tracking-budget totals per month over visible categories, with planned and real savings."""
+    kinds = categories.select(
+        "budget_id", F.col("id").alias("category"), not_true("hidden").alias("_shown"),
+        (flag("is_income") | flag("group_is_income")).alias("_income"), not_true("group_hidden").alias("_group_shown"),
+    )
+    t = tracking.join(kinds, ["budget_id", "category"])
+    earned = F.col("_shown") & F.col("_income")
+    spent = F.col("_shown") & ~F.col("_income") & F.col("_group_shown")
+    sums = {
+        "budgeted": (spent, "budgeted"), "spent": (spent, "activity"), "leftover": (spent, "leftover"),
+        "budgeted_income": (earned, "budgeted"), "income": (earned, "activity"),
+    }
+    out = t.groupBy("budget_id", "month").agg(
+        *[F.sum(F.when(test, F.col(c)).otherwise(0)).cast("bigint").alias(name) for name, (test, c) in sums.items()]
+    )
+    return out.select(
+        "*", (F.col("budgeted_income") - F.col("budgeted")).alias("planned_savings"),
+        (F.col("income") + F.col("spent")).alias("real_savings"),
+    )
+
+
+def _first_amounts(budget_months: DataFrame, month: dt.date) -> DataFrame:
+    """One budget row per category in ``month``: the one with the smallest id."""
+    rows = budget_months.where(F.col("month") == F.lit(month))
+    return rows.groupBy("budget_id", "category").agg(F.min(F.struct("id", "amount")).alias("_row"))
+
+
+def copy_month(budget_months: DataFrame, categories: DataFrame, source: dt.date, target: dt.date) -> DataFrame:
+    """Amounts of ``source`` to budget in ``target``, for visible expense categories budgeted in ``source``."""
+    shown = categories.where(
+        not_true("tombstone") & not_true("is_income") & not_true("group_is_income")
+        & not_true("hidden") & not_true("group_hidden")
+    ).select("budget_id", F.col("id").alias("category"))
+    before = _first_amounts(budget_months, target).select("budget_id", "category", F.col("_row.amount").alias("old_amount"))
+    return (
+        _first_amounts(budget_months, source).join(shown, ["budget_id", "category"], "left_semi")
+        .join(before, ["budget_id", "category"], "left")
+        .select("budget_id", "category", "old_amount", F.coalesce("_row.amount", F.lit(0)).cast("bigint").alias("amount"))
+    )
+
+
+def with_month_amounts(budget_months: DataFrame, amounts: DataFrame, month: dt.date) -> DataFrame:
+    """``budget_months`` with the amounts of ``month`` replaced; categories without a row there get one."""
+    new = amounts.select("budget_id", "category", F.lit(month).alias("month"), F.col("amount").alias("_new"), F.lit(1).alias("_nth"))
+    first = Window.partitionBy("budget_id", "category", "month").orderBy("id")
+    t = budget_months.withColumn("_nth", F.row_number().over(first)).join(
+        new, ["budget_id", "category", "month", "_nth"], "full_outer"
+    )
+    made = F.concat_ws("-", F.lit("bm"), F.col("category"), F.date_format("month", "yyyyMM"))
+    values = {"id": F.coalesce("id", made), "amount": F.coalesce("_new", "amount")}
+    return t.select(*[values.get(c, F.col(c)).alias(c) for c in budget_months.columns])

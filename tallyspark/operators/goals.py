@@ -72,7 +72,7 @@ def template_requests(goals, carried, activity, income, schedule_amounts, month)
     ``goals`` are valid ``template`` rows of ``extract_goals``; ``carried``
     has each category's positive leftover from the month before;
     ``activity`` the zero-filled category-month activity; ``income`` each
-    budget's income of the month before; ``schedule_amounts`` the amount
+    budget's income of that month; ``schedule_amounts`` the amount
     due per (budget, schedule name) in the month.
     """
     body = F.lower(F.col("body"))
@@ -109,7 +109,7 @@ def template_requests(goals, carried, activity, income, schedule_amounts, month)
     by_date = F.greatest(F.lit(0.0), F.floor((dollars(TEMPLATE_FORMS["by_date"], 1) - F.col("_carried")) / (left + 1) + 0.5))
     t = t.withColumn("_n_avg", F.regexp_extract(body, TEMPLATE_FORMS["average"], 1).try_cast("int"))
     past = activity.where(F.col("month") < m).join(
-        t.where(F.col("form") == "average").select("budget_id", "category", "_n_avg"), ["budget_id", "category"]
+        t.where(F.col("form") == "average").select("budget_id", "category", "_n_avg").distinct(), ["budget_id", "category"]
     ).where(F.col("month") >= F.add_months(m, -F.col("_n_avg")))
     avg = past.groupBy("budget_id", "category", "_n_avg").agg((-F.sum("activity") / F.first("_n_avg")).alias("_avg"))
     t = t.join(avg, ["budget_id", "category", "_n_avg"], "left").join(income, "budget_id", "left")

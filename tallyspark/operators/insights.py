@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import lit_date
 from tallyspark.operators.imports import derived_id
 from tallyspark.operators.ledger import flag, not_true
+from tallyspark.operators.schedules import posted_amount
 
 
 def money_flow(spend: DataFrame, categories: DataFrame, top_n: int = 15) -> DataFrame:
@@ -104,8 +105,8 @@ def advance_schedules(schedules: DataFrame, status: DataFrame, occurrences: Data
     one-off schedules dated before ``as_of`` complete.
     """
     s = schedules.where(not_true("tombstone")).select(
-        "budget_id", F.col("id").alias("schedule_id"), "posts_transaction", "payee", "account", "amount",
-        (F.col("recurrence").isNull()).alias("one_off"),
+        "budget_id", F.col("id").alias("schedule_id"), "posts_transaction", "payee", "account",
+        posted_amount().alias("amount"), (F.col("recurrence").isNull()).alias("one_off"),
     )
     st = status.join(s, ["budget_id", "schedule_id"])
     to_post = st.where(F.col("status").isin("due", "missed") & flag("posts_transaction"))

@@ -103,9 +103,9 @@ def repair_ledger(raw: DataFrame, accounts: DataFrame, materialize=None) -> tupl
     """Find and fix six kinds of split and transfer damage.
 
     ``materialize`` (for example a checkpoint) is applied to the flagged rows
-    that both results share.  Returns ``(repaired, report)``: the repaired
-    snapshot of the non-deleted rows plus the rows it deletes, and
-    per-budget counts of each fix.
+    that both results share.  Returns ``(repaired, report)``: the whole ledger
+    with its damage fixed, rows deleted earlier as they were, and per-budget
+    counts of each fix.
     """
     rows = raw.where(not_true("tombstone")).withColumns(
         {c: flag(c) for c in ("is_parent", "is_child", "cleared")}
@@ -183,7 +183,7 @@ def repair_ledger(raw: DataFrame, accounts: DataFrame, materialize=None) -> tupl
             "error": F.when(F.col("_stale_error"), F.lit(None)).otherwise(F.col("error")),
         }
     ).select(*raw.columns)
-    return repaired, report
+    return repaired.unionByName(raw.where(flag("tombstone"))), report
 
 
 def transfer_check(live: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.amounts import round_half_up
 from tallyspark.functions.dates import lit_date
-from tallyspark.operators.ledger import flag, not_true, on_budget_accounts, transfer_payees
+from tallyspark.operators.ledger import flag, live_expense_categories, not_true, on_budget_accounts, transfer_payees
 
 
 def month_spine(keys: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -53,10 +53,10 @@ def cumulative_by_month(
     )
 
 
-def category_spending(
+def bucketed_rows(
     resolved: DataFrame, payees: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date
 ) -> DataFrame:
-    """Monthly deposits, payments and net per category bucket.
+    """Ledger rows of a time span with their ``month`` and ``bucket``.
 
     Buckets: off-budget accounts, transfers between on-budget accounts,
     uncategorized rows, and each category id.
@@ -77,16 +77,58 @@ def category_spending(
         .when(F.col("category").isNull(), F.lit("uncategorized"))
         .otherwise(F.col("category"))
     )
+    return rows.withColumns({"bucket": bucket, "month": F.trunc("date", "month")})
+
+
+def _flows() -> list[Column]:
+    """Sums of money in, money out and both, and the number of rows."""
     amt = F.col("amount")
-    return (
-        rows.groupBy("budget_id", bucket.alias("bucket"), F.trunc("date", "month").alias("month"))
-        .agg(
-            F.sum(F.when(amt > 0, amt).otherwise(0)).cast("bigint").alias("deposits"),
-            F.sum(F.when(amt < 0, amt).otherwise(0)).cast("bigint").alias("payments"),
-            F.sum(amt).cast("bigint").alias("net"),
-            F.count(F.lit(1)).alias("n_rows"),
-        )
+    return [
+        F.sum(F.when(amt > 0, amt).otherwise(0)).cast("bigint").alias("deposits"),
+        F.sum(F.when(amt < 0, amt).otherwise(0)).cast("bigint").alias("payments"),
+        F.sum(amt).cast("bigint").alias("net"),
+        F.count(F.lit(1)).alias("n_rows"),
+    ]
+
+
+def category_spending(
+    resolved: DataFrame, payees: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Monthly deposits, payments and net per category bucket."""
+    return bucketed_rows(resolved, payees, accounts, start, end).groupBy("budget_id", "bucket", "month").agg(*_flows())
+
+
+def spending_breakdown(rows: DataFrame, budget_months: DataFrame, categories: DataFrame) -> DataFrame:
+    """Monthly flows and budgets in total and by group, category, payee and account.
+
+    ``rows`` come from ``bucketed_rows``.  They are summed once at the finest
+    grain, and only those sums are dealt to the five dimensions, so subtotals
+    agree.  ``budget_months`` holds the months to report.
+    """
+    groups = categories.select("budget_id", F.col("id").alias("category"), "group_id")
+    fine = rows.where(~F.col("bucket").isin("off_budget", "transfer")).groupBy(
+        "budget_id", "month", "category", "payee", "account"
+    ).agg(*_flows()).withColumn("budgeted", F.lit(0))
+    expense = live_expense_categories(categories).select("budget_id", F.col("id").alias("category"))
+    planned = budget_months.join(expense, ["budget_id", "category"], "left_semi").groupBy(
+        "budget_id", "month", "category"
+    ).agg(F.sum("amount").alias("budgeted"))
+
+    def dealt(t: DataFrame, dimensions: dict[str, str | None]) -> DataFrame:
+        items = [
+            F.struct(F.lit(d).alias("dimension"), (F.col(c) if c else F.lit(None).cast("string")).alias("item"))
+            for d, c in dimensions.items()
+        ]
+        return t.join(groups, ["budget_id", "category"], "left").withColumn("_at", F.explode(F.array(*items)))
+
+    by_plan = {"total": None, "group": "group_id", "category": "category"}
+    both = dealt(fine, by_plan | {"payee": "payee", "account": "account"}).unionByName(
+        dealt(planned, by_plan), allowMissingColumns=True
     )
+    sums = both.groupBy("budget_id", "month", "_at.dimension", "_at.item").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("deposits", "payments", "net", "n_rows", "budgeted")]
+    ).where((F.col("n_rows") > 0) | (F.col("budgeted") != 0))
+    return sums.withColumn("budgeted", F.when(~F.col("dimension").isin("payee", "account"), F.col("budgeted")))
 
 
 def net_worth(live: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -145,15 +145,18 @@ def schedule_status(schedules: DataFrame, live: DataFrame, as_of: dt.date, horiz
     return s.select("budget_id", F.col("id").alias("schedule_id"), "next_date", status.alias("status"))
 
 
+def posted_amount() -> Column:
+    """What a schedule posts: its amount, or the middle of an amount range."""
+    middle = F.floor((F.col("amount") + F.col("amount_max")) / 2.0 + 0.5)
+    return F.when(F.col("amount_op") == "isbetween", middle).otherwise(F.col("amount")).cast("bigint")
+
+
 def forecast(schedules: DataFrame, occurrences: DataFrame, status: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Preview rows of active schedules from ``start`` to ``end``; the first
     one is left out when the schedule is already paid."""
     s = active_schedules(schedules).select(
         "budget_id", F.col("id").alias("schedule_id"), F.col("next_date").alias("_next"), "payee", "account",
-        F.when(
-            F.col("amount_op") == "isbetween",
-            F.floor((F.col("amount") + F.col("amount_max")) / 2.0 + 0.5),
-        ).otherwise(F.col("amount")).cast("bigint").alias("amount"),
+        posted_amount().alias("amount"),
     )
     occ = occurrences.where(F.col("date").between(lit_date(start), lit_date(end))).join(s, ["budget_id", "schedule_id"])
     occ = occ.where(F.col("_next").isNull() | (F.col("date") >= F.col("_next")))
@@ -163,3 +166,24 @@ def forecast(schedules: DataFrame, occurrences: DataFrame, status: DataFrame, st
     return occ.where(~(F.coalesce("_paid", F.lit(False)) & (F.col("_n") == 1))).select(
         "budget_id", "schedule_id", "date", "payee", "account", "amount"
     )
+
+
+def projected_balances(forecast: DataFrame, payees: DataFrame, balances: DataFrame) -> DataFrame:
+    """Balance of every account after each day with forecast rows.
+
+    A forecast row to a transfer payee also changes the other account by the
+    opposite amount.
+    """
+    other = payees.where(F.col("transfer_acct").isNotNull()).select("budget_id", F.col("id").alias("payee"), "transfer_acct")
+    amount = F.coalesce("amount", F.lit(0))
+    mirrored = forecast.join(other, ["budget_id", "payee"]).select(
+        "budget_id", F.col("transfer_acct").alias("account"), "date", (-amount).alias("change")
+    )
+    days = forecast.select("budget_id", "account", "date", amount.alias("change")).unionByName(mirrored).groupBy(
+        "budget_id", "account", "date"
+    ).agg(F.sum("change").cast("bigint").alias("change"))
+    so_far = Window.partitionBy("budget_id", "account").orderBy("date")
+    return days.join(balances.select("budget_id", "account", "balance"), ["budget_id", "account"]).select(
+        "budget_id", "account", "date", "change",
+        (F.col("balance") + F.sum("change").over(so_far)).cast("bigint").alias("balance"),
+    )

@@ -166,6 +166,54 @@ SELECT budget_id, category, month, budgeted, activity, leftover::BIGINT AS lefto
 """
 
 
+def tracking_month_summary(spark: SparkSession, base: str) -> DataFrame:
+    return B.tracking_summary(tracking_balances(spark, base), load(spark, base, "categories"))
+
+
+TRACKING_MONTH_SUMMARY_SQL = TRACKING_BALANCES_SQL.replace(
+    "SELECT budget_id, category, month, budgeted, activity, leftover::BIGINT AS leftover FROM tracking", """,
+t AS (
+  SELECT t.*, coalesce(c.is_income, false) OR coalesce(c.group_is_income, false) AS earns,
+    NOT coalesce(c.hidden, false) AS shown, NOT coalesce(c.group_hidden, false) AS group_shown
+  FROM tracking t JOIN categories c ON c.budget_id = t.budget_id AND c.id = t.category
+),
+s AS (
+  SELECT budget_id, month,
+    coalesce(sum(budgeted) FILTER (shown AND NOT earns AND group_shown), 0)::BIGINT AS budgeted,
+    coalesce(sum(activity) FILTER (shown AND NOT earns AND group_shown), 0)::BIGINT AS spent,
+    coalesce(sum(leftover) FILTER (shown AND NOT earns AND group_shown), 0)::BIGINT AS leftover,
+    coalesce(sum(budgeted) FILTER (shown AND earns), 0)::BIGINT AS budgeted_income,
+    coalesce(sum(activity) FILTER (shown AND earns), 0)::BIGINT AS income
+  FROM t GROUP BY ALL
+)
+SELECT *, budgeted_income - budgeted AS planned_savings, income + spent AS real_savings FROM s
+""")
+
+
+def start_budget_month(spark: SparkSession, base: str) -> DataFrame:
+    """Copy December's budget to January 2025 and write the new monthly budgets."""
+    months = load(spark, base, "budget_months")
+    copied = B.copy_month(months, load(spark, base, "categories"), REPORT_END, SUGGESTION_MONTH)
+    write_table(B.with_month_amounts(months, copied, SUGGESTION_MONTH), "budget_months")
+    return copied
+
+
+START_BUDGET_MONTH_SQL = """
+WITH m AS (
+  SELECT budget_id, category, month, amount,
+    row_number() OVER (PARTITION BY budget_id, category, month ORDER BY id) AS nth
+  FROM budget_months
+)
+SELECT d.budget_id, d.category, j.amount AS old_amount, coalesce(d.amount, 0)::BIGINT AS amount
+FROM m d LEFT JOIN m j ON j.budget_id = d.budget_id AND j.category = d.category
+  AND j.month = DATE '2025-01-01' AND j.nth = 1
+WHERE d.month = DATE '2024-12-01' AND d.nth = 1 AND EXISTS (
+  SELECT 1 FROM categories c WHERE c.budget_id = d.budget_id AND c.id = d.category
+    AND NOT (coalesce(c.tombstone, false) OR coalesce(c.is_income, false) OR coalesce(c.group_is_income, false)
+             OR coalesce(c.hidden, false) OR coalesce(c.group_hidden, false)))
+"""
+
+
 def budget_group_rollup(spark: SparkSession, base: str) -> DataFrame:
     return B.group_rollup(_envelope(spark, base), load(spark, base, "categories"))
 
@@ -297,7 +345,7 @@ def run_goal_templates(spark: SparkSession, base: str) -> DataFrame:
         "budget_id", "category", F.col("leftover").alias("carried")
     )
     summary = B.envelope_summary(activity, env, categories)
-    income = summary.where(F.col("month") == prev).select("budget_id", F.greatest(F.col("income"), F.lit(0)).alias("income"))
+    income = summary.where(F.col("month") == F.lit(TEMPLATE_MONTH)).select("budget_id", F.greatest(F.col("income"), F.lit(0)).alias("income"))
     available = summary.where(F.col("month") == F.lit(TEMPLATE_MONTH)).select(
         "budget_id", F.greatest(F.col("to_budget"), F.lit(0)).alias("available")
     )

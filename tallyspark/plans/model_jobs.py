@@ -16,7 +16,7 @@ from tallyspark.operators import models as M
 from tallyspark.operators import training as T
 from tallyspark.operators.ledger import transfer_payees
 from tallyspark.plans.common import load, resolved
-from tallyspark.plans.training_jobs import retraining_rows
+from tallyspark.plans.training_jobs import check_retraining_rows, retraining_rows
 from tallyspark.session import cut_lineage, new_output_path, shared_root, table_path
 from tallyspark.streaming.changes import read_stream, stream_root
 
@@ -89,16 +89,22 @@ def retrain_with_feedback(spark: SparkSession, base: str) -> DataFrame:
     """Retrain on base rows plus reviewed corrections and re-apply the gates.
 
     Base rows of held-out users stay out of training; they are validation
-    rows together with the retraining set's own validation split.
+    rows together with the retraining set's own validation split.  Nothing
+    is trained on a held-out user or a validation transaction.
     """
     split = _split(spark, base)
     retrain = retraining_rows(load(spark, base, "feedback"))
+    check_retraining_rows(retrain)
     payee = F.trim(F.split(F.col("feature_vector"), r" \| ").getItem(0))
     increments = retrain.where(F.col("split") == "train").select(
         "id", "transaction_id", "user_id", payee.alias("payee"), F.col("label").alias("category"), "date",
     )
     base_rows = split.where(F.col("split") == "train")
-    training = T.merge_training_sets(base_rows, increments)
+    held_out = split.where(F.col("split") == "val")
+    checked = retrain.where(F.col("split") == "val").select("transaction_id").unionByName(held_out.select("transaction_id"))
+    training = T.merge_training_sets(base_rows, increments).join(
+        held_out.select("user_id").distinct(), "user_id", "left_anti"
+    ).join(checked.distinct(), "transaction_id", "left_anti")
     model = M.fit_word_model(training)
     val_feedback = retrain.where(F.col("split") == "val").select(
         "transaction_id", payee.alias("payee"), F.col("label").alias("label")

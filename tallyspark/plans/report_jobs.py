@@ -43,6 +43,41 @@ SELECT budget_id, bucket, month,
 FROM b GROUP BY ALL
 """
 
+def spending_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    end = dt.date(2024, 12, 31)
+    rows = P.bucketed_rows(
+        resolved(spark, base), load(spark, base, "payees"), load(spark, base, "accounts"), HISTORY_START, end
+    )
+    months = load(spark, base, "budget_months").where(F.col("month").between(F.lit(HISTORY_START), F.lit(end)))
+    return P.spending_breakdown(rows, months, load(spark, base, "categories"))
+
+
+SPENDING_BREAKDOWN_SQL = CATEGORY_SPENDING_REPORT_SQL.split("SELECT budget_id, bucket, month,")[0].replace(
+    "SELECT r.budget_id, r.amount,", "SELECT r.budget_id, r.amount, r.category, r.payee, r.account,"
+) + """,
+f AS (
+  SELECT b.budget_id, b.month, b.amount, 0 AS plan, 1 AS n, b.category, b.payee, b.account
+  FROM b WHERE bucket NOT IN ('off_budget', 'transfer')
+  UNION ALL
+  SELECT budget_id, month, 0, amount, 0, category, NULL, NULL FROM budget_months m
+  WHERE month BETWEEN DATE '2021-01-01' AND DATE '2024-12-31' AND EXISTS (
+    SELECT 1 FROM expense_categories e WHERE e.budget_id = m.budget_id AND e.category = m.category)
+),
+g AS (SELECT f.*, c.group_id FROM f LEFT JOIN categories c ON c.budget_id = f.budget_id AND c.id = f.category),
+d AS (
+  SELECT budget_id, month, amount, plan, n, 'total' AS dimension, NULL::VARCHAR AS item FROM g
+  UNION ALL SELECT budget_id, month, amount, plan, n, 'group', group_id FROM g
+  UNION ALL SELECT budget_id, month, amount, plan, n, 'category', category FROM g
+  UNION ALL SELECT budget_id, month, amount, NULL, n, 'payee', payee FROM g WHERE n = 1
+  UNION ALL SELECT budget_id, month, amount, NULL, n, 'account', account FROM g WHERE n = 1
+)
+SELECT budget_id, month, dimension, item, sum(greatest(amount, 0))::BIGINT AS deposits,
+  sum(least(amount, 0))::BIGINT AS payments, sum(amount)::BIGINT AS net, sum(n)::BIGINT AS n_rows,
+  CASE WHEN dimension NOT IN ('payee', 'account') THEN coalesce(sum(plan), 0) END::BIGINT AS budgeted
+FROM d GROUP BY budget_id, month, dimension, item HAVING sum(n) > 0 OR coalesce(sum(plan), 0) <> 0
+"""
+
+
 # Reference SQL: months 2021-01 to 2024-12.
 HISTORY_MONTHS_CTE = """,
 hist_months AS (

@@ -10,7 +10,9 @@ from tallyspark.operators import rules as RU
 from tallyspark.operators import schedules as SC
 from pyspark.sql import functions as F
 
+from tallyspark.operators.registers import account_balances
 from tallyspark.plans.common import AS_OF, LIVE_LEDGER_CTE, live, load, resolved
+from tallyspark.plans.ledger_jobs import ACCOUNT_BALANCES_SQL
 
 WINDOW_START = dt.date(2021, 1, 1)
 WINDOW_END = dt.date(2025, 12, 31)
@@ -147,6 +149,32 @@ SELECT budget_id, schedule_id, date, payee, account, amount FROM f WHERE NOT (st
 """
 
 
+def projected_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Every account's balance through the first quarter of 2025 from its scheduled transactions."""
+    return SC.projected_balances(
+        forecast_transactions(spark, base), load(spark, base, "payees"),
+        account_balances(live(spark, base), load(spark, base, "accounts")),
+    )
+
+
+PROJECTED_BALANCES_SQL = FORECAST_TRANSACTIONS_SQL.replace(
+    "SELECT budget_id, schedule_id, date, payee, account, amount FROM f WHERE NOT (status = 'paid' AND n = 1)", """,
+rows AS (SELECT * FROM f WHERE NOT (status = 'paid' AND n = 1)),
+changes AS (
+  SELECT budget_id, account, date, coalesce(amount, 0) AS v FROM rows
+  UNION ALL
+  SELECT r.budget_id, p.transfer_acct, r.date, -coalesce(r.amount, 0)
+  FROM rows r JOIN payees p ON p.budget_id = r.budget_id AND p.id = r.payee WHERE p.transfer_acct IS NOT NULL
+),
+days AS (SELECT budget_id, account, date, sum(v)::BIGINT AS change FROM changes GROUP BY ALL),
+balances AS (""" + ACCOUNT_BALANCES_SQL + """)
+SELECT d.budget_id, d.account, d.date, d.change, (b.balance + (
+  SELECT sum(e.change) FROM days e WHERE e.budget_id = d.budget_id AND e.account = d.account AND e.date <= d.date
+))::BIGINT AS balance
+FROM days d JOIN balances b ON b.budget_id = d.budget_id AND b.account = d.account
+""")
+
+
 def rank_rules(spark: SparkSession, base: str) -> DataFrame:
     return RU.rank_rules(load(spark, base, "rules"))
 

@@ -345,15 +345,20 @@ def retraining_rows(feedback: DataFrame) -> DataFrame:
     return T.split_by_time(feats, order).select(*RETRAIN_COLUMNS, "id")
 
 
-def build_retraining_dataset(spark: SparkSession, base: str) -> DataFrame:
-    """The gated retraining set, written under a new version with a manifest."""
-    rows = retraining_rows(load(spark, base, "feedback")).select(*RETRAIN_COLUMNS)
+def check_retraining_rows(rows: DataFrame) -> None:
+    """Raise ``QualityGateError`` when the retraining set has too few rows or labels."""
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("labels")).first()
     if stats["n"] < RETRAIN_MIN_ROWS or stats["labels"] < RETRAIN_MIN_LABELS:
         raise QualityGateError(
             f"retraining set has {stats['n']} rows and {stats['labels']} labels; "
             f"needs {RETRAIN_MIN_ROWS} and {RETRAIN_MIN_LABELS}"
         )
+
+
+def build_retraining_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """The gated retraining set, written under a new version with a manifest."""
+    rows = retraining_rows(load(spark, base, "feedback")).select(*RETRAIN_COLUMNS)
+    check_retraining_rows(rows)
     counts = rows.groupBy("label").count()
     for r in counts.where(F.col("count") < RETRAIN_WARN_LABEL_ROWS).collect():
         log.warning("label %r has only %d rows", r["label"], r["count"])
@@ -489,7 +494,8 @@ FROM drift
 
 def monthly_category_drift(spark: SparkSession, base: str) -> DataFrame:
     baseline, live = _drift_inputs(spark, base)
-    live = live.withColumn("month", F.trunc(as_instant(live, "timestamp"), "month")).where(F.col("month").isNotNull())
+    in_utc = F.to_utc_timestamp(as_instant(live, "timestamp"), F.current_timezone())
+    live = live.withColumn("month", F.trunc(in_utc, "month")).where(F.col("month").isNotNull())
     return E.drift(baseline, live, ["month"]).select(
         "month", "live_rows", "category_jsd", "amount_jsd", "new_payee_ratio", "status"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.sources.tables import read_table, table_path
 
-__all__ = ["read_table", "table_path", "shared_root", "new_output_path", "write_table", "cut_lineage", "path_exists"]
+__all__ = ["read_table", "table_path", "shared_root", "new_output_path", "write_table", "write_once", "cut_lineage", "path_exists"]
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -65,6 +65,25 @@ def write_table(
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema])
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless an earlier run has done so, and return what is there.
+
+    The files appear under ``path`` in one rename after all are written, so a
+    run that was stopped halfway leaves nothing there.  One writer at a time.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        attempt = new_output_path(spark, "attempts")
+        df.write.parquet(attempt)
+        jvm = spark.sparkContext._jvm
+        source, target = jvm.org.apache.hadoop.fs.Path(attempt), jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"can't move {attempt} to {path}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared folder (never a local one)."""
     shared_root(df.sparkSession)
