@@ -123,21 +123,18 @@ def near_duplicate_classes(
         "order_sketches",
     )
     texts = rows.where("n > 0").groupBy("text_key", "n").agg(F.first("codes").alias("codes"))
-    spots = texts.select("text_key", "n", "codes", F.posexplode(F.slice("codes", 1, probes)).alias("no", "code")).withColumn(
+    spots = texts.select("text_key", "n", F.posexplode(F.slice("codes", 1, probes)).alias("no", "code")).withColumn(
         "bucket", F.xxhash64("no", "code")
     ).drop("no", "code")
     leaders = spots.groupBy("bucket").agg(
-        F.min(F.struct("text_key", "n", "codes")).alias("leader"), F.count(F.lit(1)).alias("texts")
+        F.min(F.struct("text_key", "n")).alias("leader"), F.count(F.lit(1)).alias("texts")
     ).where("texts > 1")
     shared = write_table(spots.join(leaders, "bucket"), "shared_sketches")
 
     runs = write_table(_runs_of(docs, shared.select("text_key").distinct(), run_words), "aligned_runs")
-    # Texts this similar agree on about half of their sketches; a quarter is far below what chance takes away.
-    alike = F.size(F.array_intersect("codes_a", "codes_b")) >= sketches // 4
     led = shared.select(
-        F.col("leader.text_key").alias("a"), F.col("leader.n").alias("n_a"), F.col("leader.codes").alias("codes_a"),
-        F.col("text_key").alias("b"), F.col("n").alias("n_b"), F.col("codes").alias("codes_b"),
-    ).where(F.col("a") != F.col("b")).where(_same_size(similarity) & alike).select("a", "b").distinct()
+        F.col("leader.text_key").alias("a"), F.col("leader.n").alias("n_a"), F.col("text_key").alias("b"), F.col("n").alias("n_b")
+    ).where(F.col("a") != F.col("b")).where(_same_size(similarity)).select("a", "b").distinct()
     links = write_table(_aligned(led, runs, similarity), "leader_links")
     families = write_table(components(links), "families")
 
