@@ -23,11 +23,11 @@ STRONG = {
     "access": (r"(AKIA[A-Z0-9]+)", 3, 20),
     "hex": (r"([0-9a-f]{24,})", 3, 24),
 }
-# kind: pattern, role in a credential
+# kind: pattern, role in a credential.  Names may follow an underscore and a key an equals sign, as in DB_USER=... lines.
 WEAK = {
-    "login": (r"""(?i:\b(?:user|username|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9@._-]{3,})""", "who"),
-    "pass": (r"""(?i:\b(?:pass|pwd|private_?key|auth)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=!$-]{6,})""", "secret"),
-    "key40": (r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])((?=[0-9a-z+/]*[A-Z])[A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=])", "secret"),
+    "login": (r"""(?i:(?:\b|(?<=_))(?:user|username|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9@._-]{3,})""", "who"),
+    "pass": (r"""(?i:(?:\b|(?<=_))(?:pass|pwd|private_?key|auth)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=!$-]{6,})""", "secret"),
+    "key40": (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])((?=[0-9a-z+/]*[A-Z])[A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=])", "secret"),
     "endpoint": (r"""(?i:\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|jdbc:[a-z]+)://)([^\s"'<>]+)""", "where"),
 }
 _ROLES = {"assign": "secret", "access": "who", "hex": "secret"} | {k: role for k, (_, role) in WEAK.items()}
@@ -119,18 +119,22 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     found = scan_texts(docs).where(F.size("spans") > 0).select(
         F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans")
     ).dropDuplicates(["_text_key"])
-    start = F.struct(F.col("text").alias("text"), F.length("text").cast("long").alias("upto"))
+    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto"))
+
+    def between(first: Column, end: Column) -> Column:
+        return F.substr(F.col("text"), (first + 1).cast("int"), F.greatest(end - first, F.lit(0)).cast("int"))
 
     def cut(state: Column, s: Column) -> Column:
-        # Spans come last to first; one that reaches into the span behind it only loses its own part.
-        end = F.least(s["end"], state["upto"])
-        rest = F.substr(state["text"], (end + 1).cast("int"))
+        # Spans may overlap or hold one another; the text goes on behind the one that ends last.
         return F.struct(
-            F.concat(F.substr(state["text"], F.lit(1), s["start"].cast("int")), F.lit(mark), rest).alias("text"),
-            s["start"].alias("upto"),
+            F.concat(state["text"], between(state["upto"], s["start"]), F.lit(mark)).alias("text"),
+            F.greatest(state["upto"], s["end"]).alias("upto"),
         )
 
-    clean = F.aggregate(F.sort_array("_spans", asc=False), start, cut, lambda state: state["text"])
+    clean = F.aggregate(
+        F.sort_array("_spans"), start, cut,
+        lambda state: F.concat(state["text"], between(state["upto"], F.length("text").cast("long"))),
+    )
     return docs.withColumn("_text_key", text_key(F.col("text"))).join(found, "_text_key", "left").withColumn(
         "text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text"))
     ).select(*docs.columns)
