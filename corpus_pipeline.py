@@ -7,10 +7,11 @@ folder and reads it back, so a lost executor costs one stage's tasks at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import line_quality, mixing, near_duplicates, packing, secrets
+from tallyspark.llm.columns import text_key
 from tallyspark.llm.jobs import END_OF_DOCUMENT
 from tallyspark.llm.tokens import tokenizer_path
 from tallyspark.session import read_table, write_table
@@ -24,11 +25,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return judged.withColumn("text", F.col("clean_text")).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+def _row_key(doc_id: str, key: Column) -> Column:
+    """One value for id and text together; a null id is an id of its own."""
+    return F.concat(key, F.coalesce(F.col(doc_id).cast("long").cast("string"), F.lit("")).cast("binary"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class (all rows without an id)."""
-    first = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.select(*COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.select(*COLUMNS).where("doc_id is null"))
+    """Keep one document of each near-duplicate class: one with the smallest id, or without an id if none has any."""
+    first = (
+        near_duplicates.near_duplicate_classes(docs).where("doc_id <=> class_id")
+        .groupBy("class_key", "class_id").agg(F.min("text_key").alias("text_key"))
+        .select(_row_key("class_id", F.col("text_key")).alias("row_key"))
+    )
+    rows = docs.select(*COLUMNS, _row_key("doc_id", text_key(F.col("text"))).alias("row_key")).dropDuplicates(["row_key"])
+    return rows.join(first, "row_key").select(*COLUMNS)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +51,18 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
     A document comes as often as the mix takes its words, rounded: a row per pass.
+    Ids may be null or repeated, so a hash of the whole row stands in for them;
+    equal rows are one document, whose passes add up.
     """
-    stream, schedule = mixing.mix_sources(docs, weights=(5, 2, 1))
+    keyed = docs.select(*COLUMNS, F.xxhash64(*COLUMNS, F.col("source").isNull()).alias("row_key"))
+    stream, schedule = mixing.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"), weights=(5, 2, 1))
     taken = schedule.groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
     passes = (
         stream.where("size > 0").join(taken, ["source_no", "start"])
-        .groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("passes")).where("passes > 0")
+        .groupBy(F.col("doc_id").alias("row_key")).agg(F.round(F.sum("taken") / F.first("size")).cast("int").alias("passes"))
+        .where("passes > 0")
     )
-    return docs.select(*COLUMNS).join(passes, "doc_id").withColumn(
+    return keyed.dropDuplicates(["row_key"]).join(passes, "row_key").withColumn(
         "_pass", F.explode(F.sequence(F.lit(1), F.col("passes")))
     ).select(*COLUMNS)
 

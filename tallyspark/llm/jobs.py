@@ -55,7 +55,8 @@ def byte_balanced_shards(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, base, "documents"))
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, base, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

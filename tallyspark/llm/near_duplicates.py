@@ -94,6 +94,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Return ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class, for each row of ``docs``.
 
+    ``class_size`` counts the rows of the class.  ``text_key`` (shared by equal texts) and
+    ``class_key`` tell texts and classes apart where ids are null or repeated.
+
     Classes are the connected components of the links between texts at least
     ``similarity`` alike in runs of ``run_words`` words; equal texts always
     share a class.  Null texts count as empty; texts without a word match only
@@ -147,12 +150,12 @@ def near_duplicate_classes(
 
     labelled = write_table(
         rows.select("doc_id", "text_key").join(families, F.col("text_key") == F.col("node"), "left").select(
-            "doc_id", F.coalesce("label", "text_key").alias("class_key")
+            "doc_id", "text_key", F.coalesce("label", "text_key").alias("class_key")
         ),
         "class_members",
     )
     first = labelled.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return labelled.join(first, "class_key").select("doc_id", "class_id", "class_size")
+    return labelled.join(first, "class_key").select("doc_id", "class_id", "class_size", "text_key", "class_key")
 
 
 def _split_buckets(shared: DataFrame, families: DataFrame) -> DataFrame:
