@@ -6,16 +6,20 @@ runs one operator over the whole table and returns a compact result.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
-    id_files, line_quality, mixing, near_duplicates, nearest, packing, secrets, sharding, toxicity, web_archive,
+    id_files, line_quality, mixing, near_duplicates, nearest, packing, phrases, secrets, sharding, substrings,
+    token_links, toxicity, web_archive,
 )
 from tallyspark.llm.tokens import tokenizer_path
 from tallyspark.session import read_table
 
 END_OF_DOCUMENT = 1
+COLLOCATIONS_SQL = Path(__file__).with_name("collocations.sql").read_text()
 
 
 def token_id_files(spark: SparkSession, base: str) -> DataFrame:
@@ -91,3 +95,21 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest.nearest_neighbours(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def linked_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Align two tokenizers over all documents and count which of their ids belong together."""
+    return token_links.link_tokens(
+        read_table(spark, base, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest phrases of up to four words of every language."""
+    return phrases.collocations(read_table(spark, base, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Remove passages of 35 words or more that stand anywhere else: what goes and a checksum of what stays."""
+    left = substrings.remove_repeats(read_table(spark, base, "documents"), 35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -23,11 +23,18 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _ends_token(letter: str) -> bool:
+    """Latin letters that stay one letter in lower case; the dotted capital I becomes two characters."""
+    return letter < "\u0250" and letter.isalpha() and letter != "\u0130"
+
+
 class CachedEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids.
 
     ``cache_pieces`` bounds the cache; a full cache is emptied and refilled.
-    Special-token strings inside a text are ordinary text.
+    The ids are those of the tokenizers library at its defaults: the string of
+    a special token inside a text becomes that token.  Texts that hold such a
+    string are encoded in one piece.
     """
 
     _shared: dict[str, "CachedEncoder"] = {}
@@ -37,7 +44,8 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special)) if special else None
         self._limit = cache_pieces
         self._cache: dict[str, bytes] = {}
 
@@ -53,9 +61,9 @@ class CachedEncoder:
         return [array.array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of unseen pieces.  A letter followed by one full stop or comma
-        always ends a token, so such a piece is its word plus the mark."""
-        marked = {p for p in pieces if p[-1] in ".," and len(p) > 1 and p[-2].isalpha()}
+        """Ids of unseen pieces.  A Latin letter followed by one full stop or comma
+        ends a token, so such a piece is its word plus the mark."""
+        marked = {p for p in pieces if p[-1] in ".," and len(p) > 1 and _ends_token(p[-2])}
         plain = {p[:-1] for p in marked}
         cache = self._cache
         new = [p for p in ((pieces - marked) | plain | {".", ","}) if p not in cache]
@@ -70,6 +78,9 @@ class CachedEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
+        if self._special and any(t and self._special.search(t) for t in texts):
+            plain = iter(self.encode([t for t in texts if not (t and self._special.search(t))]))
+            return [self._encode_pieces([t])[0] if t and self._special.search(t) else next(plain) for t in texts]
         cut = [_PIECE.findall(t) if t else [] for t in texts]
         get = self._cache.get
         ids = [list(map(get, pieces)) for pieces in cut]

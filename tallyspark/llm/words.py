@@ -6,8 +6,9 @@ import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
+BLANK = np.zeros(256, dtype=bool)
+BLANK[[9, 10, 11, 12, 13, 32]] = True
+_CHUNK = 1 << 20
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -30,21 +31,41 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word, in text order, letters in lower case.
+def spans(data: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of bytes for which the table ``apart`` (one flag per byte value) is false."""
+    blank = np.concatenate(([True], apart[data], [True]))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    return edges[::2], edges[1::2]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash per span of bytes; equal bytes have equal hashes.
+
+    Spans are taken about a megabyte at a time, so memory doesn't grow with a long text.
+    """
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        first = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, first + _CHUNK, "right")))
+        part = data[first : ends[to - 1]].astype(np.uint64) + np.uint64(1)
+        up, down = _power_tables(len(part) + 1)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * up[:-1])))
+        s, e = starts[at:to] - first, ends[at:to] - first
+        out[at:to] = mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))
+        at = to
+    return out
+
+
+def word_hashes(text: str | None, fold_case: bool = True) -> np.ndarray:
+    """One 64-bit hash per word, in text order, letters in lower case if ``fold_case``.
 
     Words are runs of anything but space, tab, line feed, vertical tab, form
     feed and carriage return.  A null text has no words.
     """
-    data = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)
-    if not len(data):
-        return np.empty(0, np.uint64)
-    blank = np.concatenate(([True], _BLANK[data], [True]))
-    edges = np.flatnonzero(blank[1:] != blank[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    up, down = _power_tables(len(data) + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1])))
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    text = (text or "").lower() if fold_case else text or ""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    return span_hashes(data, *spans(data, BLANK))
 
 
 def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
