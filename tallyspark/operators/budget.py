@@ -35,17 +35,16 @@ def budget_rows(resolved: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def budget_month_spine(rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Per budget: months from 3 before its first budget row to 12 after as-of."""
+    """Per budget: months from 3 before its first budget row to 12 after as-of.
+
+    A budget whose rows all lie later has no months.
+    """
     last = F.add_months(month_start(lit_date(as_of)), 12)
-    bounds = rows.groupBy("budget_id").agg(F.min("date").alias("_first"))
-    return bounds.select(
-        "budget_id",
-        F.explode(
-            F.sequence(
-                F.add_months(month_start(F.col("_first")), -3), last, F.expr("INTERVAL 1 MONTH")
-            )
-        ).alias("month"),
-    )
+    first = F.add_months(month_start(F.min("date")), -3)
+    # The upper end follows the lower one, so no row can hold a sequence that runs backwards.
+    months = F.sequence("_first", F.greatest("_first", last), F.expr("INTERVAL 1 MONTH"))
+    bounds = rows.groupBy("budget_id").agg(first.alias("_first"))
+    return bounds.select("budget_id", F.explode(months).alias("month")).where(F.col("month") <= last)
 
 
 def category_month_activity(

@@ -317,11 +317,11 @@ def payee_directory(payees: DataFrame, accounts: DataFrame) -> DataFrame:
     """Payees for display; transfer payees take their account's name and are
     hidden when that account is gone."""
     accts = accounts.where(not_true("tombstone")).select(
-        "budget_id", F.col("id").alias("transfer_acct"), F.col("name").alias("_acct_name")
+        "budget_id", F.col("id").alias("transfer_acct"), F.col("name").alias("_acct_name"), F.lit(True).alias("_open")
     )
     p = payees.where(not_true("tombstone")).join(accts, ["budget_id", "transfer_acct"], "left")
     is_transfer = F.col("transfer_acct").isNotNull()
-    p = p.where(~is_transfer | F.col("_acct_name").isNotNull())
+    p = p.where(~is_transfer | F.col("_open"))
     return p.select(
         "budget_id", "id",
         F.when(is_transfer, F.col("_acct_name")).otherwise(F.col("name")).alias("name"),
@@ -536,8 +536,8 @@ def export_rows(
     """Ledger rows for export: names instead of ids, split markers, status.
 
     A parent shows amount 0 with its amount as ``split_amount`` and notes
-    starting ``SPLIT INTO n``; its children are numbered ``SPLIT i OF n``
-    in id order.  Amounts are dollars with two decimals.
+    starting ``(SPLIT INTO n)``; its children are numbered ``(SPLIT i OF n)``
+    in register order.  Amounts are dollars with two decimals.
     """
     acct_names = accounts.select("budget_id", F.col("id").alias("account"), F.col("name").alias("account_name"))
     payee_names = payees.join(
@@ -554,7 +554,9 @@ def export_rows(
     fam = Window.partitionBy("budget_id", "parent_id")
     kids = resolved.where(F.col("is_child")).select(
         "budget_id", "id",
-        F.row_number().over(fam.orderBy("id")).alias("_i"),
+        F.row_number().over(
+            fam.orderBy(F.desc("date"), "starting_balance_flag", F.desc_nulls_last("sort_order"), "id")
+        ).alias("_i"),
         F.count(F.lit(1)).over(fam).alias("_n"),
     )
     n_kids = resolved.where(F.col("is_child")).groupBy("budget_id", F.col("parent_id").alias("id")).agg(
@@ -567,11 +569,10 @@ def export_rows(
         .join(kids, ["budget_id", "id"], "left")
         .join(n_kids, ["budget_id", "id"], "left")
     )
-    tail = F.when(F.coalesce(F.col("notes"), F.lit("")) != "", F.concat(F.lit(" "), F.col("notes"))).otherwise("")
+    own = F.coalesce("notes", F.lit(""))
     notes = (
-        F.when(F.col("is_parent"), F.concat(F.lit("SPLIT INTO "), F.coalesce("_kids", F.lit(0)).cast("string"), tail))
-        .when(F.col("is_child"), F.concat(F.lit("SPLIT "), F.col("_i").cast("string"), F.lit(" OF "),
-                                          F.col("_n").cast("string"), tail))
+        F.when(F.col("is_parent"), F.concat(F.lit("(SPLIT INTO "), F.coalesce("_kids", F.lit(0)), F.lit(") "), own))
+        .when(F.col("is_child"), F.concat(F.lit("(SPLIT "), "_i", F.lit(" OF "), "_n", F.lit(") "), own))
         .otherwise(F.col("notes"))
     )
     dollars = (F.col("amount").cast("decimal(20,0)") / F.lit(100)).cast("decimal(20,2)")
@@ -583,6 +584,6 @@ def export_rows(
     return t.select(
         "budget_id", "id", "account_name", "date", "payee_name", notes.alias("notes"), "category_name",
         F.when(F.col("is_parent"), F.lit(0).cast("decimal(20,2)")).otherwise(dollars).alias("amount"),
-        F.when(F.col("is_parent"), dollars).alias("split_amount"),
+        F.when(F.col("is_parent"), dollars).otherwise(F.lit(0).cast("decimal(20,2)")).alias("split_amount"),
         status.alias("status"),
     )

@@ -123,6 +123,7 @@ def next_dates(occurrences: DataFrame, as_of: dt.date) -> DataFrame:
 def schedule_status(schedules: DataFrame, live: DataFrame, as_of: dt.date, horizon: int = 7) -> DataFrame:
     """Status of every live schedule on ``as_of``.
 
+    A linked ledger row pays a schedule from two days before its next date on.
     The ledger is reduced to the latest linked date per schedule before it
     meets the schedules, so the join is one row per schedule.
     """
@@ -130,9 +131,7 @@ def schedule_status(schedules: DataFrame, live: DataFrame, as_of: dt.date, horiz
         F.max("date").alias("_paid_date")
     )
     s = schedules.where(not_true("tombstone")).join(linked, ["budget_id", "id"], "left")
-    approx = F.col("amount_op") == "isapprox"
-    threshold = F.when(approx, F.date_sub("next_date", 2)).otherwise(F.col("next_date"))
-    paid = F.coalesce(F.col("_paid_date") >= threshold, F.lit(False))
+    paid = F.coalesce(F.col("_paid_date") >= F.date_sub("next_date", 2), F.lit(False))
     days = F.datediff("next_date", lit_date(as_of))
     status = (
         F.when(F.coalesce("completed", F.lit(False)), F.lit("completed"))

@@ -231,17 +231,17 @@ def positive_households(households: DataFrame) -> DataFrame:
 
 
 def income_quintile(rank: Column) -> Column:
-    """``min(4, int(5 * rank))``; a missing rank is quintile 0."""
-    return F.least(F.lit(4), F.floor(F.coalesce(rank, F.lit(0.0)) * 5)).cast("int")
+    """``min(4, int(5 * rank))``; a missing rank counts as the middle, quintile 2."""
+    return F.least(F.lit(4), F.floor(F.coalesce(rank, F.lit(0.5)) * 5)).cast("int")
 
 
 def household_cells(households: DataFrame) -> DataFrame:
     """``(newid, survey, kids, q, bls_urbn)``: the demographic cell of each
     household.  A missing child age counts as no children and a missing
-    urban code is a cell value of its own."""
+    urban code as urban ('1')."""
     return households.select(
         "newid", "survey", (F.coalesce(F.col("childage"), F.lit(0)) > 0).alias("kids"),
-        income_quintile(F.col("inc_rank")).alias("q"), F.coalesce(F.col("bls_urbn"), F.lit("")).alias("bls_urbn"),
+        income_quintile(F.col("inc_rank")).alias("q"), F.coalesce(F.col("bls_urbn"), F.lit("1")).alias("bls_urbn"),
     )
 
 
@@ -251,7 +251,8 @@ def match_households(households: DataFrame, seed: int = 42) -> DataFrame:
     The cell is (has children, income quintile, urban code).  The quintile is
     relaxed by +1, -1, +2, -2 in turn; failing all, any diary household with
     the same children flag qualifies.  The donor is the cell member at a
-    seeded position, found by an equi-join on (cell, position).
+    seeded position, found by an equi-join on (cell, position).  Without any
+    such household both the donor and the relaxation are null.
     """
     h = household_cells(positive_households(households))
     diary = h.where(F.col("survey") == "diary")
@@ -286,7 +287,7 @@ def match_households(households: DataFrame, seed: int = 42) -> DataFrame:
         in_kids.select("kids", "_pos", F.col("newid").alias("diary_newid")), ["kids", "_pos"]
     )
     cols = ["newid", "diary_newid", F.col("relaxation").cast("int").alias("relaxation")]
-    return exact.select(*cols).unionByName(loose.select(*cols))
+    return interview.select("newid").join(exact.select(*cols).unionByName(loose.select(*cols)), "newid", "left")
 
 
 def sample_households(households: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:

@@ -482,7 +482,8 @@ def export_transactions_csv(spark: SparkSession, base: str) -> DataFrame:
 EXPORT_TRANSACTIONS_CSV_SQL = "WITH " + RESOLVED_LEDGER_CTE + """,
 kids AS (
   SELECT budget_id, id, parent_id,
-    row_number() OVER (PARTITION BY budget_id, parent_id ORDER BY id) AS i,
+    row_number() OVER (PARTITION BY budget_id, parent_id
+      ORDER BY date DESC, starting_balance_flag, sort_order DESC NULLS LAST, id) AS i,
     count(*) OVER (PARTITION BY budget_id, parent_id) AS n
   FROM resolved_ledger WHERE is_child
 ),
@@ -490,14 +491,12 @@ nkids AS (SELECT budget_id, parent_id, count(*) AS n FROM resolved_ledger WHERE
           GROUP BY budget_id, parent_id)
 SELECT r.budget_id, r.id, a.name AS account_name, r.date,
   CASE WHEN p.transfer_acct IS NOT NULL THEN pa.name ELSE p.name END AS payee_name,
-  CASE WHEN r.is_parent THEN 'SPLIT INTO ' || coalesce(nk.n, 0)
-         || CASE WHEN coalesce(r.notes, '') <> '' THEN ' ' || r.notes ELSE '' END
-       WHEN r.is_child THEN 'SPLIT ' || k.i || ' OF ' || k.n
-         || CASE WHEN coalesce(r.notes, '') <> '' THEN ' ' || r.notes ELSE '' END
+  CASE WHEN r.is_parent THEN '(SPLIT INTO ' || coalesce(nk.n, 0) || ') ' || coalesce(r.notes, '')
+       WHEN r.is_child THEN '(SPLIT ' || k.i || ' OF ' || k.n || ') ' || coalesce(r.notes, '')
        ELSE r.notes END AS notes,
   c.group_name || ': ' || c.name AS category_name,
   CASE WHEN r.is_parent THEN 0 ELSE r.amount / 100 END::DECIMAL(20, 2) AS amount,
-  CASE WHEN r.is_parent THEN (r.amount / 100)::DECIMAL(20, 2) END AS split_amount,
+  CASE WHEN r.is_parent THEN r.amount / 100 ELSE 0 END::DECIMAL(20, 2) AS split_amount,
   CASE WHEN r.reconciled THEN 'Reconciled' WHEN r.cleared THEN 'Cleared' ELSE 'Not cleared' END AS status
 FROM resolved_ledger r
 LEFT JOIN accounts a ON a.budget_id = r.budget_id AND a.id = r.account

@@ -119,7 +119,7 @@ status AS (
   SELECT s.budget_id, s.id AS schedule_id, s.next_date,
     CASE WHEN coalesce(s.completed, false) THEN 'completed'
          WHEN EXISTS (SELECT 1 FROM live_ledger l WHERE l.budget_id = s.budget_id AND l.schedule = s.id
-                      AND l.date >= CASE WHEN s.amount_op = 'isapprox' THEN s.next_date - 2 ELSE s.next_date END)
+                      AND l.date >= s.next_date - 2)
            THEN 'paid'
          WHEN s.next_date = DATE '2025-01-01' THEN 'due'
          WHEN s.next_date - DATE '2025-01-01' BETWEEN 1 AND 7 THEN 'upcoming'

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import changelog as C
 from tallyspark.operators import merges as M
-from tallyspark.plans.changelog_jobs import STATE_CTE, stream_ledger_state
+from tallyspark.plans.changelog_jobs import STATE_CTE
 from tallyspark.plans.common import load
-from tallyspark.session import cut_lineage, shared_root, table_path, write_once, write_table
+from tallyspark.session import cut_lineage, path_exists, shared_root, table_path, write_once, write_table
 
 
 def apply_merges(spark: SparkSession, base: str) -> DataFrame:
@@ -75,15 +75,30 @@ LEFT JOIN merged n ON n.kind = d.kind AND n.budget_id = d.budget_id AND n.source
 def publish_ledger_changes(spark: SparkSession, base: str) -> DataFrame:
     """Messages that bring devices up to the ledger snapshot, appended to the change log once.
 
-    The batch is named after the last message that the log held, so a run
-    that starts again after a stop finds its batch and adds no second one.
+    The log is the ``change_messages`` table and the batches published since.  A
+    run compares the ledger with all of it and publishes what still differs,
+    so running again adds nothing and later edits form a new batch.  Each batch
+    is named after the last message before it; a run that starts again after a
+    stop finds its batch there.  Returns the messages that the table lacks, the
+    latest of each field.
     """
-    log = load(spark, base, "change_messages")
-    last = log.agg(F.max("timestamp")).first()[0]
-    differing = C.differing_fields(load(spark, base, "ledger_transactions"), stream_ledger_state(spark, base))
-    name = hashlib.md5(f"{table_path(base, 'change_messages')} {last}".encode()).hexdigest()
+    table = load(spark, base, "change_messages")
+    columns = ["budget_id", "dataset", "row_id", "column_name", "value", "timestamp"]
+    name = hashlib.md5(table_path(base, "change_messages").encode()).hexdigest()
     folder = f"{shared_root(spark)}/change_log_batches/{name}"
-    return write_once(C.stamped_messages(differing, last), folder)
+    lacking = table.select(*columns).limit(0)
+    if path_exists(spark, folder):
+        batches = spark.read.schema(lacking.schema).option("recursiveFileLookup", "true").parquet(folder)
+        lacking = batches.join(table.select("timestamp"), "timestamp", "left_anti").select(*columns)
+    log = table.select(*columns).unionByName(lacking)
+    last = log.agg(F.max("timestamp")).first()[0]
+    differing = C.differing_fields(load(spark, base, "ledger_transactions"), C.ledger_state(C.winning_cells(log)))
+    differing = write_table(differing, "differing_fields")
+    if not differing.isEmpty():
+        batch = hashlib.md5(str(last).encode()).hexdigest()
+        lacking = lacking.unionByName(write_once(C.stamped_messages(differing, last), f"{folder}/{batch}").select(*columns))
+    latest = lacking.groupBy("budget_id", "dataset", "row_id", "column_name").agg(F.max(F.struct("timestamp", "value")).alias("m"))
+    return latest.select("budget_id", "dataset", "row_id", "column_name", "m.value", "m.timestamp")
 
 
 # The differing fields; their timestamps only have to be new, unique and in the log's form.
