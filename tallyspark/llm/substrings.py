@@ -106,31 +106,31 @@ def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
                 if len(starts):
                     row += 1
                     # The runs at a window's start and end cover all its words.
-                    ends = starts + len(runs) - len(anchors)
-                    lists = [starts.astype(np.int32), runs[starts].view(np.int64), runs[ends].view(np.int64)]
-                    key = hashlib.md5(text.encode("utf-8", "surrogatepass")).digest()
+                    key = mix(runs[starts] * _SEEDS[0] + runs[starts + len(runs) - len(anchors)])
+                    lists = [starts.astype(np.int32), key.view(np.int64)]
+                    text_id = hashlib.md5(text.encode("utf-8", "surrogatepass")).digest()
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row]), pa.array([doc_id.as_py()], pa.int64()), pa.array([key]),
+                        [pa.array([row]), pa.array([doc_id.as_py()], pa.int64()), pa.array([text_id]),
                          *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in lists)],
-                        names=["row", "doc_id", "text_key", "start", "head", "tail"],
+                        names=["row", "doc_id", "text_key", "start", "window"],
                     )
 
     held = write_table(
         texts.mapInArrow(
             list_candidates,
-            "row long, doc_id long, text_key binary, start array<int>, head array<long>, tail array<long>",
+            "row long, doc_id long, text_key binary, start array<int>, window array<long>",
         ),
         "window_candidates",
     )
-    windows = held.select("row", F.inline(F.arrays_zip("start", "head", "tail")))
-    repeated = write_table(windows.groupBy("head", "tail").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated_windows")
+    windows = held.select("row", F.inline(F.arrays_zip("start", "window")))
+    repeated = write_table(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated_windows")
     # At most 50,000 windows can each hold a 50,000th of all places; those skip the shuffle.
     places = repeated.agg(F.sum("n")).first()[0] or 0
     is_hot = F.col("n") > places / _HOT_SHARE
-    hot = F.broadcast(repeated.where(is_hot).select("head", "tail", F.lit(True).alias("hot")))
-    marked = windows.join(hot, ["head", "tail"], "left")
+    hot = F.broadcast(repeated.where(is_hot).select("window", F.lit(True).alias("hot")))
+    marked = windows.join(hot, "window", "left")
     found = marked.where("hot").select("row", "start").unionByName(
-        marked.where("hot is null").join(repeated.where(~is_hot), ["head", "tail"], "left_semi").select("row", "start")
+        marked.where("hot is null").join(repeated.where(~is_hot), "window", "left_semi").select("row", "start")
     )
     starts = found.groupBy("row").agg(F.collect_list("start").alias("starts"))
     return held.select("row", "doc_id", "text_key").join(starts, "row").drop("row").dropDuplicates(["doc_id", "text_key"])
