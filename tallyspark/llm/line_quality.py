@@ -68,7 +68,8 @@ def line_passes(line: Column) -> Column:
     (punctuation), if separators stand between most of its words (navigation),
     or if it is short and names a notice or a page control (boilerplate).
     """
-    sentence = line.rlike(r"""[.!?…。！？:;]["'”’»)\]]*(?:\s|$)""")
+    # Sentence ends of Latin, CJK, Arabic, Urdu, Indic, Armenian, Ethiopic, Burmese and Khmer texts; Thai and Lao have none.
+    sentence = line.rlike(r"""[.!?…。！？:;؟؛۔।॥։።။។]["'”’»)\]]*(?:\s|$)|[\p{IsThai}\p{IsLao}]{8}""")
     symbols = line.rlike(SYMBOLS) & (F.regexp_count(line, F.lit(SYMBOLS)) * 10 >= F.length(line))
     separated = line.rlike(f"(?:{SEPARATOR}[^|»›•·→]*){{3}}") & (
         F.regexp_count(line, F.lit(SEPARATOR)) * 4 >= F.regexp_count(line, F.lit(WORD))

@@ -70,7 +70,9 @@ def scan_texts(docs: DataFrame, scope: int = 300) -> DataFrame:
     Returns ``doc_id``, ``text_key`` (shared by equal texts), ``base`` (spans
     that are telling on their own) and ``spans`` (also weak ones whose
     complementary part begins within ``scope`` characters: a secret needs a login
-    or an address, these need a secret).  Null texts count as empty and have no
+    or an address, a login needs a secret, an address one that is named as such or
+    looks like a key, not a bare hash).  No part confirms another one that it
+    overlaps.  Null texts count as empty and have no
     spans; repeated and null ids keep a row each.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -85,7 +87,9 @@ def scan_texts(docs: DataFrame, scope: int = 300) -> DataFrame:
     texts = found.where(F.size("weak") > 0).dropDuplicates(["text_key"])
     roles = F.array(*[F.lit(_ROLES[k]) for k in KINDS])
     parts = texts.select("text_key", F.explode(F.concat("base", "weak")).alias("part")).select(
-        "text_key", F.col("part.start").alias("at"), (F.get(roles, F.col("part.kind_no")) == "secret").alias("is_secret"),
+        "text_key", F.col("part.start").alias("at"), F.col("part.end").alias("upto"),
+        (F.get(roles, F.col("part.kind_no")) == "secret").alias("is_secret"),
+        (F.col("part.kind_no") == KINDS.index("hex")).alias("bare"),
         F.floor(F.col("part.start") / scope).alias("cell"),
     )
     weak = texts.select("text_key", F.explode("weak").alias("span")).select(
@@ -95,7 +99,9 @@ def scan_texts(docs: DataFrame, scope: int = 300) -> DataFrame:
     linked = weak.alias("w").join(
         parts.alias("p"),
         (F.col("w.text_key") == F.col("p.text_key")) & (F.col("w.cell") == F.col("p.cell"))
-        & (F.col("weak_secret") != F.col("is_secret")) & (F.abs(F.col("span.start") - F.col("at")) <= scope),
+        & (F.col("weak_secret") != F.col("is_secret")) & (F.abs(F.col("span.start") - F.col("at")) <= scope)
+        & ~(F.col("bare") & (F.col("span.kind_no") == KINDS.index("endpoint")))
+        & ((F.col("upto") <= F.col("span.start")) | (F.col("at") >= F.col("span.end"))),
         "left_semi",
     )
     added = linked.groupBy("text_key").agg(F.collect_set("span").alias("added"))

@@ -35,3 +35,13 @@ def test_mix_keeps_documents_with_null_or_repeated_ids(spark, ids):
     rows = [(i, t, None) for i, t in zip(ids, texts)]
     mixed = corpus_pipeline.mix(spark, _docs(spark, rows), "").collect()
     assert Counter((r["doc_id"], r["text"]) for r in mixed) == Counter((i, t) for i, t, _ in rows)
+
+
+def test_mix_comes_in_slot_order(spark):
+    """Sources alternate in the mix instead of following one another."""
+    rows = [(i, _text(f"d{i}x", 64), "abc"[i % 3 if i < 90 else 0]) for i in range(300)]
+    table = _docs(spark, rows).orderBy("source", "doc_id")
+    mixed = [r["source"] for r in corpus_pipeline.mix(spark, table, "").collect()]
+    share = mixed.count("a") / len(mixed)
+    parts = [mixed[at : at + 60] for at in range(0, len(mixed) - 59, 60)]
+    assert len(parts) > 2 and all(abs(p.count("a") / 60 - share) < 0.15 for p in parts)
