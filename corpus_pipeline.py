@@ -50,21 +50,28 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
-    A document comes as often as the mix takes its words, rounded: a row per pass.
-    Ids may be null or repeated, so a hash of the whole row stands in for them;
-    equal rows are one document, whose passes add up.
+    A document comes as often as the mix takes its words, rounded: a row per pass,
+    in the order of the schedule's slots, which packing keeps.  Ids may be null or
+    repeated, so a hash of the whole row stands in for them; equal rows are one
+    document, whose passes add up.  Texts without a word are never taken.
     """
     keyed = docs.select(*COLUMNS, F.xxhash64(*COLUMNS, F.col("source").isNull()).alias("row_key"))
     stream, schedule = mixing.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"), weights=(5, 2, 1))
-    taken = schedule.groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
+    taken = schedule.groupBy("source_no", "start").agg(F.sum("words").alias("taken"), F.collect_set("slot").alias("at_slots"))
     passes = (
         stream.where("size > 0").join(taken, ["source_no", "start"])
-        .groupBy(F.col("doc_id").alias("row_key")).agg(F.round(F.sum("taken") / F.first("size")).cast("int").alias("passes"))
+        .groupBy(F.col("doc_id").alias("row_key")).agg(
+            F.round(F.sum("taken") / F.first("size")).cast("int").alias("passes"),
+            F.array_sort(F.flatten(F.collect_list("at_slots"))).alias("at_slots"),
+        )
         .where("passes > 0")
     )
-    return keyed.dropDuplicates(["row_key"]).join(passes, "row_key").withColumn(
-        "_pass", F.explode(F.sequence(F.lit(1), F.col("passes")))
-    ).select(*COLUMNS)
+    rows = keyed.dropDuplicates(["row_key"]).join(passes, "row_key").withColumn(
+        "_pass", F.explode(F.sequence(F.lit(0), F.col("passes") - 1))
+    )
+    # The passes are spread over the slots that take from the document.
+    slot = F.get("at_slots", F.floor(F.col("_pass") * F.size("at_slots") / F.col("passes")).cast("int"))
+    return rows.withColumn("_slot", slot).repartitionByRange("_slot").sortWithinPartitions("_slot").select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
