@@ -107,22 +107,27 @@ def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
                     row += 1
                     # The runs at a window's start and end cover all its words.
                     key = mix(runs[starts] * _SEEDS[0] + runs[starts + len(runs) - len(anchors)])
-                    lists = [starts.astype(np.int32), key.view(np.int64)]
+                    # Neighbouring windows form a run, which stores one start for all of them.
+                    cuts = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
+                    runs_at = pa.array(np.append(cuts, len(starts)), pa.int32())
+                    lists = [pa.array(starts[cuts], pa.int32()), pa.ListArray.from_arrays(runs_at, pa.array(key.view(np.int64)))]
                     text_id = hashlib.md5(text.encode("utf-8", "surrogatepass")).digest()
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row]), pa.array([doc_id.as_py()], pa.int64()), pa.array([text_id]),
-                         *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in lists)],
-                        names=["row", "doc_id", "text_key", "start", "window"],
+                         *(pa.ListArray.from_arrays(pa.array([0, len(cuts)], pa.int32()), x) for x in lists)],
+                        names=["row", "doc_id", "text_key", "first", "windows"],
                     )
 
     held = write_table(
         texts.mapInArrow(
             list_candidates,
-            "row long, doc_id long, text_key binary, start array<int>, window array<long>",
+            "row long, doc_id long, text_key binary, first array<int>, windows array<array<long>>",
         ),
         "window_candidates",
     )
-    windows = held.select("row", F.inline(F.arrays_zip("start", "window")))
+    windows = held.select("row", F.inline(F.arrays_zip("first", "windows"))).select(
+        "row", "first", F.posexplode("windows").alias("nth", "window")
+    ).select("row", (F.col("first") + F.col("nth")).alias("start"), "window")
     repeated = write_table(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated_windows")
     # At most 50,000 windows can each hold a 50,000th of all places; those skip the shuffle.
     places = repeated.agg(F.sum("n")).first()[0] or 0
