@@ -18,7 +18,7 @@ import duckdb
 TABLES = [
     "ledger_transactions", "accounts", "payees", "categories", "budget_months", "rules",
     "schedules", "statement_lines", "change_messages", "survey_households",
-    "labelled_transactions", "feedback", "merge_requests", "saved_filters", "user_entries",
+    "labelled_transactions", "feedback", "merge_requests", "saved_filters", "user_entries", "received_documents",
 ]
 
 
