@@ -135,47 +135,6 @@ def advance_schedules(schedules: DataFrame, status: DataFrame, occurrences: Data
     return posts.unionByName(moves).unionByName(done)
 
 
-# Recurring patterns: name, typical gap in days, and allowed gap range.
-PATTERNS = [("weekly", 7, 5, 9), ("fortnightly", 14, 12, 16), ("monthly", 30, 26, 35)]
-
-
-def discover_recurring(rows: DataFrame, min_occurrences: int = 3, tolerance: float = 0.075) -> DataFrame:
-    """Payees whose rows recur on a pattern, to propose as schedules.
-
-    ``rows`` has ``(budget_id, payee, id, date, amount)``.  Consecutive rows
-    of a payee whose gap fits a pattern and whose amounts agree within the
-    tolerance form a run; a run of at least ``min_occurrences`` rows
-    proposes the pattern, ranked by the sum of ``1 / (days off + 1)`` over
-    its gaps.  The best pattern per payee is kept, with the run's last date
-    and mean amount.
-    """
-    w = Window.partitionBy("budget_id", "payee").orderBy("date", "id")
-    t = rows.withColumns({"_prev_date": F.lag("date").over(w), "_prev_amt": F.lag("amount").over(w)})
-    gap = F.datediff("date", "_prev_date")
-    close = F.abs(F.col("amount") - F.col("_prev_amt")) <= F.abs(F.col("_prev_amt")) * tolerance
-    pattern = F.coalesce(*[F.when(gap.between(lo, hi) & close, F.lit(name)) for name, _, lo, hi in PATTERNS])
-    off = F.coalesce(*[F.when(pattern == name, F.abs(gap - days)) for name, days, _, _ in PATTERNS])
-    t = t.withColumns({"pattern": pattern, "_off": off})
-    # A run continues while consecutive gaps share one pattern.
-    breaks = F.when(F.col("pattern").isNull() | ~F.col("pattern").eqNullSafe(F.lag("pattern").over(w)), 1).otherwise(0)
-    t = t.withColumn("_run", F.sum(breaks).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = t.where(F.col("pattern").isNotNull()).groupBy("budget_id", "payee", "_run", "pattern").agg(
-        (F.count(F.lit(1)) + 1).alias("occurrences"),
-        F.sum(1.0 / (F.col("_off") + 1)).alias("score"),
-        F.min("_prev_date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.avg("amount").alias("mean_amount"),
-    ).where(F.col("occurrences") >= min_occurrences)
-    best = runs.groupBy("budget_id", "payee").agg(
-        F.max(F.struct("score", "occurrences", "last_date", "pattern", "mean_amount", "first_date")).alias("_b")
-    )
-    return best.select(
-        "budget_id", "payee", F.col("_b.pattern").alias("pattern"), F.col("_b.occurrences").alias("occurrences"),
-        F.col("_b.score").alias("score"), F.col("_b.first_date").alias("first_date"), F.col("_b.last_date").alias("last_date"),
-        F.round(F.col("_b.mean_amount")).cast("bigint").alias("amount"),
-    )
-
-
 def replica_divergence(log_a: DataFrame, log_b: DataFrame) -> DataFrame:
     """Per budget, the earliest minute at which two replicas' logs differ and
     the messages from then on that only one replica holds.

@@ -128,57 +128,6 @@ def close_accounts(accounts: DataFrame, live: DataFrame, requests: DataFrame, as
     return simple.unionByName(out_rows).unionByName(in_rows).unionByName(deletes).unionByName(unlinks)
 
 
-PERIOD_DAYS = {"weekly": 7, "fortnightly": 14}
-
-
-def backdate_recurring(found: DataFrame, rows: DataFrame, tolerance: float = 0.075, slack: int = 2) -> DataFrame:
-    """Move each discovered pattern's first date back one period at a time
-    while the payee has a matching row (within ``slack`` days and the amount
-    tolerance) at the earlier occurrence; stop at the first gap.
-
-    ``found`` has ``(budget_id, payee, pattern, first_date, amount)``;
-    ``rows`` the payee's ledger rows.  Every period back to the payee's
-    earliest row is tried, so the result is exact.
-    """
-    earliest = rows.groupBy("budget_id", "payee").agg(F.min("date").alias("_earliest"))
-    f = found.join(earliest, ["budget_id", "payee"])
-    step_days = F.coalesce(*[F.when(F.col("pattern") == p, F.lit(d)) for p, d in PERIOD_DAYS.items()])
-    monthly = F.col("pattern") == "monthly"
-    n_back = F.when(monthly, F.ceil(F.months_between("first_date", "_earliest")) + 1).otherwise(
-        F.ceil(F.datediff("first_date", "_earliest") / step_days) + 1
-    )
-    cands = f.select(
-        "budget_id", "payee", "pattern", "first_date", F.col("amount").alias("_amt"),
-        F.explode(F.sequence(F.lit(1), F.greatest(n_back.cast("int"), F.lit(1)))).alias("k"),
-    )
-    cand_date = F.when(F.col("pattern") == "monthly", F.add_months("first_date", -F.col("k"))).otherwise(
-        F.date_sub("first_date", (F.col("k") * step_days).cast("int"))
-    )
-    block = slack * 2 + 1
-    day = F.datediff(cand_date, F.lit("1970-01-01"))
-    cands = cands.withColumn("_cd", cand_date).withColumn(
-        "_blk", F.explode(F.array(*[F.floor(day / block) + j for j in (-1, 0, 1)]))
-    )
-    r = rows.select(
-        "budget_id", "payee", F.col("date").alias("_rd"), F.col("amount").alias("_ra"),
-        F.floor(F.datediff("date", F.lit("1970-01-01")) / block).alias("_blk"),
-    )
-    hits = cands.join(r, ["budget_id", "payee", "_blk"]).where(
-        (F.abs(F.datediff("_rd", "_cd")) <= slack) & (F.abs(F.col("_ra") - F.col("_amt")) <= F.abs(F.col("_amt")) * tolerance)
-    ).select("budget_id", "payee", "pattern", "k").distinct()
-    missing = cands.select("budget_id", "payee", "pattern", "k").distinct().join(
-        hits, ["budget_id", "payee", "pattern", "k"], "left_anti"
-    )
-    first_gap = missing.groupBy("budget_id", "payee", "pattern").agg(F.min("k").alias("_gap"))
-    out = f.join(first_gap, ["budget_id", "payee", "pattern"], "left").withColumn(
-        "periods_back", (F.coalesce("_gap", F.lit(1)) - 1).cast("int")
-    )
-    new_start = F.when(F.col("pattern") == "monthly", F.add_months("first_date", -F.col("periods_back"))).otherwise(
-        F.date_sub("first_date", (F.col("periods_back") * step_days).cast("int"))
-    )
-    return out.select("budget_id", "payee", "pattern", "first_date", "periods_back", new_start.alias("start_date"))
-
-
 def reconcile_statements(live: DataFrame, statements: DataFrame) -> DataFrame:
     """Compare statement closing balances with the ledger's cleared sums.
 

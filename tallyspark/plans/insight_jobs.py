@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import insights as N
 from tallyspark.operators import maintenance as M
+from tallyspark.operators import recurring as R
 from tallyspark.operators.ledger import transfer_payees
 from tallyspark.plans.common import AS_OF, live, load, resolved
 from tallyspark.plans.report_jobs import YEAR_END, YEAR_START, _spend_rows
@@ -42,9 +43,13 @@ def advance_schedules(spark: SparkSession, base: str) -> DataFrame:
     return N.advance_schedules(load(spark, base, "schedules"), _status(spark, base), _occurrences(spark, base), AS_OF)
 
 
+# Schedules are proposed for what still recurs; nine months hold enough dates of every pattern.
+RECURRING_SINCE = AS_OF - dt.timedelta(days=270)
+
+
 def discover_recurring(spark: SparkSession, base: str) -> DataFrame:
-    """Payees whose unscheduled, non-transfer rows recur on a pattern."""
-    return N.discover_recurring(_recurring_rows(spark, base))
+    """Payees whose recent unscheduled, non-transfer rows recur on a pattern."""
+    return R.discover_recurring(_recurring_rows(spark, base).where(F.col("date") >= F.lit(RECURRING_SINCE)))
 
 
 # The replica that stopped syncing saw the log up to this moment.
@@ -87,8 +92,7 @@ def _recurring_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def backdate_recurring(spark: SparkSession, base: str) -> DataFrame:
     """Earliest start of each discovered recurring pattern backed by rows."""
-    rows = _recurring_rows(spark, base)
-    return M.backdate_recurring(N.discover_recurring(rows), rows)
+    return R.backdate_recurring(discover_recurring(spark, base), _recurring_rows(spark, base))
 
 
 def merge_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators.insights import discover_recurring, money_flow, replica_divergence
+from tallyspark.operators.insights import money_flow, replica_divergence
+from tallyspark.operators.recurring import discover_recurring
 
 LOG = "timestamp string, budget_id string, dataset string, row_id string, column_name string, value string"
 
@@ -49,3 +50,25 @@ def test_weekly_payments_are_discovered(spark):
     rows += [("b", "q", "u1", start, -50), ("b", "q", "u2", start + dt.timedelta(days=40), -50)]
     found = discover_recurring(spark.createDataFrame(rows, "budget_id string, payee string, id string, date date, amount long")).collect()
     assert [(r["payee"], r["pattern"], r["occurrences"]) for r in found] == [("p", "weekly", 6)]
+
+
+def test_every_pattern_is_found_among_other_purchases(spark):
+    months = [dt.date(2024, m, 1) for m in range(3, 9)]
+
+    def nth(first, weekday, n):
+        return first + dt.timedelta(days=(weekday - first.weekday()) % 7 + 7 * (n - 1))
+
+    series = {
+        "weekly": [dt.date(2024, 3, 5) + dt.timedelta(days=7 * i) for i in range(12)],
+        "fortnightly": [dt.date(2024, 3, 5) + dt.timedelta(days=14 * i) for i in range(10)],
+        "monthly": [m.replace(day=14) for m in months],
+        "month_end": [m - dt.timedelta(days=1) for m in months],
+        "first_and_third_weekday": [nth(m, 4, n) for m in months for n in (1, 3)],
+        "second_and_fourth_weekday": [nth(m, 2, n) for m in months for n in (2, 4)],
+    }
+    rows = [("b", name, f"{name}{i}", day, -5000 - 10 * i) for name, days in series.items() for i, day in enumerate(days)]
+    # Other purchases at the same payee, of ever growing amounts.
+    rows += [("b", name, f"x{name}{i}", days[0] + dt.timedelta(days=5 * i), -100 * 2**i) for name, days in series.items() for i in range(12)]
+    found = discover_recurring(spark.createDataFrame(rows, "budget_id string, payee string, id string, date date, amount long")).collect()
+    assert {r.payee: r.pattern for r in found} == {name: name for name in series}
+    assert {r.payee: (r.first_date, r.last_date) for r in found} == {name: (days[0], days[-1]) for name, days in series.items()}

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators.maintenance import backdate_recurring, close_accounts, duplicate_pairs, merge_duplicates
+from tallyspark.operators.maintenance import close_accounts, duplicate_pairs, merge_duplicates
+from tallyspark.operators.recurring import backdate_recurring
 
 D = dt.date
 LIVE = "budget_id string, id string, is_parent boolean, is_child boolean, account string, amount long, date date, imported_id string"
