@@ -1,16 +1,20 @@
-"""Transaction rules: ranking by stage and specificity.
-
-Rules are data (arrays of condition and action structs), so ranking is a
-fold over each rule's condition array followed by a window over the rules
-of one budget, which are few.
+"""Transaction rules: their order, and running them over rows.
+
+Rules are data: arrays of condition and action structs.  Each budget's rules
+are compiled once into typed tests and actions and filed under keys that a
+matching row must carry, such as ``payee=<id>``.  A row tests only the rules
+filed under its own keys.  The first rule that fires must fire on the row as it
+came, so a row on which none does is done; the others run, in rank order, what
+fired plus the rules that an earlier rule's result can set off.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.ledger import not_true
+from tallyspark.operators.ledger import flag, not_true
+from tallyspark.operators.saved_filters import amount_range, date_range
 
 # Condition weights for the specificity score.
 OP_SCORES = {
@@ -43,207 +47,265 @@ def rank_rules(rules: DataFrame) -> DataFrame:
     return t.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-# Row fields that rule conditions and actions may read or set.
-TEXT_FIELDS = ["account", "payee", "category", "imported_payee", "notes", "schedule"]
-COND_TYPE = "struct<field:string,op:string,text:string,texts:array<string>,num:bigint,lo:bigint,hi:bigint,outflow:boolean,inflow:boolean,valid_regex:boolean>"
+# Row fields by how conditions read them; nulls in texts count as empty.
+ID_FIELDS = ["payee", "category", "account", "schedule"]
+TEXT_FIELDS = ["imported_payee", "notes"]
+# Fields that a rule can change, in the order in which changes are reported.
+SET_FIELDS = ["account", "payee", "category", "notes", "schedule", "amount", "date", "cleared"]
+ROW_FIELDS = ["id", "imported_payee", *SET_FIELDS]
+
+
+def json_text(v: Column) -> Column:
+    """The text of a JSON scalar value (a quoted string loses its quotes, JSON's
+    null is null); text that is not JSON is returned as it is."""
+    parsed = F.try_element_at(F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>"), F.lit(1))
+    return F.when(F.trim(v) != "null", F.coalesce(parsed, v))
+
+
+def _typed_condition(c: Column, on_budget: Column, off_budget: Column) -> Column:
+    """One stored condition as a test with ready values; ``test`` is null when it can never hold."""
+    field, op, v = c["field"], c["op"], c["value"]
+    text = F.lower(json_text(v))
+    none = F.array().cast("array<string>")
+    many, single = op.isin("oneOf", "notOneOf"), op.isin("is", "isNot")
+    side = op.isin("onBudget", "offBudget") & (field == "account")
+    is_id, is_text = field.isin(ID_FIELDS), field.isin(TEXT_FIELDS)
+    listed = F.coalesce(F.array_compact(F.transform(F.from_json(v, "array<string>"), F.lower)), none)
+    texts = (
+        F.when(op == "onBudget", F.coalesce(on_budget, none)).when(op == "offBudget", F.coalesce(off_budget, none))
+        .when(many, listed).otherwise(F.array(F.coalesce(text, F.lit(""))))
+    )
+    plain_op = F.when(op == "isNot", F.lit("is")).otherwise(op)
+    dates, amounts = date_range(plain_op, json_text(v)), amount_range(plain_op, v)
+    low, high = [F.when(field == "date", d).when(field == "amount", a) for d, a in zip(dates, amounts)]
+    compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text).isNotNull()
+    test = (
+        F.when(field.isin("date", "amount"), F.when(low.isNotNull() & high.isNotNull(), F.lit("range")))
+        .when(~is_id & ~is_text, F.lit(None))
+        .when(single & is_id & text.isNull(), F.lit("missing"))
+        .when(single | many | side, F.lit("one_of"))
+        .when(op.isin("contains", "doesNotContain", "hasTags") & text.isNotNull(), F.lit("contains"))
+        .when((op == "matches") & compiles, F.lit("matches"))
+    )
+    flow = F.when(F.get_json_object(c["options"], "$.outflow") == "true", F.lit("out")).when(
+        F.get_json_object(c["options"], "$.inflow") == "true", F.lit("in"))
+    return F.struct(
+        field.alias("field"), test.alias("test"),
+        F.coalesce(op.isin("isNot", "notOneOf", "doesNotContain"), F.lit(False)).alias("negated"),
+        F.coalesce(op == "isNot", F.lit(False)).alias("if_null"),
+        texts.alias("texts"), low.alias("low"), high.alias("high"), flow.alias("flow"),
+    )
 
 
-def json_text(v):
-    """The text of a JSON scalar value (a quoted string loses its quotes);
-    text that is not JSON is returned as it is."""
-    return F.coalesce(
-        F.try_element_at(F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>"), F.lit(1)), v
+def _typed_action(a: Column) -> Column:
+    """One stored action with its value read as text, number and day."""
+    text = json_text(a["value"])
+    field = F.when(a["op"] == "link-schedule", F.lit("schedule")).when(
+        a["op"].isin("append-notes", "prepend-notes"), F.lit("notes")).otherwise(a["field"])
+    op = F.when(a["op"] == "link-schedule", F.lit("set")).otherwise(a["op"])
+    return F.struct(
+        op.alias("op"), field.alias("field"), text.alias("text"), text.try_cast("bigint").alias("number"),
+        F.try_to_date(text, "yyyy-MM-dd").alias("day"), text.try_cast("boolean").alias("yes"),
     )
 
 
-def _typed_conditions(conds):
-    """Decode each condition's JSON value once, outside the per-row fold."""
-    def one(c):
-        v = c["value"]
-        between = F.from_json(v, "struct<num1:bigint,num2:bigint>")
-        opts = F.from_json(c["options"], "struct<outflow:boolean,inflow:boolean>")
-        text = json_text(v)
-        return F.struct(
-            c["field"].alias("field"), c["op"].alias("op"),
-            F.lower(text).alias("text"),
-            F.transform(F.coalesce(F.from_json(v, "array<string>"), F.array().cast("array<string>")), lambda x: F.lower(x)).alias("texts"),
-            v.try_cast("bigint").alias("num"),
-            F.least(between["num1"], between["num2"]).alias("lo"),
-            F.greatest(between["num1"], between["num2"]).alias("hi"),
-            F.coalesce(opts["outflow"], F.lit(False)).alias("outflow"),
-            F.coalesce(opts["inflow"], F.lit(False)).alias("inflow"),
-            F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text).isNotNull().alias("valid_regex"),
-        )
-    return F.transform(F.coalesce(conds, F.array()), one)
-
-
-def _condition_holds(row, c):
-    """Whether one typed condition holds for the current row state."""
-    text_val = F.lower(F.coalesce(*[F.when(c["field"] == f, row[f]) for f in TEXT_FIELDS], F.lit("")))
-    text_val = F.coalesce(text_val, F.lit(""))
-    amount = row["amount"]
-    flow_ok = F.when(c["outflow"], amount < 0).when(c["inflow"], amount > 0).otherwise(F.lit(True))
-    amt = F.when(c["outflow"], -amount).otherwise(amount)
-    tol = F.floor(F.abs(c["num"]) * 0.075 + 0.5)
-    on_amount = F.when(~flow_ok, F.lit(False)).otherwise(
-        F.when(c["op"] == "is", amt == c["num"])
-        .when(c["op"] == "isNot", amt != c["num"])
-        .when(c["op"] == "gt", amt > c["num"])
-        .when(c["op"] == "gte", amt >= c["num"])
-        .when(c["op"] == "lt", amt < c["num"])
-        .when(c["op"] == "lte", amt <= c["num"])
-        .when(c["op"] == "isapprox", F.abs(amt - c["num"]) <= tol)
-        .when(c["op"] == "isbetween", amt.between(c["lo"], c["hi"]))
+def _split_leg(a: Column) -> Column:
+    opts = F.from_json(a["options"], "struct<splitIndex:int,method:string>")
+    return F.struct(
+        opts["splitIndex"].alias("leg"), opts["method"].alias("method"),
+        json_text(a["value"]).try_cast("double").alias("value"),
     )
-    on_text = (
-        F.when(c["op"] == "is", text_val == F.coalesce(c["text"], F.lit("")))
-        .when(c["op"] == "isNot", text_val != F.coalesce(c["text"], F.lit("")))
-        .when(c["op"] == "oneOf", F.array_contains(c["texts"], text_val))
-        .when(c["op"] == "notOneOf", ~F.array_contains(c["texts"], text_val))
-        .when(c["op"] == "contains", text_val.contains(c["text"]))
-        .when(c["op"] == "doesNotContain", ~text_val.contains(c["text"]))
-        .when(c["op"] == "matches", F.when(c["valid_regex"], F.rlike(text_val, F.coalesce(c["text"], F.lit("")))))
+
+
+def _index_keys(conds: Column, match_any: Column) -> Column:
+    """Keys of which a row that fulfils the conditions carries one; ``*`` is carried by every row."""
+    def narrowing(c):
+        rank = F.when(c["field"] == "payee", 0).when(c["field"] == "category", 1).otherwise(2)
+        keys = F.transform(c["texts"], lambda t: F.concat(c["field"], F.lit("="), t))
+        usable = (c["test"] == "one_of") & ~c["negated"] & c["field"].isin("payee", "category", "account")
+        return F.when(usable, F.struct(rank.alias("rank"), F.size(keys).alias("n"), keys.alias("keys")))
+
+    found = F.transform(conds, narrowing)
+    # All must hold: the most telling condition suffices.  Any may hold: each needs keys of its own.
+    each = F.when(F.forall(found, lambda k: k.isNotNull()), F.array_distinct(F.flatten(F.transform(found, lambda k: k["keys"]))))
+    keys = F.when(match_any, each).otherwise(F.array_min(F.array_compact(found))["keys"])
+    return F.when(F.size(conds) == 0, F.array().cast("array<string>")).otherwise(F.coalesce(keys, F.array(F.lit("*"))))
+
+
+def rule_programs(rules: DataFrame, schedules: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Each budget's live rules, compiled: ``(budget_id, filed, woken)``.
+
+    ``filed`` maps a key to the rules that rows with this key may match.
+    ``woken`` lists the rules that can start to match after another rule has
+    changed the row.  ``accounts`` is needed for conditions on whether an
+    account is on budget; without it they never hold.  Conditions with an
+    unknown field, an impossible value or an invalid pattern never hold.
+    """
+    owners = schedules.where(not_true("tombstone")).groupBy("budget_id", F.col("rule").alias("rule_id")).agg(
+        F.min("id").alias("owner_schedule"))
+    r = (
+        rules.withColumnRenamed("id", "rule_id").join(rank_rules(rules), ["budget_id", "rule_id"])
+        .join(owners, ["budget_id", "rule_id"], "left")
     )
-    return F.coalesce(F.when(c["field"] == "amount", on_amount).otherwise(on_text), F.lit(False))
-
-
-def _apply_action(row, a):
-    """The row state after one action."""
-    value = json_text(a["value"])
-    fields = {}
-    for f in ("payee", "category", "notes", "account"):
-        fields[f] = F.when((a["op"] == "set") & (a["field"] == f), value).otherwise(row[f])
-    fields["notes"] = (
-        F.when(a["op"] == "append-notes", F.concat(F.coalesce(row["notes"], F.lit("")), value))
-        .when(a["op"] == "prepend-notes", F.concat(value, F.coalesce(row["notes"], F.lit(""))))
-        .otherwise(fields["notes"])
+    if accounts is None:
+        r = r.withColumns({"_on": F.lit(None).cast("array<string>"), "_off": F.lit(None).cast("array<string>")})
+    else:
+        sides = accounts.groupBy("budget_id").agg(
+            F.collect_set(F.when(~flag("offbudget"), F.lower("id"))).alias("_on"),
+            F.collect_set(F.when(flag("offbudget"), F.lower("id"))).alias("_off"),
+        )
+        r = r.join(sides, "budget_id", "left")
+    actions = F.coalesce("actions", F.array())
+    r = r.select(
+        "budget_id", "position", "rule_id", "owner_schedule",
+        F.coalesce(F.col("conditions_op") == "or", F.lit(False)).alias("match_any"),
+        F.transform(F.coalesce("conditions", F.array()), lambda c: _typed_condition(c, F.col("_on"), F.col("_off"))).alias("conds"),
+        F.transform(F.filter(actions, lambda a: a["op"] != "set-split-amount"), _typed_action).alias("actions"),
+        F.transform(F.filter(actions, lambda a: a["op"] == "set-split-amount"), _split_leg).alias("legs"),
     )
-    schedule = F.when(a["op"] == "link-schedule", value).otherwise(row["schedule"])
-    deleted = row["deleted"] | (a["op"] == "delete-transaction")
-    return F.struct(
-        row["id"].alias("id"), fields["account"].alias("account"), fields["payee"].alias("payee"),
-        fields["category"].alias("category"), row["imported_payee"].alias("imported_payee"),
-        fields["notes"].alias("notes"), row["amount"].alias("amount"), row["date"].alias("date"),
-        schedule.alias("schedule"), deleted.alias("deleted"),
-        row["applied"].alias("applied"),
+
+    written = r.select("budget_id", F.explode("actions").alias("a")).groupBy("budget_id").agg(
+        F.collect_set("a.field").alias("_fields"),
+        F.collect_set(F.concat("a.field", F.lit("="), F.lower(F.coalesce("a.text", F.lit(""))))).alias("_values"),
     )
 
+    def can_wake(c):
+        exact = (c["test"] == "one_of") & ~c["negated"] & c["field"].isin(ID_FIELDS)
+        values = F.transform(c["texts"], lambda t: F.concat(c["field"], F.lit("="), t))
+        return F.array_contains("_fields", c["field"]) & (~exact | F.arrays_overlap(values, F.col("_values")))
 
-def rule_programs(rules: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Per budget, its live rules in run order with decoded conditions:
-    ``(budget_id, program)``.  Each rule records the schedule it links, if
-    any, and the schedule whose rule it is."""
-    ranked = rank_rules(rules)
-    linked = schedules.where(not_true("tombstone")).select(
-        "budget_id", F.col("rule").alias("rule_id"), F.col("id").alias("owner_schedule")
+    r = r.join(written, "budget_id", "left").withColumn("woken", F.coalesce(F.exists("conds", can_wake), F.lit(False)))
+    keys = F.concat(
+        _index_keys(F.col("conds"), F.col("match_any")),
+        F.array_compact(F.array(F.concat(F.lit("schedule="), F.lower("owner_schedule")))),
     )
-    r = rules.select(
-        "budget_id", F.col("id").alias("rule_id"), F.coalesce(F.col("conditions_op"), F.lit("and")).alias("cond_op"),
-        _typed_conditions(F.col("conditions")).alias("conds"),
-        F.coalesce(F.col("actions"), F.array()).alias("actions"),
-        F.filter(F.coalesce(F.col("actions"), F.array()), lambda a: a["op"] == "link-schedule").alias("_links"),
-    ).join(ranked, ["budget_id", "rule_id"]).join(linked, ["budget_id", "rule_id"], "left")
-    step = F.struct(
-        "position", "rule_id", "cond_op", "conds", "actions", "owner_schedule",
-        (F.size("_links") > 0).alias("links_schedule"),
+    rule = F.struct("position", "rule_id", "match_any", "conds", "actions", "legs", "owner_schedule", "woken")
+    r = r.select("budget_id", keys.alias("keys"), rule.alias("rule"))
+    filed = r.select("budget_id", F.explode("keys").alias("key"), "rule").groupBy("budget_id", "key").agg(
+        F.collect_list("rule").alias("rules"))
+    filed = filed.groupBy("budget_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "rules"))).alias("filed"))
+    woken = r.groupBy("budget_id").agg(F.collect_list(F.when(F.col("rule.woken"), F.col("rule"))).alias("woken"))
+    return filed.join(woken, "budget_id")
+
+
+def _holds(row: Column, c: Column) -> Column:
+    """Whether the row, in its present state, passes the condition ``c``."""
+    field, test, amount = c["field"], c["test"], row["amount"]
+    text = F.lower(F.coalesce(
+        *[F.when(field == f, row[f]) for f in ID_FIELDS],
+        *[F.when(field == f, F.coalesce(row[f], F.lit(""))) for f in TEXT_FIELDS],
+    ))
+    flowing = F.when(c["flow"].isNull(), amount).when((c["flow"] == "out") & (amount <= 0), -amount).when(
+        (c["flow"] == "in") & (amount >= 0), amount)
+    number = F.when(field == "date", F.unix_date(row["date"]).cast("bigint")).otherwise(flowing)
+    return (
+        F.when(test == "one_of", F.coalesce(F.array_contains(c["texts"], text) != c["negated"], c["if_null"]))
+        .when(test == "range", F.coalesce(number.between(c["low"], c["high"]) != c["negated"], F.lit(False)))
+        .when(test == "contains", F.coalesce(text.contains(c["texts"][0]) != c["negated"], F.lit(False)))
+        .when(test == "matches", F.coalesce(F.rlike(text, c["texts"][0]), F.lit(False)))
+        .when(test == "missing", text.isNull() != c["negated"])
+        .otherwise(F.lit(False))
     )
-    return r.groupBy("budget_id").agg(F.array_sort(F.collect_list(step)).alias("program"))
 
 
-def apply_rules(tx: DataFrame, programs: DataFrame) -> DataFrame:
-    """Run each budget's rules in order over its rows, each rule seeing the
-    results of the earlier ones.
+def _apply_action(row: Column, a: Column) -> Column:
+    """The row state after one action.  Numbers, days and flags that can't be read leave the field as it is."""
+    sets = a["op"] == "set"
+    typed = {"amount": a["number"], "date": a["day"], "cleared": a["yes"]}
+    out = {}
+    for f in SET_FIELDS:
+        value = F.coalesce(typed[f], row[f]) if f in typed else a["text"]
+        out[f] = F.when(sets & (a["field"] == f), value).otherwise(row[f])
+    notes, added = F.coalesce(row["notes"], F.lit("")), F.coalesce(a["text"], F.lit(""))
+    out["notes"] = F.when(a["op"] == "append-notes", F.concat(notes, added)).when(
+        a["op"] == "prepend-notes", F.concat(added, notes)).otherwise(out["notes"])
+    return F.struct(
+        *[out.get(f, row[f]).alias(f) for f in ROW_FIELDS],
+        (row["deleted"] | (a["op"] == "delete-transaction")).alias("deleted"),
+        *[row[f].alias(f) for f in ("applied", "split_rule", "legs")],
+    )
 
-    ``tx`` has ``budget_id, id, account, payee, category, imported_payee,
-    notes, amount, date, schedule``.  Returns every row whose fields changed,
-    with the new values, the changed field names and the rules that fired.
-    A row linked to a schedule runs that schedule's rule and skips the rules
-    of other schedules.
+
+def run_rules(tx: DataFrame, programs: DataFrame) -> DataFrame:
+    """``(budget_id, before, after)`` of every row on which a rule fires.
+
+    Rules run in rank order, each seeing the results of the earlier ones.  A
+    row linked to a schedule always runs that schedule's rule and skips the
+    rules of other schedules.  A budget with very many rows is split by
+    Spark's skew join, as its rules are one small row.
     """
-    fields = ["id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule"]
-    start = F.struct(
-        *[F.col(f).alias(f) for f in fields], F.lit(False).alias("deleted"),
-        F.array().cast("array<string>").alias("applied"),
-    )
+    if "cleared" not in tx.columns:
+        tx = tx.withColumn("cleared", F.lit(None).cast("boolean"))
     t = tx.join(programs, "budget_id")
-    own_schedule = F.col("schedule")
-
-    def run(state, rule):
-        schedule_rule = rule["owner_schedule"].isNotNull()
-        own = own_schedule.isNotNull() & rule["owner_schedule"].eqNullSafe(own_schedule)
-        skipped = own_schedule.isNotNull() & schedule_rule & ~own
-        conds = rule["conds"]
-        matched = F.when(F.size(conds) == 0, F.lit(False)).when(
-            rule["cond_op"] == "or", F.exists(conds, lambda c: _condition_holds(state, c))
-        ).otherwise(F.forall(conds, lambda c: _condition_holds(state, c)))
-        fired = F.aggregate(rule["actions"], state, _apply_action)
-        fired = fired.withField("applied", F.array_append(state["applied"], rule["rule_id"]))
-        return F.when(own | (~skipped & matched), fired).otherwise(state)
-
-    out = t.select("budget_id", start.alias("_s0"), F.aggregate("program", start, run).alias("_s"))
-    changed = F.filter(
-        F.array(*[
-            F.when(~F.col(f"_s.{f}").eqNullSafe(F.col(f"_s0.{f}")), F.lit(f))
-            for f in ("account", "payee", "category", "notes", "schedule")
-        ], F.when(F.col("_s.deleted"), F.lit("deleted"))),
-        lambda x: x.isNotNull(),
+    legs = t.schema["woken"].dataType.elementType["legs"].dataType
+    start = F.struct(
+        *[F.col(f).alias(f) for f in ROW_FIELDS], F.lit(False).alias("deleted"),
+        F.array().cast("array<string>").alias("applied"), F.lit(None).cast("string").alias("split_rule"),
+        F.lit(None).cast(legs).alias("legs"),
     )
-    return out.select(
-        "budget_id", F.col("_s.id").alias("id"), F.col("_s.account").alias("account"), F.col("_s.payee").alias("payee"),
-        F.col("_s.category").alias("category"), F.col("_s.notes").alias("notes"), F.col("_s.schedule").alias("schedule"),
-        F.col("_s.deleted").alias("deleted"), changed.alias("changed_fields"), F.col("_s.applied").alias("rules_applied"),
-    ).where(F.size("changed_fields") > 0)
+    linked = F.col("schedule").isNotNull()
+
+    def fires(state, rule):
+        own = linked & rule["owner_schedule"].eqNullSafe(F.col("schedule"))
+        passes = F.when(rule["match_any"], F.exists(rule["conds"], lambda c: _holds(state, c))).otherwise(
+            (F.size(rule["conds"]) > 0) & F.forall(rule["conds"], lambda c: _holds(state, c)))
+        return own | (~(linked & rule["owner_schedule"].isNotNull()) & passes)
+
+    def step(state, rule):
+        splits = F.size(rule["legs"]) > 0
+        noted = F.struct(
+            *[state[f].alias(f) for f in (*ROW_FIELDS, "deleted")],
+            F.array_append(state["applied"], rule["rule_id"]).alias("applied"),
+            F.when(splits, rule["rule_id"]).otherwise(state["split_rule"]).alias("split_rule"),
+            F.when(splits, rule["legs"]).otherwise(state["legs"]).alias("legs"),
+        )
+        return F.when(fires(state, rule), F.aggregate(rule["actions"], noted, _apply_action)).otherwise(state)
 
+    def once(value):
+        # Spark would compute a plain column again for every field read from it; a generator's output is computed once.
+        return F.explode(F.array(value))
 
-def split_programs(rules: DataFrame) -> DataFrame:
-    """Per budget, its live rules that split transactions, in run order,
-    each with its legs ``(leg, method, value)``."""
-    ranked = rank_rules(rules)
+    keys = [F.lit("*")] + [F.concat(F.lit(f"{f}="), F.lower(F.col(f))) for f in ID_FIELDS]
+    met = F.flatten(F.array_compact(F.array(*[F.try_element_at("filed", k) for k in keys])))
+    hit = t.select("budget_id", "schedule", "woken", start.alias("before"), met.alias("_met")).select(
+        "budget_id", "schedule", "woken", "before", once(F.filter("_met", lambda r: fires(F.col("before"), r))).alias("_hits")
+    ).where(F.size("_hits") > 0)
+    program = F.array_sort(F.concat(F.array_distinct(F.filter("_hits", lambda r: ~r["woken"])), F.col("woken")))
+    return hit.select("budget_id", "before", once(F.aggregate(program, F.col("before"), step)).alias("after"))
 
-    def leg(a):
-        opts = F.from_json(a["options"], "struct<splitIndex:int,method:string>")
-        return F.struct(
-            opts["splitIndex"].alias("leg"), opts["method"].alias("method"),
-            json_text(a["value"]).try_cast("double").alias("value"),
-        )
 
-    r = rules.select(
-        "budget_id", F.col("id").alias("rule_id"), F.coalesce(F.col("conditions_op"), F.lit("and")).alias("cond_op"),
-        _typed_conditions(F.col("conditions")).alias("conds"),
-        F.transform(F.filter(F.coalesce(F.col("actions"), F.array()), lambda a: a["op"] == "set-split-amount"), leg).alias("legs"),
-    ).where(F.size("legs") > 0).join(ranked, ["budget_id", "rule_id"])
-    return r.groupBy("budget_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", "rule_id", "cond_op", "conds", "legs"))).alias("program")
-    )
+def apply_rules(tx: DataFrame, programs: DataFrame) -> DataFrame:
+    """Run each budget's rules over its rows and return every row that they
+    changed, with the new values, the changed field names and the rules that fired.
+
+    ``tx`` has ``budget_id, id, account, payee, category, imported_payee,
+    notes, amount, date, schedule`` and, if known, ``cleared``.
+    """
+    out = run_rules(tx, programs)
+    changed = F.array_compact(F.array(
+        *[F.when(~F.col(f"after.{f}").eqNullSafe(F.col(f"before.{f}")), F.lit(f)) for f in SET_FIELDS],
+        F.when(F.col("after.deleted"), F.lit("deleted")),
+    ))
+    return out.select(
+        "budget_id", "after.id", *[f"after.{f}" for f in SET_FIELDS], "after.deleted",
+        changed.alias("changed_fields"), F.col("after.applied").alias("rules_applied"),
+    ).where(F.size("changed_fields") > 0)
 
 
 def split_by_rule(tx: DataFrame, programs: DataFrame) -> DataFrame:
-    """Split legs of every top-level row matched by a splitting rule.
+    """Split legs of every top-level row on which a splitting rule fires.
 
-    The last matching rule in run order decides.  Fixed amounts come first,
+    Rules run as in ``apply_rules``, so a splitting rule sees what earlier
+    rules changed; the last one that fires decides.  Fixed amounts come first,
     percentages are taken of what is then left, and remainder legs share the
     rest equally with the last absorbing the rounding.  Output
     ``(budget_id, parent_id, rule_id, leg, method, amount)``; the legs add up
     to the parent amount whenever the rule has a remainder leg.
     """
-    fields = ["id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule"]
-    row = F.struct(*[F.col(f).alias(f) for f in fields])
-    t = tx.join(programs, "budget_id").withColumn("_row", row)
-
-    def pick(best, rule):
-        conds = rule["conds"]
-        matched = F.when(F.size(conds) == 0, F.lit(False)).when(
-            rule["cond_op"] == "or", F.exists(conds, lambda c: _condition_holds(F.col("_row"), c))
-        ).otherwise(F.forall(conds, lambda c: _condition_holds(F.col("_row"), c)))
-        return F.when(matched, rule).otherwise(best)
-
-    empty = F.lit(None).cast(t.schema["program"].dataType.elementType)
-    chosen = t.select("budget_id", "id", "amount", F.aggregate("program", empty, pick).alias("_rule")).where(
-        F.col("_rule").isNotNull()
-    )
+    chosen = run_rules(tx, programs).where(F.size("after.legs") > 0)
     legs = chosen.select(
-        "budget_id", F.col("id").alias("parent_id"), "amount", F.col("_rule.rule_id").alias("rule_id"),
-        F.posexplode("_rule.legs").alias("_pos", "_leg"),
+        "budget_id", F.col("after.id").alias("parent_id"), "after.amount", F.col("after.split_rule").alias("rule_id"),
+        F.posexplode("after.legs").alias("_pos", "_leg"),
     ).select("budget_id", "parent_id", "amount", "rule_id", "_pos", "_leg.*")
     fam = Window.partitionBy("budget_id", "parent_id")
     sign = F.when(F.col("amount") < 0, F.lit(-1)).otherwise(F.lit(1))

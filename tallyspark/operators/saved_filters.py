@@ -40,7 +40,7 @@ def _named_things(payees: DataFrame, categories: DataFrame, accounts: DataFrame)
     return things.withColumn("name", fold_text(F.col("name")))
 
 
-def _date_range(op: Column, text: Column) -> tuple[Column, Column]:
+def date_range(op: Column, text: Column) -> tuple[Column, Column]:
     """First and last day (days since 1970) that a date condition allows; null when impossible."""
     length = F.length(text)
     whole = F.when(length == 10, text).when(length == 7, F.concat(text, F.lit("-01"))).when(
@@ -57,7 +57,7 @@ def _date_range(op: Column, text: Column) -> tuple[Column, Column]:
     return low, high
 
 
-def _amount_range(op: Column, value: Column) -> tuple[Column, Column]:
+def amount_range(op: Column, value: Column) -> tuple[Column, Column]:
     """Least and greatest cents that an amount condition allows; null when impossible."""
     def number(text: Column) -> Column:
         return F.when(text.rlike(r"^-?[0-9]{1,17}([.][0-9]+)?$"), text.cast("decimal(24,6)"))
@@ -140,7 +140,7 @@ def compile_filters(filters: DataFrame, payees: DataFrame, categories: DataFrame
     )
     # An empty list matches nothing, whichever way it is asked.
     negated = op.isin("isNot", "notOneOf", "doesNotContain") & ~(many & (F.size(listed) == 0))
-    dates, amounts = _date_range(op, text), _amount_range(op, value)
+    dates, amounts = date_range(op, text), amount_range(op, value)
     ends = [F.when(field == "date", d).when(field == "amount", a) for d, a in zip(dates, amounts)]
     flow = F.when(F.get_json_object("options", "$.outflow") == "true", F.lit("out")).when(
         F.get_json_object("options", "$.inflow") == "true", F.lit("in"))

@@ -201,14 +201,17 @@ FROM s
 """
 
 
+def _rule_programs(spark: SparkSession, base: str) -> DataFrame:
+    return RU.rule_programs(*[load(spark, base, t) for t in ("rules", "schedules", "accounts")])
+
+
 def apply_rules(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the resolved ledger that the budget's rules change, with the
     new values and the rules that fired."""
     tx = resolved(spark, base).where(~F.col("is_parent")).select(
-        "budget_id", "id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule"
+        "budget_id", "id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule", "cleared"
     )
-    programs = RU.rule_programs(load(spark, base, "rules"), load(spark, base, "schedules"))
-    return RU.apply_rules(tx, programs)
+    return RU.apply_rules(tx, _rule_programs(spark, base))
 
 
 def split_by_rule(spark: SparkSession, base: str) -> DataFrame:
@@ -216,4 +219,4 @@ def split_by_rule(spark: SparkSession, base: str) -> DataFrame:
     tx = resolved(spark, base).where(~F.col("is_parent") & ~F.col("is_child")).select(
         "budget_id", "id", "account", "payee", "category", "imported_payee", "notes", "amount", "date", "schedule"
     )
-    return RU.split_by_rule(tx, RU.split_programs(load(spark, base, "rules")))
+    return RU.split_by_rule(tx, _rule_programs(spark, base))

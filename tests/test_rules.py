@@ -103,7 +103,7 @@ def test_rules_fold_matches_interpreter(spark):
 
 
 def test_split_legs(spark):
-    from tallyspark.operators.rules import split_by_rule, split_programs
+    from tallyspark.operators.rules import split_by_rule
 
     def leg(i, method, value):
         return ("category", "set-split-amount", json.dumps(value), json.dumps({"splitIndex": i, "method": method}))
@@ -121,7 +121,68 @@ def test_split_legs(spark):
         [("b", "t1", "acc", "p", None, None, None, -10001, day, None), ("b", "t2", "acc", "q", None, None, None, -500, day, None)],
         TX,
     )
-    legs = {(r["parent_id"], r["leg"]): r["amount"] for r in split_by_rule(tx, split_programs(rules)).collect()}
+    legs = {(r["parent_id"], r["leg"]): r["amount"] for r in split_by_rule(tx, rule_programs(rules, spark.createDataFrame([], SCHEDULES))).collect()}
     # -10001: fixed -1000, left -9001, half is round(-4500.5) = -4500, rest -4501 split -2251 and -2250.
     assert legs == {("t1", 1): -1000, ("t1", 2): -4500, ("t1", 3): -2251, ("t1", 4): -2250}
     assert sum(legs.values()) == -10001
+
+
+def test_conditions_and_actions_of_every_kind(spark):
+    """Each made-up rule marks the rows it matches with its own id; the marks are known by hand."""
+    rules, marks = [], {
+        # rule: (condition, rows that match)
+        "a-day": (c("date", "is", "2024-05-01"), "1"),
+        "b-month": (c("date", "is", "2024-05"), "12"),
+        "c-near": (c("date", "isapprox", "2024-05-03"), "1"),
+        "d-after": (c("date", "gt", "2024-05-20"), "3"),
+        "e-bad-day": (c("date", "is", "2024-13-77"), ""),
+        "f-tag": (c("notes", "hasTags", "#Trip"), "2"),
+        "g-on": (("account", "onBudget", None, None), "13"),
+        "h-off": (("account", "offBudget", None, None), "2"),
+        "i-no-payee": (c("payee", "is", None), "3"),
+        "j-not": (c("payee", "isNot", "P1"), "23"),
+        "k-not-in": (c("payee", "notOneOf", ["p1"]), "2"),
+        "l-out": (c("amount", "gte", 500, '{"outflow":true}'), "1"),
+        "m-between": (c("amount", "isbetween", {"num1": 900, "num2": -100}), "23"),
+        "n-unknown": (c("colour", "is", "red"), ""),
+        "o-no-text": (c("notes", "is", ""), "13"),
+    }
+    for rule, (condition, _) in marks.items():
+        rules.append((rule, "b", "pre", "and", [condition], [("notes", "link-nothing", None, None), c("category", "set", rule)], False))
+    # Runs last, on what an earlier rule set; its own values are typed, and a value that can't be read changes nothing.
+    rules.append(("z", "b", "post", "and", [c("category", "oneOf", ["o-no-text"])],
+                  [c("amount", "set", 77), c("date", "set", "2025-01-31"), c("cleared", "set", True), c("amount", "set", "many")], False))
+    tx = spark.createDataFrame([
+        ("b", "1", "in", "p1", None, None, None, -500, dt.date(2024, 5, 1), None),
+        ("b", "2", "out", "p2", None, None, "sea #trip", 0, dt.date(2024, 5, 20), None),
+        ("b", "3", "in", None, None, None, "", 900, dt.date(2024, 6, 1), None),
+        ("other", "4", "in", "p1", None, None, None, -500, dt.date(2024, 5, 1), None),
+    ], TX)
+    accounts = spark.createDataFrame([("b", "in", None), ("b", "out", True)], "budget_id string, id string, offbudget boolean")
+    programs = rule_programs(spark.createDataFrame(rules, RULES), spark.createDataFrame([], SCHEDULES), accounts)
+    got = {r["id"]: r for r in apply_rules(tx, programs).collect()}
+    fired = {rule: "".join(i for i in sorted(got) if rule in got[i]["rules_applied"]) for rule in marks}
+    assert fired == {rule: rows for rule, (_, rows) in marks.items()}
+    last = {i: max((r for r in got[i]["rules_applied"] if r != "z"), key=got[i]["rules_applied"].index) for i in got}
+    for i, row in got.items():
+        assert row["category"] == last[i]
+        ran = last[i] == "o-no-text"
+        assert ("z" in row["rules_applied"]) == ran
+        if ran:
+            assert (row["amount"], row["date"], row["cleared"]) == (77, dt.date(2025, 1, 31), True)
+
+
+def test_linked_rows_run_their_own_schedule_only(spark):
+    link = [("", "link-schedule", json.dumps("s1"), None), c("category", "set", "bill")]
+    rules = spark.createDataFrame([
+        ("r1", "b", None, "and", [c("payee", "is", "p")], link, False),
+        ("r2", "b", None, "and", [c("payee", "is", "p")], [c("notes", "set", "other bill")], False),
+    ], RULES)
+    schedules = spark.createDataFrame([("s1", "b", "r1", False), ("s2", "b", "r2", None)], SCHEDULES)
+    day = dt.date(2024, 5, 1)
+    tx = spark.createDataFrame([
+        ("b", "linked", "a", "someone", None, None, None, 1, day, "s1"),
+        ("b", "free", "a", "p", None, None, None, 1, day, None),
+    ], TX)
+    got = {r["id"]: (r["schedule"], r["category"], r["notes"]) for r in apply_rules(tx, rule_programs(rules, schedules)).collect()}
+    assert got == {"linked": ("s1", "bill", None), "free": ("s1", "bill", "other bill")}
