@@ -151,25 +151,78 @@ def allocate_by_priority(requests, available, order) -> DataFrame:
     return t.select("budget_id", "category", "priority", "requested", funded.cast("bigint").alias("budgeted"))
 
 
-def month_end_cleanup(balances, sources, order) -> DataFrame:
-    """Month-end moves: drain source categories' positive balances into a
-    pool, then cover overspent categories without carryover in category
-    order while the pool lasts.  Returns ``(budget_id, category, change)``;
-    what the pool keeps goes back to the money left to budget.
+# "source", "sink 3", "Holidays source" or "Holidays sink 2"; any other text names the group a category belongs to.
+CLEANUP_LINE = r"^(?:(.*\S)\s+)?((?i:source|sink))(?:\s+([0-9]+))?$"
+
+
+def cleanup_roles(goals: DataFrame) -> DataFrame:
+    """What each category does at month end: ``(budget_id, pool, category, kind, weight)``.
+
+    ``kind`` is ``source``, ``sink`` or ``member``; ``pool`` names the group and is
+    empty for the whole budget.  Of several lines of one kind the first counts,
+    apart for groups and the whole budget.
     """
-    b = balances.join(sources.withColumn("_source", F.lit(True)), ["budget_id", "category"], "left")
-    drained = b.where(F.coalesce("_source", F.lit(False)) & (F.col("leftover") > 0)).select(
-        "budget_id", "category", (-F.col("leftover")).alias("change")
-    )
-    pool = drained.groupBy("budget_id").agg((-F.sum("change")).alias("_pool"))
-    need = b.where((F.col("leftover") < 0) & ~F.coalesce("carryover", F.lit(False))).join(order, ["budget_id", "category"], "left")
-    w = Window.partitionBy("budget_id").orderBy(F.col("sort_order").asc_nulls_last(), "category")
-    need = need.withColumn("_before", F.coalesce(F.sum(-F.col("leftover")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    covered = need.join(pool, "budget_id").select(
-        "budget_id", "category",
-        F.least(-F.col("leftover"), F.greatest(F.lit(0), F.col("_pool") - F.col("_before"))).alias("change"),
-    ).where(F.col("change") > 0)
-    return drained.unionByName(covered).select("budget_id", "category", F.col("change").cast("bigint").alias("change"))
+    part = [F.regexp_extract("body", CLEANUP_LINE, i) for i in range(4)]
+    kind = F.when(part[2] == "", F.lit("member")).otherwise(F.lower(part[2]))
+    pool = F.when(part[2] == "", F.col("body")).otherwise(part[1])
+    weight = F.greatest(F.coalesce(part[3].try_cast("bigint"), F.lit(1)), F.lit(1))
+    lines = goals.where((F.col("directive") == "cleanup") & ~F.col("is_error") & (F.col("body") != ""))
+    return lines.groupBy("budget_id", "category", kind.alias("kind"), (pool == "").alias("_whole")).agg(
+        F.min_by(F.struct(pool.alias("pool"), weight.alias("weight")), "line_no").alias("_first")
+    ).select("budget_id", "_first.pool", "category", "kind", "_first.weight")
+
+
+def _settle_pools(roles: DataFrame, balances: DataFrame, cash: DataFrame) -> DataFrame:
+    """``(budget_id, category, change)`` after every pool took what its sources hold,
+    covered its overspent members in order and shared the rest among its sinks."""
+    pool = Window.partitionBy("budget_id", "pool")
+    in_order = pool.orderBy(F.col("sort_order").asc_nulls_last(), "category", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    kind, left = F.col("kind"), F.col("leftover")
+    overspent = (kind == "member") & (left < 0) & ~F.coalesce("carryover", F.lit(False))
+    t = roles.join(balances, ["budget_id", "category"]).join(cash, "budget_id", "left").withColumns({
+        "_given": F.when((kind == "source") & (left > 0), left).otherwise(0),
+        "_need": F.when(overspent, -left).otherwise(0),
+        "_weight": F.when(kind == "sink", F.col("weight")).otherwise(0),
+    }).withColumns({
+        "_cash": F.greatest(F.sum("_given").over(pool) + F.coalesce("cash", F.lit(0)), F.lit(0)),
+        "_needs": F.sum("_need").over(in_order), "_weights": F.sum("_weight").over(in_order),
+        "_all_needs": F.sum("_need").over(pool), "_all_weights": F.sum("_weight").over(pool),
+    })
+    covered = F.least("_needs", "_cash") - F.least(F.col("_needs") - F.col("_need"), F.col("_cash"))
+    rest = F.col("_cash") - F.least("_all_needs", "_cash")
+    # Differences of rounded running shares add up to the whole rest.
+    share = F.floor(rest * F.col("_weights") / F.col("_all_weights")) - F.floor(
+        rest * (F.col("_weights") - F.col("_weight")) / F.col("_all_weights"))
+    change = covered - F.col("_given") + F.when(F.col("_weight") > 0, share).otherwise(0)
+    return t.groupBy("budget_id", "category").agg(F.sum(change).cast("bigint").alias("change"))
+
+
+def month_end_cleanup(balances: DataFrame, roles: DataFrame, order: DataFrame, available: DataFrame | None = None) -> DataFrame:
+    """Budget changes that tidy up a month: ``(budget_id, category, change)``.
+
+    First each group moves money among its own categories; a group of sources
+    alone is left as it is.  Then the whole budget's sources give what they hold
+    to the money left to budget (``available``: ``budget_id, available``; none
+    if not given).  That money covers overspent categories without carryover in
+    category order, and sinks share the rest by weight.
+    """
+    b = balances.select("budget_id", "category", "leftover", "carryover").join(order, ["budget_id", "category"], "left")
+    grouped = roles.where(F.col("pool") != "")
+    served = grouped.where(F.col("kind") != "source").select("budget_id", "pool").distinct()
+    no_cash = b.select("budget_id", F.lit(0).cast("bigint").alias("cash")).limit(0)
+    within = _settle_pools(grouped.join(served, ["budget_id", "pool"], "left_semi"), b, no_cash)
+
+    b = b.join(within, ["budget_id", "category"], "left").withColumn("leftover", F.col("leftover") + F.coalesce("change", F.lit(0)))
+    cash = b.groupBy("budget_id").agg((-F.sum(F.coalesce("change", F.lit(0)))).alias("_returned"))
+    if available is None:
+        cash = cash.withColumn("available", F.lit(0))
+    else:
+        cash = cash.join(available, "budget_id", "left")
+    cash = cash.select("budget_id", (F.col("_returned") + F.coalesce("available", F.lit(0))).alias("cash"))
+    everyone = b.select("budget_id", F.lit("").alias("pool"), "category", F.lit("member").alias("kind"), F.lit(1).cast("bigint").alias("weight"))
+    whole = roles.where((F.col("pool") == "") & (F.col("kind") != "member")).unionByName(everyone)
+    moves = within.unionByName(_settle_pools(whole, b.drop("change"), cash))
+    return moves.groupBy("budget_id", "category").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
 def allocate_remainder(goals: DataFrame, available: DataFrame) -> DataFrame:

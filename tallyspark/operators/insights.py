@@ -135,34 +135,35 @@ def advance_schedules(schedules: DataFrame, status: DataFrame, occurrences: Data
     return posts.unionByName(moves).unionByName(done)
 
 
+MESSAGE_FIELDS = ["timestamp", "dataset", "row_id", "column_name", "value"]
+
+
 def replica_divergence(log_a: DataFrame, log_b: DataFrame) -> DataFrame:
-    """Per budget, the earliest minute at which two replicas' logs differ and
-    the messages from then on that only one replica holds.
+    """The messages that only one of two replicas holds, with the earliest
+    minute at which the budget's logs differ.
 
-    Each replica is summarized as an order-free hash per minute (xor of
-    message hashes), so comparing replicas is a join of two small tables;
-    only the messages from the first differing minute on are compared one
-    by one.
+    Each replica first sums up every budget's day in one order-free hash.
+    Messages are compared one by one only in days whose hashes differ.
+    Returns ``budget_id``, ``diverged_minute``, ``held_by`` (``a`` or ``b``) and
+    the message.  A message that arrived twice counts once.
     """
-    def minutes(log: DataFrame, side: str) -> DataFrame:
-        h = F.xxhash64("timestamp", "dataset", "row_id", "column_name", "value")
-        return log.dropDuplicates(["budget_id", "timestamp", "dataset", "row_id", "column_name", "value"]).groupBy(
-            "budget_id", F.substring("timestamp", 1, 16).alias("minute")
-        ).agg(F.bit_xor(h).alias(f"_h{side}"))
-
-    m = minutes(log_a, "a").join(minutes(log_b, "b"), ["budget_id", "minute"], "full_outer")
-    first = m.where(~F.col("_ha").eqNullSafe(F.col("_hb"))).groupBy("budget_id").agg(F.min("minute").alias("diverged_minute"))
-    keys = ["budget_id", "timestamp", "dataset", "row_id", "column_name", "value"]
-    a = log_a.select(*keys).distinct().withColumn("_in_a", F.lit(True))
-    b = log_b.select(*keys).distinct().withColumn("_in_b", F.lit(True))
-    since = a.join(b, keys, "full_outer").join(first, "budget_id").where(
-        (F.substring("timestamp", 1, 16) >= F.col("diverged_minute")) & (F.col("_in_a").isNull() | F.col("_in_b").isNull())
-    )
-    return since.groupBy("budget_id", "diverged_minute").agg(
-        F.count_if(F.col("_in_a").isNull()).alias("only_in_b"),
-        F.count_if(F.col("_in_b").isNull()).alias("only_in_a"),
-        F.min("timestamp").alias("first_missing_timestamp"),
+    day = F.substring("timestamp", 1, 10).alias("day")
+
+    def days(log: DataFrame, side: str) -> DataFrame:
+        hashes = log.select("budget_id", day, F.xxhash64(*MESSAGE_FIELDS).alias("h")).distinct()
+        return hashes.groupBy("budget_id", "day").agg(F.bit_xor("h").alias(f"hash_{side}"), F.count("h").alias(f"n_{side}"))
+
+    same = F.col("hash_a").eqNullSafe(F.col("hash_b")) & F.col("n_a").eqNullSafe(F.col("n_b"))
+    differing = days(log_a, "a").join(days(log_b, "b"), ["budget_id", "day"], "full_outer").where(~same).select("budget_id", "day")
+    both = log_a.select("budget_id", day, *MESSAGE_FIELDS, F.lit("a").alias("side")).unionByName(
+        log_b.select("budget_id", day, *MESSAGE_FIELDS, F.lit("b").alias("side"))
+    )
+    alone = (
+        both.join(differing, ["budget_id", "day"], "left_semi").groupBy("budget_id", *MESSAGE_FIELDS)
+        .agg(F.min("side").alias("held_by"), F.max("side").alias("_last")).where(F.col("held_by") == F.col("_last"))
     )
+    first = alone.groupBy("budget_id").agg(F.substring(F.min("timestamp"), 1, 16).alias("diverged_minute"))
+    return alone.join(first, "budget_id").select("budget_id", "diverged_minute", "held_by", *MESSAGE_FIELDS)
 
 
 def named_metrics(tx: DataFrame, budgets: DataFrame, definitions: list[dict]) -> DataFrame:

@@ -371,15 +371,14 @@ def run_goal_templates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def month_end_cleanup(spark: SparkSession, base: str) -> DataFrame:
-    """End of December 2024: drain cleanup sources and cover overspending."""
+    """End of December 2024: drain sources, cover overspending, fill sinks."""
     categories = load(spark, base, "categories")
-    env = _envelope(spark, base).where(F.col("month") == F.lit(CLEANUP_MONTH))
-    goals = G.extract_goals(categories)
-    sources = goals.where(
-        (F.col("directive") == "cleanup") & ~F.col("is_error") & (F.lower(F.col("body")) == "source")
-    ).select("budget_id", "category").distinct()
+    activity = _activity(spark, base)
+    env = _envelope(spark, base, activity)
+    at_end = F.col("month") == F.lit(CLEANUP_MONTH)
+    available = B.envelope_summary(activity, env, categories).where(at_end).select("budget_id", F.col("to_budget").alias("available"))
     order = categories.select("budget_id", F.col("id").alias("category"), "sort_order")
-    moves = G.month_end_cleanup(env.select("budget_id", "category", "leftover", "carryover"), sources, order)
+    moves = G.month_end_cleanup(env.where(at_end), G.cleanup_roles(G.extract_goals(categories)), order, available)
     return moves.withColumn("month", F.lit(CLEANUP_MONTH)).select("budget_id", "category", "month", "change")
 
 

@@ -29,12 +29,68 @@ def test_priority_allocation_matches_a_loop(spark):
     assert got == expect
 
 
+ROLES = "budget_id string, pool string, category string, kind string, weight long"
+
+
+def test_cleanup_lines_are_read_as_roles(spark):
+    from tallyspark.operators.goals import cleanup_roles, extract_goals
+
+    notes = {"a": "#cleanup source", "c": "#cleanup sink 3\n#cleanup sink 9", "d": "#cleanup Trips source\n#cleanup sink",
+             "e": "#cleanup Summer trips sink 2", "f": "#cleanup Trips", "g": "#cleanup", "h": None}
+    categories = spark.createDataFrame([("b", k, v, None) for k, v in notes.items()], "budget_id string, id string, note string, tombstone boolean")
+    got = {tuple(r) for r in cleanup_roles(extract_goals(categories)).select("category", "pool", "kind", "weight").collect()}
+    assert got == {("a", "", "source", 1), ("c", "", "sink", 3), ("d", "Trips", "source", 1), ("d", "", "sink", 1),
+                   ("e", "Summer trips", "sink", 2), ("f", "Trips", "member", 1)}
+
+
+def test_cleanup_of_groups_and_sinks_matches_a_loop(spark):
+    left = {"g1": 500, "g2": -120, "g3": 0, "only": 70, "src": 301, "low": -40, "kept": -99, "s1": 10, "s2": 0}
+    roles = [("Trips", "g1", "source", 1), ("Trips", "g2", "member", 1), ("Trips", "g3", "sink", 1), ("Alone", "only", "source", 1),
+             ("", "src", "source", 1), ("", "s1", "sink", 1), ("", "s2", "sink", 2)]
+    to_budget = 100
+
+    def settle(pool, members, cash):
+        change = dict.fromkeys(left, 0)
+        for _, cat, kind, _ in [r for r in roles if r[0] == pool and r[2] == "source"]:
+            change[cat] -= max(left[cat], 0)
+            cash += max(left[cat], 0)
+        for cat in members:
+            if left[cat] < 0 and cat != "kept":
+                part = min(-left[cat], cash)
+                change[cat] += part
+                cash -= part
+        sinks = [(r[1], r[3]) for r in roles if r[0] == pool and r[2] == "sink"]
+        total, done, seen = sum(w for _, w in sinks), 0, 0
+        for cat, weight in sinks:
+            seen += weight
+            change[cat] += cash * seen // total - done
+            done = cash * seen // total
+        return change
+
+    first = settle("Trips", ["g2"], 0)
+    for cat, n in first.items():
+        left[cat] += n
+    second = settle("", list(left), to_budget - sum(first.values()))
+    want = {cat: first[cat] + second[cat] for cat in left if first[cat] + second[cat]}
+    before = {cat: left[cat] - first[cat] for cat in left}
+    got = month_end_cleanup(
+        spark.createDataFrame([("b", cat, n, cat == "kept") for cat, n in before.items()],
+                              "budget_id string, category string, leftover long, carryover boolean"),
+        spark.createDataFrame([("b", *r) for r in roles], ROLES),
+        spark.createDataFrame([("b", cat, float(i)) for i, cat in enumerate(left)], "budget_id string, category string, sort_order double"),
+        spark.createDataFrame([("b", to_budget)], "budget_id string, available long"),
+    )
+    got = {r["category"]: r["change"] for r in got.collect()}
+    assert got == want
+    assert sum(got.values()) == to_budget and "only" not in got and got["g3"] == 380
+
+
 def test_cleanup_never_moves_more_than_it_drains(spark):
     balances = spark.createDataFrame(
         [("b", "src", 300, False), ("b", "a", -200, False), ("b", "c", -250, False), ("b", "d", -50, True)],
         "budget_id string, category string, leftover long, carryover boolean",
     )
-    sources = spark.createDataFrame([("b", "src")], "budget_id string, category string")
+    sources = spark.createDataFrame([("b", "", "src", "source", 1)], ROLES)
     order = spark.createDataFrame([("b", "a", 1.0), ("b", "c", 2.0), ("b", "d", 3.0), ("b", "src", 4.0)], "budget_id string, category string, sort_order double")
     moves = {r["category"]: r["change"] for r in month_end_cleanup(balances, sources, order).collect()}
     assert moves == {"src": -300, "a": 200, "c": 100}

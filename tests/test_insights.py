@@ -23,8 +23,10 @@ def test_replica_divergence_finds_first_differing_minute(spark):
     ]
     a = spark.createDataFrame(common + common[:1], LOG)  # a repeated delivery changes nothing
     b = spark.createDataFrame(common + extra, LOG)
-    row = replica_divergence(a, b).first()
-    assert (row["diverged_minute"], row["only_in_b"], row["only_in_a"]) == ("2024-01-01T10:07", 2, 0)
+    got = replica_divergence(a, b).orderBy("timestamp").collect()
+    assert [(r["diverged_minute"], r["held_by"], r["timestamp"], r["value"]) for r in got] == [
+        ("2024-01-01T10:07", "b", extra[0][0], "N:5"), ("2024-01-01T10:07", "b", extra[1][0], "0:"),
+    ]
     assert replica_divergence(a, a).count() == 0
 
 
