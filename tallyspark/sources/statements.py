@@ -5,7 +5,10 @@ so each file is one row, however many files there are; records are cut out
 of the text with ``split`` / ``regexp_extract_all`` and exploded with their
 position, and fields are pulled out with ``regexp_extract``.  The format is
 taken from the file extension, or from a ``format=<name>`` folder when the
-files are laid out by format.  Values stay text (``date_text``,
+files are laid out by format.  Hundreds of thousands of small files take far
+longer to create, list and open than to read; ``bundle_statement_files`` stores
+their texts as JSON lines, many to a file, and the reader takes such a folder
+too.  Values stay text (``date_text``,
 ``amount_text``) for the statement cleaning job to type; per-file problems
 are returned as error rows instead of failing the whole read.
 """
@@ -24,9 +27,17 @@ EXTENSIONS = {"csv": "csv", "tsv": "tsv", "qif": "qif", "ofx": "ofx", "qfx": "of
 QIF_CODES = "DTPMNCALSEU$%"
 
 
-def read_statement_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(lines, errors)`` for every statement file under ``folder``."""
-    raw = spark.read.text(folder, wholetext=True)
+def bundle_statement_files(files: DataFrame, folder: str) -> None:
+    """Write ``(format, statement, value)``, one row per statement file, as bundles in ``folder``."""
+    files.select("format", "statement", "value").hint("rebalance", "format").write.partitionBy("format").json(folder)
+
+
+def read_statement_files(spark: SparkSession, folder: str, bundled: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(lines, errors)`` for every statement file under ``folder``, or in the bundles there."""
+    if bundled:
+        raw = spark.read.schema("statement string, value string, format string").json(folder)
+    else:
+        raw = spark.read.text(folder, wholetext=True)
     cols = raw.columns
     path = F.col("_metadata.file_path")
     ext = F.lower(F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tallyspark.sources.statements import read_statement_files
+from tallyspark.sources.statements import bundle_statement_files, read_statement_files
 
 # Made-up statement files for the test.
 FILES = {
@@ -40,3 +40,17 @@ def test_readers(spark):
     }
     errs = {(os.path.basename(r["file"]), r["error"]) for r in errors.collect()}
     assert errs == {("e.qif", "missing !Type header"), ("f.qif", "unknown field code"), ("g.txt", "unknown format")}
+
+
+def test_bundles_hold_many_files_and_read_the_same(spark):
+    formats = {"a.qif": "qif", "b.QFX": "ofx", "c.xml": "camt", "d.csv": "csv"}
+    rows = [(fmt, f"{i}/{name}", FILES[name]) for i in range(50) for name, fmt in formats.items()]
+    folder = os.path.join(tempfile.mkdtemp(prefix="bundles-"), "statements")
+    bundle_statement_files(spark.createDataFrame(rows, "format string, statement string, value string").repartition(8), folder)
+    assert sum(f.endswith(".json") for _, _, files in os.walk(folder) for f in files) <= 8
+    lines, errors = read_statement_files(spark, folder, bundled=True)
+    got = [(r["file"], r["position"], r["payee_name"]) for r in lines.collect()]
+    per_file = [("a.qif", 1, "Corner Cafe"), ("a.qif", 3, "Salary"), ("b.QFX", 1, "Tom & Co"), ("b.QFX", 2, "Shop"),
+                ("c.xml", 1, "Landlord"), ("d.csv", 1, "Shop, Inc"), ("d.csv", 3, "Cafe")]
+    assert sorted(got) == sorted((f"{i}/{name}", pos, payee) for i in range(50) for name, pos, payee in per_file)
+    assert errors.count() == 0
