@@ -1,11 +1,12 @@
 """Exact global ranks and medians without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition key moves every row into one
-task.  ``global_rank`` instead range-partitions the rows by the sort key,
-counts each partition, turns the (few) counts into offsets, and numbers the
-rows inside each partition; the result is the same 1-based row number a
-global window would give, computed by many tasks.  The partitioned rows are
-written once: partitioning them anew for the counts could cut them elsewhere.
+task.  ``global_rank`` instead range-partitions and sorts the rows by the sort key,
+numbers them inside each partition as they are written, and turns the (few)
+partition counts into offsets; the result is the same 1-based row number a
+global window would give, computed by many tasks, and rows are shuffled once.
+The numbered rows are written once: partitioning them anew for the counts
+could cut them elsewhere.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     ``order`` must be a total order (end it with a unique key) for the
     numbering to be deterministic; ties are numbered in an arbitrary order.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    keyed = write_table(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "ranked_rows")
+    parted = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # The id holds the partition in its upper bits and the row's place there in the lower 33.
+    numbered = parted.sortWithinPartitions(*order).withColumn("_in", F.monotonically_increasing_id())
+    keyed = write_table(numbered, "ranked_rows").withColumns(
+        {"_pid": F.shiftright("_in", 33), "_in": F.col("_in").bitwiseAND(F.lit((1 << 33) - 1)) + 1}
+    )
     counts = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
@@ -31,9 +36,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
             F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_off"),
     )
-    inner = Window.partitionBy("_pid").orderBy(*order)
-    ranked = keyed.withColumn("_in", F.row_number().over(inner))
-    return ranked.join(F.broadcast(offsets), "_pid").withColumn(
+    return keyed.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.col("_off") + F.col("_in")).cast("bigint")
     ).drop("_pid", "_in", "_off")
 

@@ -87,7 +87,8 @@ def publish_ledger_changes(spark: SparkSession, base: str) -> DataFrame:
     name = hashlib.md5(table_path(base, "change_messages").encode()).hexdigest()
     folder = f"{shared_root(spark)}/change_log_batches/{name}"
     lacking = table.select(*columns).limit(0)
-    if path_exists(spark, folder):
+    published = path_exists(spark, folder)
+    if published:
         batches = spark.read.schema(lacking.schema).option("recursiveFileLookup", "true").parquet(folder)
         lacking = batches.join(table.select("timestamp"), "timestamp", "left_anti").select(*columns)
     log = table.select(*columns).unionByName(lacking)
@@ -96,7 +97,11 @@ def publish_ledger_changes(spark: SparkSession, base: str) -> DataFrame:
     differing = write_table(differing, "differing_fields")
     if not differing.isEmpty():
         batch = hashlib.md5(str(last).encode()).hexdigest()
-        lacking = lacking.unionByName(write_once(C.stamped_messages(differing, last), f"{folder}/{batch}").select(*columns))
+        added = write_once(C.stamped_messages(differing, last), f"{folder}/{batch}").select(*columns)
+        if not published:
+            # One batch has one message per field.
+            return added
+        lacking = lacking.unionByName(added)
     latest = lacking.groupBy("budget_id", "dataset", "row_id", "column_name").agg(F.max(F.struct("timestamp", "value")).alias("m"))
     return latest.select("budget_id", "dataset", "row_id", "column_name", "m.value", "m.timestamp")
 
