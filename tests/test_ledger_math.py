@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.ranking import exact_median, floor_fraction, global_rank
 from tallyspark.operators.registers import flatten_redirects
 from tallyspark.operators.reports import age_of_money
+from tallyspark.plans.ledger_jobs import write_budget_csv
 
 D = dt.date
 
@@ -89,3 +90,17 @@ def test_long_redirect_chains_reach_their_end(spark):
     rows = [("b", f"p{i}", f"p{min(i + 1, 70)}") for i in range(71)]
     out = flatten_redirects(spark.createDataFrame(rows, "budget_id string, id string, target_id string"), "payee").collect()
     assert len(out) == 71 and {r["final_target"] for r in out} == {"p70"}
+
+
+def test_a_budget_is_exported_by_one_task(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 8).select(F.concat(F.lit("b"), F.col("id") % 5).alias("budget_id"), F.col("id").alias("n"))
+    write_budget_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("budget_id=*/*.csv"))) == 5
+    assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == 4000
+
+
+def test_ranks_are_exact_after_one_shuffle(spark):
+    rows = spark.range(0, 5000, 1, 8).select((F.col("id") * 7919 % 5000).alias("v"))
+    ranked = global_rank(rows, [F.col("v").desc()], "r")
+    assert ranked.where(F.col("r") != 5000 - F.col("v")).count() == 0 and ranked.count() == 5000
+    assert "row_number" not in ranked._jdf.queryExecution().toString()
