@@ -337,9 +337,17 @@ def run_goal_templates(spark: SparkSession, base: str) -> DataFrame:
     order from the money left to budget, priority 0 always in full.  The
     long-term goal of ``#goal`` lines is reported next to the budget.
     """
+    return _funded_templates(spark, base, *_written_envelope(spark, base))
+
+
+def _written_envelope(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Activity and envelopes per category and month, written once for jobs that read them many times."""
+    activity = write_table(_activity(spark, base), "category_activity")
+    return activity, write_table(_envelope(spark, base, activity), "envelopes")
+
+
+def _funded_templates(spark: SparkSession, base: str, activity: DataFrame, env: DataFrame) -> DataFrame:
     categories = load(spark, base, "categories")
-    activity = _activity(spark, base)
-    env = _envelope(spark, base, activity)
     prev = F.lit(G_PREV_MONTH)
     carried = env.where((F.col("month") == prev) & (F.col("leftover") > 0)).select(
         "budget_id", "category", F.col("leftover").alias("carried")
@@ -389,8 +397,7 @@ def allocate_remainder(spark: SparkSession, base: str) -> DataFrame:
     what it still needs to reach its goal from December's balance.
     """
     categories = load(spark, base, "categories")
-    activity = _activity(spark, base)
-    env = _envelope(spark, base, activity)
+    activity, env = _written_envelope(spark, base)
     goals = G.extract_goals(categories).where((F.col("directive") == "goal") & ~F.col("is_error"))
     targets = goals.groupBy("budget_id", "category").agg(F.max(F.floor(F.col("body").cast("double") * 100)).alias("_goal"))
     held = env.where(F.col("month") == F.lit(G_PREV_MONTH)).select("budget_id", "category", F.greatest("leftover", F.lit(0)).alias("_held"))
@@ -398,7 +405,7 @@ def allocate_remainder(spark: SparkSession, base: str) -> DataFrame:
         "budget_id", "category", F.lit(1.0).alias("weight"),
         F.greatest(F.col("_goal") - F.coalesce("_held", F.lit(0)), F.lit(0)).cast("double").alias("limit"),
     )
-    funded = run_goal_templates(spark, base).groupBy("budget_id").agg(F.sum("budgeted").alias("_funded"))
+    funded = _funded_templates(spark, base, activity, env).groupBy("budget_id").agg(F.sum("budgeted").alias("_funded"))
     summary = B.envelope_summary(activity, env, categories).where(F.col("month") == F.lit(TEMPLATE_MONTH))
     available = summary.join(funded, "budget_id", "left").select(
         "budget_id", F.greatest(F.col("to_budget") - F.coalesce("_funded", F.lit(0)), F.lit(0)).cast("double").alias("available")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import oracle
+
 from tallyspark.operators.goals import allocate_by_priority, month_end_cleanup
+from tallyspark.plans import budget_jobs
 
 
 def test_priority_allocation_matches_a_loop(spark):
@@ -139,3 +142,11 @@ def test_moves_share_caps_in_order(spark):
     )
     got = {r["seq"]: r["applied"] for r in move_funds(moves, balances, spark.createDataFrame([("b", 100)], "budget_id string, available long")).collect()}
     assert got == {1: 200, 2: 100, 3: 80, 4: 20, 5: 1000}
+
+
+def test_remainder_reads_the_ledger_once(spark, monkeypatch):
+    calls = []
+    activity = budget_jobs._activity
+    monkeypatch.setattr(budget_jobs, "_activity", lambda *a: calls.append(1) or activity(*a))
+    budget_jobs.allocate_remainder(spark, oracle.data_dir("odd"))
+    assert len(calls) == 1
