@@ -9,6 +9,10 @@ character n-gram TF-IDF weights computed in Spark SQL; only the final
 assembly of each document's (index, weight) pairs into a sparse vector is a
 small per-row helper.
 
+Both models train on one weighted row per distinct text and label.  The loss
+is a sum over rows, so the fit is that of all rows, while each of its many
+passes reads a merchant's purchases once.
+
 Layer 2 compares payees, not rows: every distinct normalized payee gets a
 hashed sparse embedding (word tokens and character 3- and 4-grams hashed
 into buckets with signed weights, unit length).  Similarities come from an
@@ -30,6 +34,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import normalize_payee_serving, normalize_payee_training
 from tallyspark.operators import training as T
 from tallyspark.operators.ranking import global_rank
+from tallyspark.session import write_table
 
 EMBED_DIMS = 256
 NEIGHBOURS = 5
@@ -61,16 +66,18 @@ def fit_word_model(train: DataFrame, label: str = "category", max_iter: int = 10
     The returned model needs only the payee: labels are indexed before the
     fit and mapped back to names by its last stage.
     """
-    data = with_model_text(train.where(F.col(label).isNotNull()))
+    # Written once: the vocabulary, the document frequencies and the fit all read it.
+    data = write_table(with_model_text(train.where(F.col(label).isNotNull())).select("tokens", label), "training_tokens")
     indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc").fit(data)
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial", standardization=False),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(data))
+    weigh = Pipeline(stages=[
+        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0), IDF(inputCol="tf", outputCol="features"),
+    ]).fit(data)
+    distinct = data.groupBy("tokens", label).agg(F.count(F.lit(1)).cast("double").alias("rows"))
+    fit = LogisticRegression(
+        maxIter=max_iter, regParam=reg, family="multinomial", standardization=False, weightCol="rows"
+    ).fit(weigh.transform(indexer.transform(distinct)))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel(stages=[*model.stages, to_name])
+    return PipelineModel(stages=[*weigh.stages, fit, to_name])
 
 
 def predict(model: PipelineModel, df: DataFrame, payee: str = "payee") -> DataFrame:
