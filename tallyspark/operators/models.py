@@ -100,8 +100,10 @@ def tfidf_fit(docs: DataFrame, vocab_size: int = 50000) -> DataFrame:
 
     ``docs`` has ``text``; idf is ``ln((1 + N) / (1 + df)) + 1``.
     """
-    grams = docs.select(F.monotonically_increasing_id().alias("_d"), F.explode(T.char_ngrams(F.col("text"))).alias("ngram"))
-    stats = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("_total"), F.count_distinct("_d").alias("_df"))
+    texts = docs.groupBy("text").agg(F.count(F.lit(1)).alias("_n"))
+    grams = texts.select("text", "_n", F.explode(T.char_ngrams(F.col("text"))).alias("ngram"))
+    tf = grams.groupBy("text", "_n", "ngram").agg(F.count(F.lit(1)).alias("_c"))
+    stats = tf.groupBy("ngram").agg(F.sum(F.col("_c") * F.col("_n")).alias("_total"), F.sum("_n").alias("_df"))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     top = stats.orderBy(F.col("_total").desc(), F.col("ngram")).limit(vocab_size)
     ranked = global_rank(top, [F.col("_total").desc(), F.col("ngram")], "_r")
@@ -127,15 +129,16 @@ def tfidf_vectors(docs: DataFrame, vocab: DataFrame, key: str) -> DataFrame:
 def fit_char_model(train: DataFrame, c: float = 1.0, max_iter: int = 1000) -> tuple[PipelineModel, DataFrame]:
     """Class-balanced logistic regression on character n-gram TF-IDF.
 
-    ``train`` has ``row_key``, ``text`` and ``category``.  The inverse
+    ``train`` has ``text`` and ``category``.  The inverse
     regularization strength ``c`` maps to ``regParam = 1 / (c * rows)``.
     Returns the model and its vocabulary.
     """
     vocab = tfidf_fit(train)
     weights = T.class_weights(train).select("category", "weight")
-    data = tfidf_vectors(train, vocab, "row_key").join(train.select("row_key", "category"), "row_key").join(
+    distinct = train.groupBy("text", "category").agg(F.count(F.lit(1)).alias("_rows"))
+    data = tfidf_vectors(distinct.select("text").distinct(), vocab, "text").join(distinct, "text").join(
         F.broadcast(weights), "category"
-    )
+    ).withColumn("weight", F.col("weight") * F.col("_rows"))
     n = train.count()
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="skip")
     lr = LogisticRegression(
@@ -150,14 +153,17 @@ def fit_char_model(train: DataFrame, c: float = 1.0, max_iter: int = 1000) -> tu
 
 def predict_char(model: PipelineModel, vocab: DataFrame, docs: DataFrame) -> DataFrame:
     """``(row_key, predicted, probability)`` for documents with ``row_key`` and ``text``."""
-    vecs = tfidf_vectors(docs, vocab, "row_key")
-    missing = docs.select("row_key").join(vecs.select("row_key"), "row_key", "left_anti")
+    keyed = docs.select("row_key", F.coalesce("text", F.lit("")).alias("text"))
+    texts = keyed.select("text").distinct()
+    vecs = tfidf_vectors(texts, vocab, "text")
+    missing = texts.join(vecs.select("text"), "text", "left_anti")
     size = vocab_size_of(vocab)
     empty = F.udf(lambda: SparseVector(size, [], []), VectorUDT())
-    vecs = vecs.unionByName(missing.select("row_key", empty().alias("features")))
+    vecs = vecs.unionByName(missing.select("text", empty().alias("features")))
     scored = model.stages[-2].transform(vecs)
     scored = model.stages[-1].transform(scored)
-    return scored.select("row_key", "predicted", F.array_max(vector_to_array("probability")).alias("probability"))
+    scored = scored.select("text", "predicted", F.array_max(vector_to_array("probability")).alias("probability"))
+    return keyed.join(scored, "text").select("row_key", "predicted", "probability")
 
 
 def vocab_size_of(vocab: DataFrame) -> int:

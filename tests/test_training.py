@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import evaluation as E
@@ -82,3 +83,27 @@ def test_word_classifier_clears_the_gates(spark):
     ))).first()
     assert summary["weighted_f1"] >= 0.75
     assert summary["macro_f1"] >= 0.55
+
+
+def _purchases(spark):
+    shops = [("CORNER CAFE", "Dining Out"), ("CITY BUS", "Transport"), ("GREEN GROCER", "Groceries")]
+    return spark.createDataFrame(
+        [(i, *shops[i % 3]) for i in range(300)], "row_key long, payee string, category string"
+    ).withColumn("text", F.lower("payee"))
+
+
+@pytest.mark.parametrize("fit", [M.fit_word_model, M.fit_char_model])
+def test_equal_purchases_train_as_one_weighted_row(spark, monkeypatch, fit):
+    seen = []
+
+    class Counted(M.LogisticRegression):
+        def fit(self, data, params=None):
+            seen.append((data.count(), data.agg(F.sum(self.getWeightCol())).first()[0]))
+            return super().fit(data, params)
+
+    monkeypatch.setattr(M, "LogisticRegression", Counted)
+    rows = _purchases(spark)
+    model = fit(rows)
+    assert [n for n, _ in seen] == [3] and abs(seen[0][1] - 300) < 1e-6
+    scored = M.predict(model, rows) if fit is M.fit_word_model else rows.join(M.predict_char(*model, rows), "row_key")
+    assert scored.where(F.col("predicted") == F.col("category")).count() == 300
