@@ -107,3 +107,11 @@ def test_equal_purchases_train_as_one_weighted_row(spark, monkeypatch, fit):
     assert [n for n, _ in seen] == [3] and abs(seen[0][1] - 300) < 1e-6
     scored = M.predict(model, rows) if fit is M.fit_word_model else rows.join(M.predict_char(*model, rows), "row_key")
     assert scored.where(F.col("predicted") == F.col("category")).count() == 300
+
+
+def test_sweep_prepares_the_rows_once(spark, monkeypatch):
+    calls = []
+    prepare = model_jobs._split
+    monkeypatch.setattr(model_jobs, "_split", lambda *a: calls.append(1) or prepare(*a))
+    model_jobs.sweep_classifier(spark, oracle.data_dir("sf0.001"))
+    assert len(calls) == 1
