@@ -17,7 +17,7 @@ from tallyspark.operators import training as T
 from tallyspark.operators.ledger import transfer_payees
 from tallyspark.plans.common import load, resolved
 from tallyspark.plans.training_jobs import check_retraining_rows, retraining_rows
-from tallyspark.session import cut_lineage, new_output_path, shared_root, table_path
+from tallyspark.session import cut_lineage, new_output_path, shared_root, table_path, write_table
 from tallyspark.streaming.changes import read_stream, stream_root
 
 MODEL_NAME = "word-logreg"
@@ -187,7 +187,8 @@ def embed_payees_hashed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _neighbors(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    hs = _history_split(spark, base)
+    # Written once: neighbours, votes and the shared model all read it.
+    hs = write_table(_history_split(spark, base), "user_history")
     history = hs.where(F.col("part") == "history").select(
         "transaction_id", "user_id", "payee_key", F.col("category").alias("label")
     )
