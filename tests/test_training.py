@@ -115,3 +115,17 @@ def test_sweep_prepares_the_rows_once(spark, monkeypatch):
     monkeypatch.setattr(model_jobs, "_split", lambda *a: calls.append(1) or prepare(*a))
     model_jobs.sweep_classifier(spark, oracle.data_dir("sf0.001"))
     assert len(calls) == 1
+
+
+def test_folds_and_neighbours_read_prepared_rows(spark, monkeypatch):
+    base = oracle.data_dir("sf0.001")
+    _, history = model_jobs._neighbors(spark, base)
+    assert not [f for f in history.inputFiles() if base in f]
+
+    def stop(train):
+        assert not [f for f in train.inputFiles() if base in f]
+        raise InterruptedError
+
+    monkeypatch.setattr(M, "fit_word_model", stop)
+    with pytest.raises(InterruptedError):
+        model_jobs.backtest_classifier(spark, base)
