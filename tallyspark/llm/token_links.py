@@ -5,17 +5,20 @@ others, form a group; groups end where a token of both rows ends.  To find them
 every token points to the token farthest right that it overlaps, and pointers
 are followed in doubling jumps until all rest on the last token of their group.
 
-Neither tokenizer joins a visible character with a space after it, so texts are
-cut there and each distinct piece is aligned once per worker.
+Neither tokenizer joins a visible character with a space after it, nor a letter
+with a full stop, comma or line feed after it, so texts are cut there and each
+distinct piece is aligned once per worker.
 """
 
 from __future__ import annotations
 
+import array
+import gc
 import hashlib
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,11 @@ from tallyspark.session import write_table
 
 # From a space to the next space that follows a visible character.
 _PIECE = re.compile(r" (?:[^ ]+|(?<=\s) )*")
+# A mark that ends a word, or a single line feed between words.  Latin letters only, without the dotted capital I.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
+_MARK = re.compile(rf"(?<={_LETTER})([.,]?\n(?={_LETTER})|[.,]\Z)")
 _CACHE_PIECES = 600_000
+_LONGEST_CACHED = 64
 _BLOCK_LINKS = 1 << 21
 
 
@@ -48,15 +55,20 @@ def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.n
     return last[:n], last[n:]
 
 
-@dataclass
-class Piece:
-    """Alignment of one piece: token counts, groups as text, and the id pairs linked in it with their number."""
+# Alignment of one piece: the number of a tokens and of b tokens, its groups as text, and 64-bit
+# integers in turn: an id pair linked in it and how often.  Plain values keep a full cache small.
+Piece = tuple[int, int, str, bytes]
 
-    n_a: int
-    n_b: int
-    groups: list[str]
-    pairs: np.ndarray
-    times: np.ndarray
+
+def cut_pieces(text: str) -> list[str]:
+    """Cut a text, with a space put in front, where no token of either kind can lie across."""
+    pieces = []
+    for p in _PIECE.findall(" " + text):
+        if p[-1] in ".," or "\n" in p:
+            pieces += [part for part in _MARK.split(p) if part]
+        else:
+            pieces.append(p)
+    return pieces
 
 
 def _byte_of() -> dict[str, int]:
@@ -91,6 +103,7 @@ class PairAligner:
         ]
         self._a_sizes, self._b_sizes = (np.array([*map(len, t)], np.int64) for t in (self._a_bytes, self._b_bytes))
         self._space = [self._b.piece_to_id("▁")]
+        self._lead = len(self._b.encode("\n"))
         self._cache: dict[str, Piece | None] = {}
 
     @classmethod
@@ -118,29 +131,48 @@ class PairAligner:
             if not ok:
                 yield None
                 continue
-            groups, links, to = [], {}, a0 + len(x)
+            groups, linked, to = [], [], a0 + len(x)
             while a0 < to:
                 a1, b1 = next(cuts)
-                ids_a, ids_b = flat_a[a0:a1], flat_b[b0:b1]
-                groups.append(f"{','.join(map(str, ids_a))}|{','.join(map(str, ids_b))}")
-                for i in ids_a:
-                    for j in ids_b:
-                        links[i << 32 | j] = links.get(i << 32 | j, 0) + 1
+                if a1 - a0 == 1 == b1 - b0:
+                    i, j = flat_a[a0], flat_b[b0]
+                    groups.append(f"{i}|{j}")
+                    linked += (i << 32 | j, 1)
+                else:
+                    ids_a, ids_b = flat_a[a0:a1], flat_b[b0:b1]
+                    groups.append(f"{','.join(map(str, ids_a))}|{','.join(map(str, ids_b))}")
+                    if len(ids_a) * len(ids_b) < 64:
+                        linked += [v for i in ids_a for j in ids_b for v in (i << 32 | j, 1)]
+                    else:
+                        # Equal links of a long group are counted, not listed.
+                        often = Counter(ids_b).items()
+                        linked += [v for i, n in Counter(ids_a).items() for j, m in often for v in (i << 32 | j, n * m)]
                 a0, b0 = a1, b1
-            yield Piece(len(x), len(y), groups, np.array([*links], np.int64), np.array([*links.values()], np.int64))
+            yield len(x), len(y), ";".join(groups), array.array("q", linked).tobytes()
+
+    def _encode_b(self, pieces: list[str]) -> list[list[int]]:
+        """The b ids of pieces as they stand inside a text.
+
+        The model puts a space in front of every text by itself, except of an empty one.  Pieces
+        that don't start with a space follow a line feed here, which never joins other characters.
+        """
+        ids = self._b.encode([p[1:] if p[0] == " " else "\n" + p for p in pieces], num_threads=1)
+        return [(x or self._space) if p[0] == " " else x[self._lead:] for p, x in zip(pieces, ids)]
 
     def pieces_of(self, texts: list[str | None]) -> list[list[Piece] | None]:
         """The aligned pieces of each text, one after the other; None for texts without tokens."""
-        cut = [_PIECE.findall(" " + t) if t else [] for t in texts]
+        cut = [cut_pieces(t) if t else [] for t in texts]
         new = [*{p for pieces in cut for p in pieces if p not in self._cache}]
         if len(self._cache) + len(new) > _CACHE_PIECES:
             self._cache.clear()
             new = [*{p for pieces in cut for p in pieces}]
-        ids_a = [e.ids for e in self._a.encode_batch_fast(new, add_special_tokens=False)]
-        # The model puts a space in front of every text by itself, except of an empty one.
-        ids_b = [ids or self._space for ids in self._b.encode([p[1:] for p in new], num_threads=1)] if new else []
-        self._cache.update(zip(new, self._align(new, ids_a, ids_b)))
+        if new:
+            ids_a = [e.ids for e in self._a.encode_batch_fast(new, add_special_tokens=False)]
+            self._cache.update(zip(new, self._align(new, ids_a, self._encode_b(new))))
         found = [[self._cache[p] for p in pieces] for pieces in cut]
+        for p in new:
+            if len(p) > _LONGEST_CACHED:
+                del self._cache[p]
         return [pieces if pieces and None not in pieces else None for pieces in found]
 
 
@@ -161,7 +193,7 @@ def link_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     single rows, so a pair that every text holds meets few rows.
     """
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def aligned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         aligner = PairAligner.shared(byte_level, pieces)
@@ -173,13 +205,15 @@ def link_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                     if found is None:
                         rows.append((block, doc_id, 0, 0, 0, 0, "", [], []))
                         continue
-                    pairs, where = np.unique(np.concatenate([p.pairs for p in found]), return_inverse=True)
+                    n_a, n_b, groups, linked = zip(*found)
+                    pair, often = np.frombuffer(b"".join(linked), np.int64).reshape(-1, 2).T
+                    pairs, where = np.unique(pair, return_inverse=True)
                     times = np.zeros(len(pairs), np.int64)
-                    np.add.at(times, where, np.concatenate([p.times for p in found]))
-                    text = ";".join([g for p in found for g in p.groups])
+                    np.add.at(times, where, often)
+                    text = ";".join(groups)
                     rows.append((
-                        block, doc_id, sum(p.n_a for p in found), sum(p.n_b for p in found), sum(len(p.groups) for p in found),
-                        int(times.sum()), hashlib.sha256(text.encode()).hexdigest(), pairs, times.astype(np.int32),
+                        block, doc_id, sum(n_a), sum(n_b), text.count(";") + 1, int(times.sum()),
+                        hashlib.sha256(text.encode()).hexdigest(), pairs, times.astype(np.int32),
                     ))
                     links += len(pairs)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
@@ -187,6 +221,14 @@ def link_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 if links > _BLOCK_LINKS:
                     block, links = block + 1, 0
 
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Nothing here refers back to itself, and searching the many small lists for such cycles takes a quarter of the time.
+        gc.disable()
+        try:
+            yield from aligned_rows(batches)
+        finally:
+            gc.enable()
+
     names = ["block", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
     kinds = [*[pa.int64()] * 6, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
     aligned = write_table(

@@ -69,6 +69,21 @@ def test_links_match_plain_loops(spark, monkeypatch, links_in_block):
     assert token_links.link_tokens(table.limit(0), *FILES).count() == 0
 
 
+def test_pieces_cut_at_marks_match_whole_texts():
+    texts = ["One, two.\nThree\nfour.", "É.\nÉté,", "İ.\nI.", "a,\n\nb.\n", "It's.\n's 't.", "x.\ty,\r\nz", "a.b,c .\n d", "²., 7.\nA"]
+    assert token_links.cut_pieces(texts[0]) == [" One", ",", " two", ".\n", "Three", "\n", "four", "."]
+    found = token_links.PairAligner(*FILES).pieces_of(texts)
+    for (n_a, n_b, groups), pieces in zip(_plain(texts), found):
+        text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+        assert (sum(p[0] for p in pieces), sum(p[1] for p in pieces), ";".join(p[2] for p in pieces)) == (n_a, n_b, text)
+
+
+def test_long_pieces_are_not_kept_in_memory():
+    aligner = token_links.PairAligner(*FILES)
+    assert aligner.pieces_of(["short " + "x" * 3000, "y" * 3000])[1] is not None
+    assert " short" in aligner._cache and max(map(len, aligner._cache)) < 100
+
+
 def test_pointers_reach_the_end_of_long_chains():
     # Tokens of two bytes, shifted by one: everything overlaps up to the last byte.
     a, b = np.arange(2, 2001, 2), np.array([*range(1, 2000, 2), 2000])
