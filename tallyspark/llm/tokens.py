@@ -11,11 +11,17 @@ from __future__ import annotations
 import array
 import os
 import re
+import string
 
 # Characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _LONGEST_CACHED = 48
+# ASCII marks that may end a piece and stay one token run of their own.
+_MARKS = string.punctuation
+# In texts with these, words can't be folded: marks that join the letter before
+# them, and control characters that str.split takes for white space.
+_UNFOLDABLE = re.compile("[\x1c-\x1f\u0300-\u036f]")
 
 
 def tokenizer_path(name: str) -> str:
@@ -44,8 +50,8 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(special)) if special else None
+        self._folds = self._ignores_space_and_case()
+        self._special = [self._fold(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._limit = cache_pieces
         self._cache: dict[str, bytes] = {}
 
@@ -56,21 +62,38 @@ class CachedEncoder:
             cls._shared[path] = cls(path)
         return cls._shared[path]
 
+    def _ignores_space_and_case(self) -> bool:
+        """Whether white space only parts words and letters A to Z count as lower case."""
+        space = [c for c in map(chr, range(0x3001)) if re.match(f"[{_SPACE}]", c)]
+        spaced = self._encode_pieces(["a", *(f"{c}a{c}" for c in space)])
+        upper, lower = (self._encode_pieces(list(letters)) for letters in (string.ascii_uppercase, string.ascii_lowercase))
+        return len(set(spaced)) == 1 and upper == lower
+
+    def _fold(self, text: str) -> str:
+        """Letters A to Z in lower case, if the tokenizer doesn't tell them apart."""
+        return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") if self._folds else text
+
+    def _cut(self, text: str, folded: str) -> list[str]:
+        """The pieces of a text; without white space and capitals where they make no difference."""
+        return folded.split() if self._folds and not _UNFOLDABLE.search(text) else _PIECE.findall(text)
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array.array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of unseen pieces.  A Latin letter followed by one full stop or comma
-        ends a token, so such a piece is its word plus the mark."""
-        marked = {p for p in pieces if p[-1] in ".," and len(p) > 1 and _ends_token(p[-2])}
-        plain = {p[:-1] for p in marked}
+        """Ids of unseen pieces.  A Latin letter followed by ASCII marks ends a token,
+        so a piece with marks at its end is its word plus the marks."""
+        marked = {}
+        for p in pieces:
+            if p[-1] in _MARKS and (word := p.rstrip(_MARKS)) and _ends_token(word[-1]):
+                marked[p] = word, p[len(word):]
         cache = self._cache
-        new = [p for p in ((pieces - marked) | plain | {".", ","}) if p not in cache]
+        parts = pieces.difference(marked).union(*marked.values()) if marked else pieces
+        new = [p for p in parts if p not in cache]
         known = dict(zip(new, self._encode_pieces(new)))
-        for p in marked:
-            word, mark = p[:-1], p[-1]
-            known[p] = (known.get(word) or cache.get(word, b"")) + (known.get(mark) or cache[mark])
+        for p, (word, marks) in marked.items():
+            known[p] = (known.get(word) or cache.get(word, b"")) + (known.get(marks) or cache.get(marks, b""))
         if len(cache) + len(known) > self._limit:
             cache.clear()
         cache.update((p, ids) for p, ids in known.items() if len(p) <= _LONGEST_CACHED)
@@ -78,10 +101,9 @@ class CachedEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if self._special and any(t and self._special.search(t) for t in texts):
-            plain = iter(self.encode([t for t in texts if not (t and self._special.search(t))]))
-            return [self._encode_pieces([t])[0] if t and self._special.search(t) else next(plain) for t in texts]
-        cut = [_PIECE.findall(t) if t else [] for t in texts]
+        folded = [self._fold(t) if t else "" for t in texts]
+        whole = {i for i, t in enumerate(folded) if any(s in t for s in self._special)}
+        cut = [self._cut(t, f) if t and i not in whole else [] for i, (t, f) in enumerate(zip(texts, folded))]
         get = self._cache.get
         ids = [list(map(get, pieces)) for pieces in cut]
         open_texts = [i for i, got in enumerate(ids) if None in got]
@@ -90,4 +112,4 @@ class CachedEncoder:
             known = self._learn(missing)
             for i in open_texts:
                 ids[i] = [known[p] if got is None else got for p, got in zip(cut[i], ids[i])]
-        return [b"".join(got) for got in ids]
+        return [self._encode_pieces([texts[i]])[0] if i in whole else b"".join(got) for i, got in enumerate(ids)]
