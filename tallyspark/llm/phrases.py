@@ -38,8 +38,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         held: dict[str, list[str]] = {}
         size = 0
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            held.setdefault(lang, []).append(text)
+        for lang, text in zip(batch.column(0), batch.column(1)):
+            text = text.as_py()
+            held.setdefault(lang.as_py(), []).append(text)
             size += len(text)
             if size > _CHUNK_CHARS:
                 yield from ((k, "\n".join(v).encode().lower()) for k, v in held.items())
@@ -134,6 +135,18 @@ def _salt(part: str, phrase: str) -> Column:
     return F.when(F.instr(part, " ") == 0, F.pmod(F.xxhash64(phrase), F.lit(_SALTS))).otherwise(0).cast("int")
 
 
+def _parts(counts: DataFrame, least: int) -> DataFrame:
+    """What the parts of phrases are looked up in: ``lang``, ``part``, ``salt`` and ``times``.
+
+    A part occurs at least as often as its phrase, so rarer words, which are
+    nearly all words, are neither copied to all salts nor shuffled.
+    """
+    return counts.where((F.col("words") > 0) & (F.col("a") >= least)).select(
+        "lang", F.col("phrase").alias("part"), F.col("a").alias("times"),
+        F.explode(F.sequence(F.lit(0), F.when(F.col("words") == 1, _SALTS - 1).otherwise(0))).alias("salt"),
+    )
+
+
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, cover: int = 80, top: int = 2000) -> DataFrame:
     """The ``top`` phrases of each language whose parts belong together most.
 
@@ -148,10 +161,7 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, cover: int
     """
     counts = phrase_counts(docs, longest, least)
     phrases = counts.where("words > 1")
-    known = counts.where("words > 0").select(
-        "lang", F.col("phrase").alias("part"), F.col("a").alias("times"),
-        F.explode(F.sequence(F.lit(0), F.when(F.col("words") == 1, _SALTS - 1).otherwise(0))).alias("salt"),
-    )
+    known = _parts(counts, least)
 
     def looked_up(rows: DataFrame, part: str, name: str) -> DataFrame:
         salted = rows.withColumn("salt", _salt(part, "phrase")).withColumnRenamed(part, "part")

@@ -45,3 +45,9 @@ def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
     counts = spark.createDataFrame(rows, "lang string, words int, phrase string, a long")
     monkeypatch.setattr(phrases, "phrase_counts", lambda *_: counts)
     assert phrases.collocations(counts).first()["score"] == a * 2_000_000 // (2 * a + 8)
+
+
+def test_words_too_rare_for_a_phrase_are_not_looked_up(spark):
+    rows = [("en", 0, "", 100), ("en", 1, "often", 30), ("en", 1, "seldom", 29), ("en", 2, "often often", 30)]
+    parts = phrases._parts(spark.createDataFrame(rows, "lang string, words int, phrase string, a long"), 30)
+    assert {r["part"] for r in parts.collect()} == {"often", "often often"}
